@@ -388,3 +388,60 @@ def line_length(points) -> Column:
             ),
         ).otherwise(F.lit(0.0)),
     )
+
+
+def clip_to_box(geom, xlo: float, ylo: float, xhi: float, yhi: float) -> Column:
+    """Intersects polygon parts with a fixed box (other parts pass through
+    when inside it); parts whose shell vanishes are dropped."""
+
+    @F.arrow_udf(GEOM_SCHEMA)
+    def _clip(geoms: pa.Array) -> pa.Array:
+        out = []
+        for parts in K.iter_geoms(geoms):
+            if parts is None:
+                out.append(None)
+                continue
+            kept = []
+            for kind, rings in parts:
+                if kind == 3:
+                    clipped = K.clip_polygon(rings, xlo, ylo, xhi, yhi)
+                    if clipped is not None:
+                        kept.append((3, clipped))
+                else:
+                    r = rings[0]
+                    if (r[:, 0] >= xlo).all() and (r[:, 0] <= xhi).all() and (r[:, 1] >= ylo).all() and (r[:, 1] <= yhi).all():
+                        kept.append((kind, rings))
+            out.append(kept)
+        return _geom_out(out)
+
+    return _clip(_col(geom))
+
+
+def simplify_line(points, tol: float = 2.0) -> Column:
+    """Douglas-Peucker of one vertex array (a line or a closed ring)."""
+
+    @F.arrow_udf(T.ArrayType(POINT_SCHEMA))
+    def _dp(arrs: pa.Array) -> pa.Array:
+        if isinstance(arrs, pa.ChunkedArray):
+            arrs = arrs.combine_chunks()
+        offs = arrs.offsets.to_numpy()
+        xs = arrs.values.field("x").to_numpy(zero_copy_only=False)
+        ys = arrs.values.field("y").to_numpy(zero_copy_only=False)
+        nulls = arrs.is_null().to_numpy(zero_copy_only=False)
+        out_x, out_y, out_off, mask = [], [], [0], []
+        for i in range(len(arrs)):
+            mask.append(bool(nulls[i]))
+            if nulls[i]:
+                out_off.append(out_off[-1])
+                continue
+            a, b = offs[i], offs[i + 1]
+            s = K.simplify_dp(np.column_stack((xs[a:b], ys[a:b])), tol)
+            out_x.append(s[:, 0])
+            out_y.append(s[:, 1])
+            out_off.append(out_off[-1] + len(s))
+        xv = np.concatenate(out_x) if out_x else np.empty(0)
+        yv = np.concatenate(out_y) if out_y else np.empty(0)
+        pts = pa.StructArray.from_arrays([pa.array(xv), pa.array(yv)], fields=list(K.POINT_TYPE))
+        return pa.ListArray.from_arrays(pa.array(out_off, pa.int32()), pts, mask=pa.array(mask))
+
+    return _dp(_col(points))
