@@ -7,6 +7,9 @@ rings of ``{x, y}`` vertices.  Everything that is arithmetic on vertices
 higher-order functions, so it runs inside the JVM with whole-stage codegen.
 Only decoding and encoding bytes/text and clipping/simplifying run in Python,
 as Arrow-batched UDFs over whole column batches on the executors.
+Where a filter follows a decode (or rows are exploded from a Python
+result), the frame-level ``mapInArrow`` forms are used instead: Catalyst
+does not push filters through them, so the Python pass runs once per row.
 """
 
 from __future__ import annotations
@@ -445,3 +448,92 @@ def simplify_line(points, tol: float = 2.0) -> Column:
         return pa.ListArray.from_arrays(pa.array(out_off, pa.int32()), pts, mask=pa.array(mask))
 
     return _dp(_col(points))
+
+
+# ------------------------------------------------------ frame-level passes
+
+
+def _geom_fields():
+    return [
+        T.StructField("geom_type", T.IntegerType()),
+        T.StructField("geom", GEOM_SCHEMA),
+        T.StructField("geom_error", T.StringType()),
+    ]
+
+
+def parse_frame(df, col: str = "geom", fmt: str = "wkb"):
+    """Replaces the stored geometry column ``col`` of ``df`` with
+    ``geom_type``, ``geom`` (nested) and ``geom_error`` in one Arrow pass.
+
+    Every other column passes through unchanged.  Unreadable rows keep a
+    null ``geom`` and an error; null input gives nulls and no error.
+    """
+    parser = {"wkb": K.parse_wkb, "wkt": K.parse_wkt}[fmt]
+    keep = [f for f in df.schema.fields if f.name != col]
+    out_schema = T.StructType(keep + _geom_fields())
+    names = [f.name for f in keep]
+
+    def run(batches):
+        for b in batches:
+            parsed = _parse_batch(b.column(col), parser)
+            cols = [b.column(n) for n in names] + [parsed.field(0), parsed.field(1), parsed.field(2)]
+            yield pa.RecordBatch.from_arrays(cols, names=names + ["geom_type", "geom", "geom_error"])
+
+    return df.mapInArrow(run, out_schema)
+
+
+def render_frame(df, lo: float, hi: float, tol: float, keep: list[str]):
+    """Clips ``geom`` to ``[lo, hi]^2``, simplifies it and emits one row per
+    kept part (``part``, ``kind``, ``rings``) with the ``keep`` columns."""
+    fields = [df.schema[n] for n in keep] + [
+        T.StructField("part", T.IntegerType()),
+        T.StructField("kind", T.ByteType()),
+        T.StructField("rings", RINGS_SCHEMA),
+    ]
+    out_schema = T.StructType(fields)
+
+    def run(batches):
+        for b in batches:
+            take, part_no, kinds = [], [], []
+            builder = _RingsBuilder()
+            for i, parts in enumerate(K.iter_geoms(b.column("geom"))):
+                if parts is None:
+                    continue
+                n = 0
+                for kind, rings in parts:
+                    for k2, r2 in K.render_part(kind, rings, lo, hi, tol):
+                        take.append(i)
+                        part_no.append(n)
+                        kinds.append(k2)
+                        builder.append(r2)
+                        n += 1
+            idx = pa.array(take, pa.int64())
+            cols = [b.column(c).take(idx) for c in keep]
+            cols += [pa.array(part_no, pa.int32()), pa.array(kinds, pa.int8()), builder.finish()]
+            yield pa.RecordBatch.from_arrays(cols, names=keep + ["part", "kind", "rings"])
+
+    return df.mapInArrow(run, out_schema)
+
+
+class _RingsBuilder:
+    """Collects ring lists and emits one ``list<list<struct<x, y>>>`` array."""
+
+    def __init__(self):
+        self.xs, self.ys = [], []
+        self.pt_off, self.ring_off = [0], [0]
+        self._n = 0
+
+    def append(self, rings) -> None:
+        for r in rings:
+            self.xs.append(r[:, 0])
+            self.ys.append(r[:, 1])
+            self._n += len(r)
+            self.pt_off.append(self._n)
+        self.ring_off.append(len(self.pt_off) - 1)
+
+    def finish(self) -> pa.Array:
+        xs = np.concatenate(self.xs) if self.xs else np.empty(0)
+        ys = np.concatenate(self.ys) if self.ys else np.empty(0)
+        pts = pa.StructArray.from_arrays([pa.array(xs), pa.array(ys)], fields=list(K.POINT_TYPE))
+        rings = pa.ListArray.from_arrays(pa.array(self.pt_off, pa.int32()), pts)
+        return pa.ListArray.from_arrays(pa.array(self.ring_off, pa.int32()), rings)

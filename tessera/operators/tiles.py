@@ -113,41 +113,50 @@ def tile_cover(features: DataFrame, zooms: list[int]) -> DataFrame:
 def tile_cover_for(features: DataFrame, tiles: DataFrame) -> DataFrame:
     """Pairs of features and listed tiles whose boxes meet (touching counts).
 
-    Each pair is found through exactly one key ``(k, cx, cy)`` with
-    ``k = min(tile zoom, feature home level)``: a feature expands into its own
-    cover at the listed zooms below its home level and at its home level; a
-    tile expands into its ancestors.  Both expansions are bounded (a few
-    cells per level), so the join is a plain equi-join, and the tile side is
-    broadcast only after its size is checked.
+    Each feature gets a home level: the deepest listed zoom whose tiles are
+    at least as large as its envelope, so it meets at most three tiles per
+    axis there.  A pair is found through exactly one join key:
+
+    * ``direct``: for a tile zoom below the feature's home level, the
+      feature expands into its (few) tiles at that zoom and meets the tile
+      itself;
+    * ``home``: for a tile at or deeper than the home level, the
+      tile expands into its ancestor at each level and meets the features
+      whose home cell that ancestor is.
+
+    Both expansions are bounded (a few cells per level, one ancestor per
+    level), so this is a plain equi-join with no nested loop and no key
+    that every row shares; the tile side is broadcast only after its size
+    is checked.
     """
     zooms = sorted(r[0] for r in tiles.select("z").distinct().collect())
     if not zooms:
-        return features.limit(0).withColumns(
-            {"z": F.lit(0), "x": F.lit(0), "y": F.lit(0)}
-        )
+        return features.limit(0).withColumns({"z": F.lit(0), "x": F.lit(0), "y": F.lit(0)})
     top = zooms[-1]
     feats = features.filter(F.col("xmin").isNotNull()).withColumn(
         "_home", T.home_level("xmin", "ymin", "xmax", "ymax", top)
     )
     below = F.filter(F.array(*[F.lit(z) for z in zooms]), lambda z: z < F.col("_home"))
-    feats = feats.withColumn(
-        "_k", F.explode(F.array_union(below, F.array(F.col("_home"))))
+    feats = feats.withColumn("_k", F.explode(F.array_union(below, F.array(F.col("_home")))))
+    feats = _explode_cover(feats, "_k").withColumn(
+        "_mode", F.when(F.col("_k") < F.col("_home"), F.lit(0)).otherwise(F.lit(1))
     )
-    feats = _explode_cover(feats, "_k")
 
-    anc = tiles.select("z", "x", "y").withColumn("_k", F.explode(F.sequence(F.lit(0), F.col("z"))))
-    anc = anc.withColumns(
+    t = tiles.select("z", "x", "y")
+    direct = t.select("z", "x", "y", F.col("z").alias("_k"), F.lit(0).alias("_mode"))
+    home = t.withColumn("_k", F.explode(F.sequence(F.lit(0), F.col("z")))).withColumn("_mode", F.lit(1))
+    side = direct.unionByName(home).withColumns(
         {
             "cx": F.call_function("shiftright", F.col("x").cast("bigint"), F.col("z") - F.col("_k")),
             "cy": F.call_function("shiftright", F.col("y").cast("bigint"), F.col("z") - F.col("_k")),
         }
     )
-    anc = broadcast_if_small(anc)
-    pairs = feats.join(anc, ["_k", "cx", "cy"])
+    side = broadcast_if_small(side)
+    pairs = feats.join(side, ["_mode", "_k", "cx", "cy"])
     box = T.tile_box("z", "x", "y")
     env = {k: F.col(k) for k in ("xmin", "ymin", "xmax", "ymax")}
-    pairs = pairs.filter((F.col("_k") == F.least(F.col("z"), F.col("_home"))) & T.box_meets(env, box))
-    return pairs.drop("_k", "cx", "cy", "_home")
+    pairs = pairs.filter(T.box_meets(env, box))
+    return pairs.drop("_mode", "_k", "cx", "cy", "_home")
 
 
 def tile_cap(pairs: DataFrame, limit: int = T.TILE_FEATURE_LIMIT, by=("layer",)) -> DataFrame:

@@ -26,16 +26,16 @@ def layer_scan(df: DataFrame, columns: list[str], geom: str = "geom") -> DataFra
 
 def parse_layer(df: DataFrame, fmt: str = "wkb", geom: str = "geom") -> DataFrame:
     """Replaces the stored geometry column with ``geom_type``, ``geom`` (nested)
-    and ``geom_error``.  Unreadable rows keep a null ``geom`` and an error."""
-    parser = {"wkb": G.parse_wkb, "wkt": G.parse_wkt, "hexwkb": lambda c: G.parse_wkb(F.unhex(c))}[fmt]
-    parsed = df.withColumn("_parsed", parser(F.col(geom)))
-    return parsed.withColumns(
-        {
-            "geom_type": F.col("_parsed.geom_type"),
-            "geom": F.col("_parsed.geom"),
-            "geom_error": F.col("_parsed.error"),
-        }
-    ).drop("_parsed")
+    and ``geom_error``.  Unreadable rows keep a null ``geom`` and an error.
+
+    The decode is one Arrow pass (``mapInArrow``) that filters placed after
+    it cannot be pushed through, so it runs once per row.
+    """
+    if fmt == "hexwkb":
+        df = df.withColumn(geom, F.unhex(geom))
+        fmt = "wkb"
+    out = G.parse_frame(df, geom, fmt)
+    return out if geom == "geom" else out
 
 
 def readable(df: DataFrame) -> DataFrame:
