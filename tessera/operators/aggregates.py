@@ -105,12 +105,50 @@ def sorted_limit(df: DataFrame, order: list, maxrows: int) -> DataFrame:
     """Rows in ``order`` with their position ``pos``; ``maxrows <= 0`` keeps all.
 
     With a cap, Spark plans a per-task top-k and merges only ``maxrows``
-    rows per task (TakeOrderedAndProject), never the whole table.
+    rows per task (TakeOrderedAndProject), never the whole table; without
+    one, positions come from a range-partitioned sort numbered in place.
     """
-    ordered = df.orderBy(*order)
     if maxrows > 0:
-        ordered = ordered.limit(maxrows)
-        w = Window.orderBy(*order)
-        return ordered.withColumn("pos", F.row_number().over(w))
-    # Without a cap, positions come from a global sort plus per-partition offsets.
-    return ordered.withColumn("pos", F.row_number().over(Window.orderBy(*order)))
+        top = df.orderBy(*order).limit(maxrows)
+        return top.withColumn("pos", F.row_number().over(Window.orderBy(*order)))
+    from tessera.operators.edits import global_rank
+
+    return global_rank(df, order, "pos")
+
+
+# Reference SQL for the reports above (one view per input table).
+
+ROW_COUNT_CHECK_SQL = """
+WITH b AS (SELECT count(*) AS nb FROM branches)
+SELECT 'branches' AS table_name, (SELECT count(*) FROM branches) AS n_rows, nb AS expected,
+       (SELECT count(*) FROM branches) = nb AS complete FROM b
+UNION ALL SELECT 'tellers', (SELECT count(*) FROM tellers), nb * 10, (SELECT count(*) FROM tellers) = nb * 10 FROM b
+UNION ALL SELECT 'accounts', (SELECT count(*) FROM accounts), nb * 50000,
+                 (SELECT count(*) FROM accounts) = nb * 50000 FROM b
+UNION ALL SELECT 'ledger_txns', (SELECT count(*) FROM ledger_txns), NULL, NULL
+"""
+
+TILE_REQUEST_DEMAND_SQL = """
+SELECT z, x, y, count(*) AS n_requests, min(requested_at) AS first_at, max(requested_at) AS last_at,
+       count(DISTINCT client) AS n_clients
+FROM tile_requests
+WHERE z IS NOT NULL AND z BETWEEN 0 AND 22 AND x BETWEEN 0 AND (1 << z) - 1 AND y BETWEEN 0 AND (1 << z) - 1
+GROUP BY z, x, y
+"""
+
+PLACE_EXTENT_BY_COUNTRY_SQL = """
+WITH p AS (
+  SELECT adm0_code, pop_max,
+         regexp_extract(geom, '^\\s*[Pp][Oo][Ii][Nn][Tt]\\s*\\(\\s*(\\S+)\\s+(\\S+)\\s*\\)\\s*$', ['lon', 'lat']) AS m
+  FROM populated_places)
+SELECT adm0_code, count(*) AS n_places, min(TRY_CAST(m.lon AS DOUBLE)) AS min_lon,
+       min(TRY_CAST(m.lat AS DOUBLE)) AS min_lat, max(TRY_CAST(m.lon AS DOUBLE)) AS max_lon,
+       max(TRY_CAST(m.lat AS DOUBLE)) AS max_lat, sum(pop_max) AS total_pop
+FROM p WHERE TRY_CAST(m.lon AS DOUBLE) IS NOT NULL AND TRY_CAST(m.lat AS DOUBLE) IS NOT NULL
+GROUP BY adm0_code
+"""
+
+SORTED_LIMIT_SQL = """
+SELECT row_number() OVER (ORDER BY pop_max DESC NULLS LAST, name ASC NULLS LAST, fid) AS pos, fid, name, pop_max
+FROM populated_places ORDER BY pos LIMIT 1000
+"""

@@ -208,3 +208,77 @@ def ledger_throughput(txns: DataFrame, accounts: DataFrame, tellers: DataFrame,
         .agg(F.count("*").alias("n_total"), F.sum(F.when(failed, 1).otherwise(0)).cast("bigint").alias("n_failed"))
         .withColumn("tps", (F.col("n_total") - F.col("n_failed")) / F.lit(60.0))
     )
+
+
+# Reference SQL (standard SQL over the input tables, one view per table)
+# stating what each ledger report returns; the tests run it on DuckDB.
+
+POSTING_HISTORY_SQL = """
+SELECT DISTINCT txn_id, tid, bid, aid, delta, tstime, filler FROM ledger_txns
+"""
+
+KEY_LOOKUP_SQL = """
+SELECT aid, bid, abalance FROM accounts WHERE aid IN (SELECT aid FROM ledger_txns)
+"""
+
+RUNNING_BALANCE_SQL = """
+WITH d AS (SELECT DISTINCT txn_id, aid, delta FROM ledger_txns)
+SELECT d.txn_id, d.aid, d.delta,
+       a.abalance + sum(d.delta) OVER (PARTITION BY d.aid ORDER BY d.txn_id
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS balance_after
+FROM d JOIN accounts a ON a.aid = d.aid
+"""
+
+LEDGER_POST_SQL = """
+WITH d AS (SELECT DISTINCT txn_id, aid, tid, bid, delta FROM ledger_txns)
+SELECT 'account' AS level, a.aid AS id, a.abalance AS old_balance,
+       a.abalance + coalesce(s.t, 0) AS new_balance, coalesce(s.n, 0) AS n_posted
+FROM accounts a LEFT JOIN (SELECT aid, sum(delta) AS t, count(*) AS n FROM d GROUP BY aid) s ON s.aid = a.aid
+UNION ALL
+SELECT 'teller', t.tid, t.tbalance, t.tbalance + coalesce(s.t, 0), coalesce(s.n, 0)
+FROM tellers t LEFT JOIN (SELECT tid, sum(delta) AS t, count(*) AS n FROM d GROUP BY tid) s ON s.tid = t.tid
+UNION ALL
+SELECT 'branch', b.bid, b.bbalance, b.bbalance + coalesce(s.t, 0), coalesce(s.n, 0)
+FROM branches b LEFT JOIN (SELECT bid, sum(delta) AS t, count(*) AS n FROM d GROUP BY bid) s ON s.bid = b.bid
+"""
+
+LEDGER_RECONCILE_SQL = """
+WITH d AS (SELECT DISTINCT txn_id, aid, tid, bid, delta FROM ledger_txns),
+f AS (
+  SELECT delta,
+         aid IN (SELECT aid FROM accounts) AS ka,
+         tid IN (SELECT tid FROM tellers) AS kt,
+         bid IN (SELECT bid FROM branches) AS kb
+  FROM d)
+SELECT 'account' AS level, sum(delta) AS batch_total, sum(CASE WHEN ka THEN delta ELSE 0 END) AS posted_total,
+       sum(CASE WHEN ka THEN 0 ELSE delta END) AS unknown_total, sum(CASE WHEN ka THEN 0 ELSE 1 END) AS n_unknown FROM f
+UNION ALL
+SELECT 'teller', sum(delta), sum(CASE WHEN kt THEN delta ELSE 0 END),
+       sum(CASE WHEN kt THEN 0 ELSE delta END), sum(CASE WHEN kt THEN 0 ELSE 1 END) FROM f
+UNION ALL
+SELECT 'branch', sum(delta), sum(CASE WHEN kb THEN delta ELSE 0 END),
+       sum(CASE WHEN kb THEN 0 ELSE delta END), sum(CASE WHEN kb THEN 0 ELSE 1 END) FROM f
+"""
+
+TXN_VALIDATION_SQL = """
+WITH g AS (SELECT txn_id, count(*) AS n_copies, min(aid) AS aid, min(tid) AS tid, min(bid) AS bid,
+                  min(delta) AS delta FROM ledger_txns GROUP BY txn_id)
+SELECT txn_id, n_copies,
+       aid NOT IN (SELECT aid FROM accounts) AS unknown_account,
+       tid NOT IN (SELECT tid FROM tellers) AS unknown_teller,
+       bid NOT IN (SELECT bid FROM branches) AS unknown_branch,
+       delta < 0 AS negative_delta,
+       aid IN (SELECT aid FROM accounts) AND tid IN (SELECT tid FROM tellers)
+         AND bid IN (SELECT bid FROM branches) AS valid
+FROM g
+"""
+
+LEDGER_THROUGHPUT_SQL = """
+WITH d AS (SELECT DISTINCT txn_id, aid, tid, bid, tstime FROM ledger_txns),
+f AS (SELECT date_trunc('minute', tstime) AS minute,
+             NOT (aid IN (SELECT aid FROM accounts) AND tid IN (SELECT tid FROM tellers)
+                  AND bid IN (SELECT bid FROM branches)) AS failed FROM d)
+SELECT minute, count(*) AS n_total, sum(CASE WHEN failed THEN 1 ELSE 0 END) AS n_failed,
+       (count(*) - sum(CASE WHEN failed THEN 1 ELSE 0 END)) / 60.0 AS tps
+FROM f GROUP BY minute
+"""

@@ -183,3 +183,20 @@ def to_tile_pixels(df: DataFrame, geom: str = "geom") -> DataFrame:
     out = with_tile_box(df)
     out = out.withColumn(geom, G.geom_to_pixels(geom, "t_xmin", "t_ymin", "t_w", T.TILE_SIZE))
     return out.drop("t_xmin", "t_ymin", "t_xmax", "t_ymax", "t_w")
+
+
+# Reference SQL: the box of each distinct valid requested tile.
+TILE_BOUNDS_SQL = """
+WITH t AS (
+  SELECT DISTINCT z, x, y FROM tile_requests
+  WHERE z IS NOT NULL AND z BETWEEN 0 AND 22 AND x BETWEEN 0 AND (1 << z) - 1 AND y BETWEEN 0 AND (1 << z) - 1),
+w AS (SELECT z, x, y, 2 * 20037508.342789244 / (1 << z) AS w, CAST(1 << z AS DOUBLE) AS n FROM t)
+SELECT z, x, y, -20037508.342789244 + x * w AS xmin, 20037508.342789244 - y * w - w AS ymin,
+       -20037508.342789244 + x * w + w AS xmax, 20037508.342789244 - y * w AS ymax,
+       360.0 * x / n - 180 AS west,
+       degrees(atan((exp(pi() * (1 - 2.0 * (y + 1) / n)) - exp(-pi() * (1 - 2.0 * (y + 1) / n))) / 2)) AS south,
+       360.0 * (x + 1) / n - 180 AS east,
+       degrees(atan((exp(pi() * (1 - 2.0 * y / n)) - exp(-pi() * (1 - 2.0 * y / n))) / 2)) AS north,
+       w / 400 AS m_per_px
+FROM w
+"""

@@ -156,3 +156,30 @@ def sql_dump_import(lines: DataFrame, table: str, schema: T.StructType) -> DataF
     return checked.select(
         *[_value(F.get(F.col("_t"), i), f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
     )
+
+
+# Reference SQL: the INSERT line of each place, as the dump writes it.
+PLACES_INSERT_LINES_SQL = """
+SELECT fid, 'INSERT INTO "populated_places" VALUES(' ||
+  coalesce(CAST(fid AS VARCHAR), 'NULL') || ',' ||
+  coalesce('''' || replace(replace(geom, '''', ''''''), chr(10), ''' || char(10) || ''') || '''', 'NULL') || ',' ||
+  coalesce('''' || replace(replace(name, '''', ''''''), chr(10), ''' || char(10) || ''') || '''', 'NULL') || ',' ||
+  coalesce('''' || replace(replace(adm0_code, '''', ''''''), chr(10), ''' || char(10) || ''') || '''', 'NULL') || ',' ||
+  coalesce(CAST(pop_max AS VARCHAR), 'NULL') || ',' ||
+  coalesce(CAST(scalerank AS VARCHAR), 'NULL') || ');' AS line
+FROM populated_places
+"""
+
+# Reference SQL: each road (without geometry) as one pipe-delimited line.
+ROADS_DELIMITED_LINES_SQL = """
+WITH q AS (
+  SELECT fid, lanes, max_speed,
+         list_transform([name, road_class, admin_code],
+           lambda v: CASE WHEN v IS NULL THEN 'NULL'
+                     WHEN contains(v, '|') OR contains(v, '"') OR contains(v, chr(13)) OR contains(v, chr(10))
+                     THEN '"' || replace(v, '"', '""') || '"' ELSE v END) AS t
+  FROM road_lines)
+SELECT fid, CAST(fid AS VARCHAR) || '|' || t[1] || '|' || t[2] || '|' || t[3] || '|' ||
+       coalesce(CAST(lanes AS VARCHAR), 'NULL') || '|' || coalesce(CAST(max_speed AS VARCHAR), 'NULL') AS line
+FROM q
+"""
