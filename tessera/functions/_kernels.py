@@ -12,6 +12,7 @@ their holes; nested collections are flattened.
 
 from __future__ import annotations
 
+import math
 import re
 import struct
 
@@ -403,6 +404,52 @@ def iter_geoms(arr):
 # ---------------------------------------------------------------- clipping
 
 
+def _clip_line_small(xs: list, ys: list, lo: float, hi: float) -> list:
+    """Liang-Barsky with plain Python floats; same pieces as ``clip_line``."""
+    pieces = []
+    cur = None
+    last_i, last_t1 = -2, 0.0
+    for i in range(len(xs) - 1):
+        x0, y0 = xs[i], ys[i]
+        dx, dy = xs[i + 1] - x0, ys[i + 1] - y0
+        t0, t1, ok = 0.0, 1.0, True
+        for p, q in ((-dx, x0 - lo), (dx, hi - x0), (-dy, y0 - lo), (dy, hi - y0)):
+            if p == 0:
+                if q < 0:
+                    ok = False
+            else:
+                r = q / p
+                if p < 0:
+                    if r > t0:
+                        t0 = r
+                elif r < t1:
+                    t1 = r
+        if not ok or t0 > t1:
+            continue
+        a = (x0 + t0 * dx, y0 + t0 * dy) if t0 > 0 else (x0, y0)
+        b = (x0 + t1 * dx, y0 + t1 * dy) if t1 < 1 else (xs[i + 1], ys[i + 1])
+        if cur is not None and t0 == 0 and last_i == i - 1 and last_t1 == 1:
+            cur.append(b)
+        else:
+            if cur is not None:
+                pieces.append(cur)
+            cur = [a, b]
+        last_i, last_t1 = i, t1
+    if cur is not None:
+        pieces.append(cur)
+    out = []
+    for piece in pieces:
+        kept = []
+        for x, y in piece:
+            x = lo if x < lo else (hi if x > hi else x)
+            y = lo if y < lo else (hi if y > hi else y)
+            if not kept or kept[-1] != (x, y):
+                kept.append((x, y))
+        if len(kept) >= 2:
+            out.append(np.array(kept, dtype=np.float64))
+    return out
+
+
 def clip_line(pts: np.ndarray, lo: float, hi: float) -> list:
     """Liang-Barsky clip of a polyline to the closed square [lo, hi]^2.
 
@@ -410,10 +457,15 @@ def clip_line(pts: np.ndarray, lo: float, hi: float) -> list:
     line that only touches the square) are dropped.
     """
     n = len(pts)
-    if n == 0:
-        return []
-    if n == 1:
+    if n <= 1:
         return []
+    if pts.min() >= lo and pts.max() <= hi:
+        keep = np.ones(n, dtype=bool)
+        keep[1:] = np.any(pts[1:] != pts[:-1], axis=1)
+        inside = pts[keep]
+        return [inside] if len(inside) >= 2 else []
+    if n <= _SMALL:
+        return _clip_line_small(pts[:, 0].tolist(), pts[:, 1].tolist(), lo, hi)
     p0 = pts[:-1]
     d = pts[1:] - p0
     t0 = np.zeros(n - 1)
@@ -480,16 +532,47 @@ def _clip_edge(ring: np.ndarray, axis: int, bound: float, keep_ge: bool) -> np.n
     return out
 
 
+def _clip_edge_small(pts: list, axis: int, bound: float, keep_ge: bool) -> list:
+    """One Sutherland-Hodgman pass with plain floats; same as ``_clip_edge``."""
+    n = len(pts)
+    if n == 0:
+        return pts
+    inside = [(p[axis] >= bound) if keep_ge else (p[axis] <= bound) for p in pts]
+    if all(inside):
+        return pts
+    if not any(inside):
+        return []
+    out = []
+    for i in range(n):
+        a = pts[i]
+        j = i + 1 if i + 1 < n else 0
+        b = pts[j]
+        if inside[i] != inside[j]:
+            t = (bound - a[axis]) / (b[axis] - a[axis])
+            ix = a[0] + t * (b[0] - a[0])
+            iy = a[1] + t * (b[1] - a[1])
+            out.append((bound, iy) if axis == 0 else (ix, bound))
+        if inside[j]:
+            out.append(b)
+    return out
+
+
 def clip_ring(ring: np.ndarray, xlo: float, ylo: float, xhi: float, yhi: float) -> np.ndarray:
     """Sutherland-Hodgman clip of a closed ring to a box; returns a closed ring."""
     r = ring[:-1] if len(ring) > 1 and np.array_equal(ring[0], ring[-1]) else ring
     xs, ys = r[:, 0], r[:, 1]
     if len(r) and xs.min() >= xlo and xs.max() <= xhi and ys.min() >= ylo and ys.max() <= yhi:
         return ring
-    r = _clip_edge(r, 0, xlo, True)
-    r = _clip_edge(r, 0, xhi, False)
-    r = _clip_edge(r, 1, ylo, True)
-    r = _clip_edge(r, 1, yhi, False)
+    if len(r) <= _SMALL:
+        pts = [(float(x), float(y)) for x, y in r.tolist()]
+        for axis, bound, keep_ge in ((0, xlo, True), (0, xhi, False), (1, ylo, True), (1, yhi, False)):
+            pts = _clip_edge_small(pts, axis, bound, keep_ge)
+        r = np.array(pts, dtype=np.float64).reshape(-1, 2)
+    else:
+        r = _clip_edge(r, 0, xlo, True)
+        r = _clip_edge(r, 0, xhi, False)
+        r = _clip_edge(r, 1, ylo, True)
+        r = _clip_edge(r, 1, yhi, False)
     if len(r) == 0:
         return r
     keep = np.ones(len(r), dtype=bool)
@@ -519,6 +602,12 @@ def polygon_area(rings) -> float:
 
 def clip_polygon(rings, xlo, ylo, xhi, yhi):
     """Clip a polygon part; returns its rings or None if the shell vanishes."""
+    s0 = rings[0]
+    if len(s0) == 0:
+        return None
+    mn, mx = s0.min(axis=0), s0.max(axis=0)
+    if mx[0] < xlo or mn[0] > xhi or mx[1] < ylo or mn[1] > yhi:
+        return None
     shell = clip_ring(rings[0], xlo, ylo, xhi, yhi)
     if len(shell) < 4 or ring_area(shell) == 0.0:
         return None
@@ -529,12 +618,50 @@ def clip_polygon(rings, xlo, ylo, xhi, yhi):
 # ---------------------------------------------------------------- simplifying
 
 
+# Inputs up to this many vertices are simplified with plain Python floats,
+# which is faster than NumPy for short rings and gives identical results.
+_SMALL = 48
+
+
+def _dp_small(xs: list, ys: list, tol: float) -> list:
+    n = len(xs)
+    keep = [False] * n
+    keep[0] = keep[-1] = True
+    stack = [(0, n - 1)]
+    hypot = math.hypot
+    while stack:
+        i, j = stack.pop()
+        if j <= i + 1:
+            continue
+        ax, ay = xs[i], ys[i]
+        dx, dy = xs[j] - ax, ys[j] - ay
+        ll = dx * dx + dy * dy
+        best, bk = -1.0, -1
+        for k in range(i + 1, j):
+            px, py = xs[k] - ax, ys[k] - ay
+            if ll == 0.0:
+                d = hypot(px, py)
+            else:
+                t = (px * dx + py * dy) / ll
+                t = 0.0 if t < 0.0 else (1.0 if t > 1.0 else t)
+                d = hypot(px - t * dx, py - t * dy)
+            if d > best:
+                best, bk = d, k
+        if best > tol:
+            keep[bk] = True
+            stack.append((bk, j))
+            stack.append((i, bk))
+    return keep
+
+
 def simplify_dp(pts: np.ndarray, tol: float) -> np.ndarray:
     """Douglas-Peucker: keep a vertex only if farther than ``tol`` from the
     anchor segment (ties go to the lowest index); endpoints always stay."""
     n = len(pts)
     if n <= 2:
         return pts
+    if n <= _SMALL:
+        return pts[_dp_small(pts[:, 0].tolist(), pts[:, 1].tolist(), tol)]
     keep = np.zeros(n, dtype=bool)
     keep[0] = keep[-1] = True
     stack = [(0, n - 1)]
@@ -550,7 +677,7 @@ def simplify_dp(pts: np.ndarray, tol: float) -> np.ndarray:
         if ll == 0.0:
             dist = np.hypot(rel[:, 0], rel[:, 1])
         else:
-            t = np.clip((rel @ seg) / ll, 0.0, 1.0)
+            t = np.clip((rel[:, 0] * seg[0] + rel[:, 1] * seg[1]) / ll, 0.0, 1.0)
             diff = rel - t[:, None] * seg
             dist = np.hypot(diff[:, 0], diff[:, 1])
         k = int(np.argmax(dist))

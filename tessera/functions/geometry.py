@@ -537,3 +537,59 @@ class _RingsBuilder:
         pts = pa.StructArray.from_arrays([pa.array(xs), pa.array(ys)], fields=list(K.POINT_TYPE))
         rings = pa.ListArray.from_arrays(pa.array(self.pt_off, pa.int32()), pts)
         return pa.ListArray.from_arrays(pa.array(self.ring_off, pa.int32()), rings)
+
+
+def envelope_frame(df, col: str = "geom", fmt: str = "wkb"):
+    """Replaces ``col`` with its envelope only: ``geom_type, n_points, xmin,
+    ymin, xmax, ymax, geom_error``, without building the nested geometry.
+
+    Used where a job needs boxes for every feature but vertices only for a
+    few (the tile jobs decode full geometry after the per-tile cap).
+    """
+    parser = {"wkb": K.parse_wkb, "wkt": K.parse_wkt}[fmt]
+    keep = [f for f in df.schema.fields if f.name != col]
+    names = [f.name for f in keep]
+    extra = [
+        T.StructField("geom_type", T.IntegerType()),
+        T.StructField("n_points", T.IntegerType()),
+        T.StructField("xmin", T.DoubleType()),
+        T.StructField("ymin", T.DoubleType()),
+        T.StructField("xmax", T.DoubleType()),
+        T.StructField("ymax", T.DoubleType()),
+        T.StructField("geom_error", T.StringType()),
+    ]
+
+    def run(batches):
+        for b in batches:
+            codes, npts, errs = [], [], []
+            box = [[], [], [], []]
+            for v in b.column(col).to_pylist():
+                code = n = err = None
+                env = (None, None, None, None)
+                if v is not None:
+                    try:
+                        c, parts = parser(v)
+                    except (K.GeometryError, ValueError, OverflowError) as exc:
+                        err = str(exc) or type(exc).__name__
+                    else:
+                        code = int(c) % 1000
+                        rings = [r for _, rs in parts for r in rs]
+                        n = sum(len(r) for r in rings)
+                        if n:
+                            allp = np.concatenate(rings) if len(rings) > 1 else rings[0]
+                            mn, mx = allp.min(axis=0), allp.max(axis=0)
+                            env = (float(mn[0]), float(mn[1]), float(mx[0]), float(mx[1]))
+                codes.append(code)
+                npts.append(n)
+                errs.append(err)
+                for i in range(4):
+                    box[i].append(env[i])
+            cols = [b.column(n_) for n_ in names] + [
+                pa.array(codes, pa.int32()),
+                pa.array(npts, pa.int32()),
+                *[pa.array(x, pa.float64()) for x in box],
+                pa.array(errs, pa.string()),
+            ]
+            yield pa.RecordBatch.from_arrays(cols, names=names + [f.name for f in extra])
+
+    return df.mapInArrow(run, T.StructType(keep + extra))

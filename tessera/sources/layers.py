@@ -103,3 +103,30 @@ def in_window(df: DataFrame) -> DataFrame:
     return df.filter(
         F.col("lon").between(-LON_LIMIT, LON_LIMIT) & F.col("lat").between(-LAT_LIMIT, LAT_LIMIT)
     )
+
+
+def feature_keys(
+    df: DataFrame, layer: str, fmt: str = "wkb", srid: int = 3857
+) -> DataFrame:
+    """``layer, fid, xmin..ymax`` (EPSG:3857) of the same features
+    ``feature_layer`` keeps, decoded to envelopes only.
+
+    Web Mercator is monotonic in each axis, so the envelope of a degree
+    geometry maps exactly onto the envelope of its reprojection.
+    """
+    env = G.envelope_frame(df.select("fid", "geom"), "geom", fmt).filter(F.col("n_points") > 0)
+    if srid == 4326:
+        env = env.filter((F.col("geom_type") == 1) & (F.col("n_points") == 1))
+        env = env.filter(
+            F.col("xmin").between(-LON_LIMIT, LON_LIMIT) & F.col("ymin").between(-LAT_LIMIT, LAT_LIMIT)
+        )
+        env = env.select(
+            "fid",
+            G.mercator_x("xmin").alias("xmin"),
+            G.mercator_y("ymin").alias("ymin"),
+            G.mercator_x("xmax").alias("xmax"),
+            G.mercator_y("ymax").alias("ymax"),
+        )
+    elif srid != 3857:
+        raise ValueError(f"layer {layer}: SRID {srid} is not supported")
+    return env.select(F.lit(layer).alias("layer"), "fid", "xmin", "ymin", "xmax", "ymax")
