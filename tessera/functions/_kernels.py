@@ -589,7 +589,8 @@ def ring_area(ring: np.ndarray) -> float:
     """Signed shoelace area (anticlockwise positive) of a closed ring."""
     if len(ring) < 4:
         return 0.0
-    x, y = ring[:, 0], ring[:, 1]
+    # Shift to the first vertex so large coordinates do not cancel.
+    x, y = ring[:, 0] - ring[0, 0], ring[:, 1] - ring[0, 1]
     return 0.5 * float(np.dot(x[:-1], y[1:]) - np.dot(x[1:], y[:-1]))
 
 

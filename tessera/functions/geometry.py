@@ -482,9 +482,21 @@ def parse_frame(df, col: str = "geom", fmt: str = "wkb"):
     return df.mapInArrow(run, out_schema)
 
 
-def render_frame(df, lo: float, hi: float, tol: float, keep: list[str]):
-    """Clips ``geom`` to ``[lo, hi]^2``, simplifies it and emits one row per
-    kept part (``part``, ``kind``, ``rings``) with the ``keep`` columns."""
+def _clip_only(kind, rings, lo, hi):
+    if kind == 1:
+        p = rings[0][0]
+        return [(1, rings)] if lo <= p[0] <= hi and lo <= p[1] <= hi else []
+    if kind == 2:
+        return [(2, [piece]) for piece in K.clip_line(rings[0], lo, hi)]
+    clipped = K.clip_polygon(rings, lo, lo, hi, hi)
+    return [] if clipped is None else [(3, clipped)]
+
+
+def render_frame(df, lo: float, hi: float, tol: float | None, keep: list[str]):
+    """Clips ``geom`` to ``[lo, hi]^2``, simplifies it (unless ``tol`` is
+    None) and emits one row per kept part (``part``, ``kind``, ``rings``)
+    with the ``keep`` columns; a line cut into pieces gives one part per
+    piece, numbered along the line."""
     fields = [df.schema[n] for n in keep] + [
         T.StructField("part", T.IntegerType()),
         T.StructField("kind", T.ByteType()),
@@ -501,7 +513,8 @@ def render_frame(df, lo: float, hi: float, tol: float, keep: list[str]):
                     continue
                 n = 0
                 for kind, rings in parts:
-                    for k2, r2 in K.render_part(kind, rings, lo, hi, tol):
+                    out = _clip_only(kind, rings, lo, hi) if tol is None else K.render_part(kind, rings, lo, hi, tol)
+                    for k2, r2 in out:
                         take.append(i)
                         part_no.append(n)
                         kinds.append(k2)

@@ -40,13 +40,11 @@ def pixel_summary(pairs: DataFrame) -> DataFrame:
 def clip_pieces(pairs: DataFrame, lo: float = T.CLIP_LO, hi: float = T.CLIP_HI) -> DataFrame:
     """Each pair's line in tile pixels clipped to ``[lo, hi]^2``: one row per
     piece along the line with its vertices and length."""
-    px = O.to_tile_pixels(pairs)
-    clipped = px.withColumn("geom", G.clip_to_square("geom", lo, hi))
-    out = clipped.select("z", "x", "y", "fid", F.posexplode("geom").alias("part", "p"))
-    pts = F.get(F.col("p.rings"), 0)
+    px = O.to_tile_pixels(pairs).select(F.col("z").cast("int").alias("z"), "x", "y", "fid", "geom")
+    out = G.render_frame(px, lo, hi, None, ["z", "x", "y", "fid"])
+    pts = F.get(F.col("rings"), 0)
     return out.select(
-        "z", "x", "y", "fid",
-        F.col("part").cast("int"),
+        "z", "x", "y", "fid", "part",
         F.size(pts).alias("n_points"),
         G.line_length(pts).alias("length"),
         pts.alias("points"),
