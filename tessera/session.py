@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,9 +41,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialises ``df`` in the checkpoint directory and truncates its plan,
-    so a lost executor recomputes from the checkpoint, not from the source."""
+    so a lost executor recomputes from the checkpoint, not from the source.
+
+    The rows are persisted while the checkpoint is written: a reliable
+    checkpoint otherwise computes its input twice (once for the job that
+    triggers it, once to write the files).
+    """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
