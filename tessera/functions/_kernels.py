@@ -370,8 +370,13 @@ class GeomBuilder:
         return pa.ListArray.from_arrays(pa.array(self.part_off, pa.int32()), part, mask=mask)
 
 
-def iter_geoms(arr):
-    """Yield ``parts`` (or None) for each row of a nested geometry array."""
+def iter_geoms(arr, to_pixels=None):
+    """Yield ``parts`` (or None) for each row of a nested geometry array.
+
+    ``to_pixels = (x0, y0, width, size)`` (per-row arrays and a pixel size)
+    moves every vertex into its row's tile pixels first, vectorised over
+    the whole batch: ``px = (x - x0) * size / width``, likewise for y.
+    """
     if isinstance(arr, pa.ChunkedArray):
         arr = arr.combine_chunks()
     if len(arr) == 0:
@@ -386,6 +391,17 @@ def iter_geoms(arr):
     pts = ringv.values
     xs = pts.field("x").to_numpy(zero_copy_only=False)
     ys = pts.field("y").to_numpy(zero_copy_only=False)
+    if to_pixels is not None:
+        x0, y0, w, size = to_pixels
+        first = pto[ro[po[:-1]]]
+        last = pto[ro[po[1:]]]
+        row = np.repeat(np.arange(len(arr)), last - first)
+        lo = pto[ro[po[0]]]
+        xs = xs.copy()
+        ys = ys.copy()
+        sel = slice(lo, lo + len(row))
+        xs[sel] = (xs[sel] - x0[row]) * size / w[row]
+        ys[sel] = (ys[sel] - y0[row]) * size / w[row]
     nulls = arr.is_null().to_numpy(zero_copy_only=False)
     for i in range(len(arr)):
         if nulls[i]:

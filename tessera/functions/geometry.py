@@ -492,11 +492,15 @@ def _clip_only(kind, rings, lo, hi):
     return [] if clipped is None else [(3, clipped)]
 
 
-def render_frame(df, lo: float, hi: float, tol: float | None, keep: list[str]):
+def render_frame(df, lo: float, hi: float, tol: float | None, keep: list[str], pixels: tuple | None = None):
     """Clips ``geom`` to ``[lo, hi]^2``, simplifies it (unless ``tol`` is
     None) and emits one row per kept part (``part``, ``kind``, ``rings``)
     with the ``keep`` columns; a line cut into pieces gives one part per
-    piece, numbered along the line."""
+    piece, numbered along the line.
+
+    With ``pixels = (x0_col, y0_col, width_col, size)`` the geometry is in
+    metres and is first moved into each row's tile pixels inside the pass.
+    """
     fields = [df.schema[n] for n in keep] + [
         T.StructField("part", T.IntegerType()),
         T.StructField("kind", T.ByteType()),
@@ -508,7 +512,13 @@ def render_frame(df, lo: float, hi: float, tol: float | None, keep: list[str]):
         for b in batches:
             take, part_no, kinds = [], [], []
             builder = _RingsBuilder()
-            for i, parts in enumerate(K.iter_geoms(b.column("geom"))):
+            shift = None
+            if pixels is not None:
+                x0c, y0c, wc, size = pixels
+                shift = tuple(
+                    b.column(c).to_numpy(zero_copy_only=False) for c in (x0c, y0c, wc)
+                ) + (float(size),)
+            for i, parts in enumerate(K.iter_geoms(b.column("geom"), shift)):
                 if parts is None:
                     continue
                 n = 0

@@ -16,11 +16,12 @@ from tessera.session import broadcast_if_small, cut_lineage
 
 def road_candidates(roads: DataFrame, z: int, limit: int | None = T.TILE_FEATURE_LIMIT) -> DataFrame:
     """``(z, x, y, fid, rank, geom)`` road/tile pairs at zoom ``z``; with a
-    ``limit`` only the lowest ids per tile are kept."""
-    pairs = O.tile_cover(roads.select("fid", "geom", "xmin", "ymin", "xmax", "ymax"), [z])
-    if limit is None:
-        return pairs
-    return O.tile_cap(pairs, limit, by=())
+    ``limit`` only the lowest ids per tile are kept.  Only ids and envelopes
+    go through the cover and the cap; geometry is joined back after."""
+    pairs = O.tile_cover(roads.select("fid", "xmin", "ymin", "xmax", "ymax"), [z])
+    if limit is not None:
+        pairs = O.tile_cap(pairs, limit, by=())
+    return pairs.join(roads.select("fid", "geom"), "fid")
 
 
 def pixel_summary(pairs: DataFrame) -> DataFrame:
@@ -40,8 +41,10 @@ def pixel_summary(pairs: DataFrame) -> DataFrame:
 def clip_pieces(pairs: DataFrame, lo: float = T.CLIP_LO, hi: float = T.CLIP_HI) -> DataFrame:
     """Each pair's line in tile pixels clipped to ``[lo, hi]^2``: one row per
     piece along the line with its vertices and length."""
-    px = O.to_tile_pixels(pairs).select(F.col("z").cast("int").alias("z"), "x", "y", "fid", "geom")
-    out = G.render_frame(px, lo, hi, None, ["z", "x", "y", "fid"])
+    boxed = O.with_tile_box(pairs).select(
+        F.col("z").cast("int").alias("z"), "x", "y", "fid", "geom", "t_xmin", "t_ymin", "t_w"
+    )
+    out = G.render_frame(boxed, lo, hi, None, ["z", "x", "y", "fid"], ("t_xmin", "t_ymin", "t_w", T.TILE_SIZE))
     pts = F.get(F.col("rings"), 0)
     return out.select(
         "z", "x", "y", "fid", "part",
