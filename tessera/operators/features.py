@@ -58,9 +58,8 @@ def feature_envelope(df: DataFrame, fmt: str = "wkb") -> DataFrame:
     """Adds ``xmin, ymin, xmax, ymax`` of each stored geometry (own SRID),
     keeping every row and the stored geometry unchanged; null, empty or
     unreadable geometry gives four nulls."""
-    parser = G.parse_wkb if fmt == "wkb" else G.parse_wkt
-    parsed = df.withColumn("_p", parser(F.col("geom")))
-    return parsed.withColumns(G.envelope(F.col("_p.geom"))).drop("_p")
+    out = G.envelope_frame(df.withColumn("_g", F.col("geom")), "_g", fmt)
+    return out.drop("geom_type", "n_points", "geom_error")
 
 
 def reproject_points(df: DataFrame, max_abs_lat: float = 89.999) -> DataFrame:
