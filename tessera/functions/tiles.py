@@ -135,3 +135,13 @@ def home_level(xmin, ymin, xmax, ymax, max_level: int) -> Column:
     return F.when(size <= 0, F.lit(max_level)).otherwise(
         F.least(F.greatest(lvl, F.lit(0)), F.lit(max_level))
     ).cast("int")
+
+
+def box_meets_widened(a: dict, b: dict, slack) -> Column:
+    """``box_meets`` with ``b`` grown by ``slack`` on every side."""
+    return (
+        (a["xmin"] <= b["xmax"] + slack)
+        & (a["xmax"] >= b["xmin"] - slack)
+        & (a["ymin"] <= b["ymax"] + slack)
+        & (a["ymax"] >= b["ymin"] - slack)
+    )

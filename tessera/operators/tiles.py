@@ -79,15 +79,18 @@ def requested_tiles(requests: DataFrame) -> DataFrame:
     return valid_requests(requests).select("z", "x", "y").distinct()
 
 
-def _explode_cover(df: DataFrame, zcol: str) -> DataFrame:
+def _explode_cover(df: DataFrame, zcol: str, exact: bool = True) -> DataFrame:
     """Explodes an envelope into the tiles of zoom ``zcol`` it may meet and
-    keeps those passing the exact closed-box test."""
+    keeps those passing the exact closed-box test (or, with ``exact=False``,
+    every cell of the slightly widened range, for a later exact test)."""
     rng = T.cover_range(F.col(zcol), "xmin", "ymin", "xmax", "ymax")
     out = df.withColumns(rng).filter((F.col("x0") <= F.col("x1")) & (F.col("y0") <= F.col("y1")))
     out = out.withColumn("cx", F.explode(F.sequence("x0", "x1"))).withColumn(
         "cy", F.explode(F.sequence("y0", "y1"))
     )
     out = out.drop("x0", "x1", "y0", "y1")
+    if not exact:
+        return out
     box = T.tile_box(F.col(zcol), F.col("cx"), F.col("cy"))
     env = {k: F.col(k) for k in ("xmin", "ymin", "xmax", "ymax")}
     return out.filter(T.box_meets(env, box))
@@ -138,7 +141,10 @@ def tile_cover_for(features: DataFrame, tiles: DataFrame) -> DataFrame:
     )
     below = F.filter(F.array(*[F.lit(z) for z in zooms]), lambda z: z < F.col("_home"))
     feats = feats.withColumn("_k", F.explode(F.array_union(below, F.array(F.col("_home")))))
-    feats = _explode_cover(feats, "_k").withColumn(
+    # Cells are kept loosely here: a tile box at a deep zoom can reach one
+    # rounding step past its ancestor's box, so only the final test against
+    # the tile itself decides.
+    feats = _explode_cover(feats, "_k", exact=False).withColumn(
         "_mode", F.when(F.col("_k") < F.col("_home"), F.lit(0)).otherwise(F.lit(1))
     )
 

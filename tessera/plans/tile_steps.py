@@ -100,15 +100,26 @@ def adaptive_quadtree(features: DataFrame, limit: int = T.TILE_FEATURE_LIMIT, ma
     candidates or ``max_z`` is reached.
 
     Each round works only on the pairs of tiles that split: a pair moves to
-    the (at most four) children its envelope meets.  Pairs are checkpointed
-    every round, so the lineage stays one round deep.
+    the (at most four) children its envelope may meet.  Pairs are carried
+    with a slightly widened box (a child's box can reach one rounding step
+    past its parent's) and counted with the exact box.  Pairs are
+    checkpointed every round, so the lineage stays one round deep.
     """
     env = features.select("fid", "xmin", "ymin", "xmax", "ymax").filter(F.col("xmin").isNotNull())
-    pairs = O.tile_cover(env, [0])
+    cols = {k: F.col(k) for k in ("xmin", "ymin", "xmax", "ymax")}
+    pairs = env.select("*", F.lit(0).alias("z"), F.lit(0).cast("bigint").alias("x"), F.lit(0).cast("bigint").alias("y"))
     finals = []
     for z in range(0, max_z + 1):
-        pairs = cut_lineage(pairs)
-        counts = cut_lineage(pairs.groupBy("z", "x", "y").agg(F.count("*").alias("n_candidates")))
+        box = T.tile_box("z", "x", "y")
+        slack = T.tile_width("z") * F.lit(1e-9)
+        pairs = cut_lineage(
+            pairs.filter(T.box_meets_widened(cols, box, slack)).withColumn("_exact", T.box_meets(cols, box))
+        )
+        counts = cut_lineage(
+            pairs.groupBy("z", "x", "y")
+            .agg(F.sum(F.col("_exact").cast("bigint")).alias("n_candidates"))
+            .filter(F.col("n_candidates") > 0)
+        )
         if z == max_z:
             finals.append(counts)
             break
@@ -118,14 +129,12 @@ def adaptive_quadtree(features: DataFrame, limit: int = T.TILE_FEATURE_LIMIT, ma
             break
         split = broadcast_if_small(split)
         nxt = pairs.join(split, ["z", "x", "y"], "left_semi").withColumn("_c", F.explode(_children()))
-        nxt = nxt.select(
+        pairs = nxt.select(
             "fid", "xmin", "ymin", "xmax", "ymax",
             (F.col("z") + 1).alias("z"),
             (F.col("x") * 2 + F.col("_c.dx")).alias("x"),
             (F.col("y") * 2 + F.col("_c.dy")).alias("y"),
         )
-        box = T.tile_box("z", "x", "y")
-        pairs = nxt.filter(T.box_meets({k: F.col(k) for k in ("xmin", "ymin", "xmax", "ymax")}, box))
     out = finals[0]
     for f in finals[1:]:
         out = out.unionByName(f)

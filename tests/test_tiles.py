@@ -58,6 +58,10 @@ def test_tile_cover_for_listed_tiles_matches_brute_force(spark):
         for _ in range(25):
             tiles.add((z, rnd.randrange(1 << z), rnd.randrange(1 << z)))
     tiles |= {(3, 1, 3), (3, 0, 4), (1, 0, 0), (1, 1, 1)}
+    # Tiles touching the origin corner at every zoom (edge rounding).
+    for z in range(1, 23):
+        h = 1 << (z - 1)
+        tiles |= {(z, h - 1, h - 1), (z, h, h), (z, h - 1, h), (z, h, h - 1)}
     tdf = spark.createDataFrame(sorted(tiles), "z int, x int, y int")
     got = {(r.fid, r.z, r.x, r.y) for r in O.tile_cover_for(df, tdf).collect()}
     exp = {(fid, *t) for t in tiles for (_, fid, *env) in rows if meets(env, tile_box(*t))}
