@@ -167,7 +167,7 @@ def tile_request_validation(spark: SparkSession, base: str, out_root: str | None
     """Distinct valid requested tiles with their demand; invalid requests
     are written to a quarantine."""
     req = _t(spark, base, "tile_requests")
-    O.invalid_requests(req).write.mode("overwrite").parquet(
+    O.invalid_requests(req).write.mode("errorifexists").parquet(
         f"{_out(spark, out_root, 'requests')}/quarantine/tile_requests"
     )
     return A.tile_request_demand(req)
@@ -185,7 +185,7 @@ def registry_catalog(spark: SparkSession, base: str, out_root: str | None = None
     """Layer catalog after registering the current EPSG:3857 definition;
     the catalog is also written as a table."""
     cat = _catalog(spark, base)
-    cat.write.mode("overwrite").parquet(f"{_out(spark, out_root, 'catalog')}/layer_catalog")
+    cat.write.mode("errorifexists").parquet(f"{_out(spark, out_root, 'catalog')}/layer_catalog")
     return cat
 
 
@@ -293,7 +293,7 @@ def drop_empty(spark: SparkSession, base: str, out_root: str | None = None) -> D
     by reason into a small report table."""
     parsed = parse_layer(_t(spark, base, "road_lines").select("fid", "geom", "name"), "wkb")
     kept, dropped = Fe.drop_empty(parsed)
-    dropped.write.mode("overwrite").parquet(f"{_out(spark, out_root, 'drops')}/dropped_by_reason")
+    dropped.write.mode("errorifexists").parquet(f"{_out(spark, out_root, 'drops')}/dropped_by_reason")
     return kept.select("fid", "name")
 
 
@@ -347,7 +347,7 @@ def layer_validation(spark: SparkSession, base: str, out_root: str | None = None
         part = Fe.layer_validation(parsed, name, fmt == "wkt").select("layer", "fid", "status")
         out = part if out is None else out.unionByName(part)
     root = _out(spark, out_root, "validation")
-    out.filter(F.col("status") != "ok").write.mode("overwrite").parquet(f"{root}/quarantine")
+    out.filter(F.col("status") != "ok").write.mode("errorifexists").parquet(f"{root}/quarantine")
     return out.groupBy("layer", "status").agg(F.count("*").alias("n_features"))
 
 
@@ -385,7 +385,9 @@ def feature_edit_apply(spark: SparkSession, base: str, out_root: str | None = No
             "new_ids": judged.filter(F.col("new_fid").isNotNull()).select("edit_id", F.col("new_fid").alias("fid")),
         },
     )
-    return spark.read.parquet(f"{root}/v1/road_lines")
+    from tessera.sources.store import read_committed
+
+    return read_committed(spark, root, "road_lines", "v1")
 
 
 def edit_change_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -406,10 +408,10 @@ def delete_features(spark: SparkSession, base: str, out_root: str | None = None)
     ids = e.filter((F.col("layer") == "road_lines") & (F.col("op") == "delete") & F.col("fid").isNotNull())
     out = Ed.delete_features(roads, ids)
     root = _out(spark, out_root, "roads-deleted")
-    out.write.mode("overwrite").parquet(f"{root}/road_lines")
+    out.write.mode("errorifexists").parquet(f"{root}/road_lines")
     written = spark.read.parquet(f"{root}/road_lines")
     n_deleted = roads.count() - written.count()
-    spark.createDataFrame([(n_deleted,)], "deleted bigint").write.mode("overwrite").json(f"{root}/changes")
+    spark.createDataFrame([(n_deleted,)], "deleted bigint").write.mode("errorifexists").json(f"{root}/changes")
     return written
 
 
@@ -420,7 +422,7 @@ def insert_features(spark: SparkSession, base: str, out_root: str | None = None)
     e = _t(spark, base, "feature_edits")
     new = Ed.insert_points(places, e)
     root = _out(spark, out_root, "places-inserted")
-    new.write.mode("overwrite").parquet(f"{root}/inserted")
+    new.write.mode("errorifexists").parquet(f"{root}/inserted")
     written = spark.read.parquet(f"{root}/inserted")
     rows = written.select(
         "fid",
@@ -430,8 +432,8 @@ def insert_features(spark: SparkSession, base: str, out_root: str | None = None)
         F.lit(None).cast("bigint").alias("pop_max"),
         F.lit(None).cast("bigint").alias("scalerank"),
     )
-    places.unionByName(rows).write.mode("overwrite").parquet(f"{root}/populated_places")
-    Ed.rejected_point_inserts(e).write.mode("overwrite").parquet(f"{root}/rejected")
+    places.unionByName(rows).write.mode("errorifexists").parquet(f"{root}/populated_places")
+    Ed.rejected_point_inserts(e).write.mode("errorifexists").parquet(f"{root}/rejected")
     return written
 
 
@@ -440,7 +442,7 @@ def update_features(spark: SparkSession, base: str, out_root: str | None = None)
     as a new version."""
     out = Ed.update_polygons(_t(spark, base, "land_polygons"), _t(spark, base, "feature_edits"))
     root = _out(spark, out_root, "land-updated")
-    out.write.mode("overwrite").parquet(f"{root}/land_polygons")
+    out.write.mode("errorifexists").parquet(f"{root}/land_polygons")
     written = spark.read.parquet(f"{root}/land_polygons")
     return written.select(
         "fid", "updated", "xmin", "ymin", "xmax", "ymax", "featurecla", "scalerank", "min_zoom"
@@ -490,7 +492,7 @@ def txn_validation(spark: SparkSession, base: str, out_root: str | None = None)
     """Per transaction: copies, unknown keys, validity; invalid ones are
     written to a quarantine table."""
     out = L.txn_validation(*_ledger(spark, base))
-    out.filter(~F.col("valid")).write.mode("overwrite").parquet(
+    out.filter(~F.col("valid")).write.mode("errorifexists").parquet(
         f"{_out(spark, out_root, 'txns')}/quarantine/ledger_txns"
     )
     return out

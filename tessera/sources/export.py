@@ -6,50 +6,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.session import cut_lineage
-from tessera.sources.store import is_committed
+from tessera.sources.store import publish
 
 
 def write_tiles(elements: DataFrame, path: str) -> None:
-    """Writes elements partitioned by zoom with each tile's rows together.
+    """Writes elements with each tile's rows together in one file.
 
     Rows are range-partitioned on the tile address and sorted within each
     task, so one tile never spans two files and a reader of one tile opens
-    one file.  Overwrites only the zoom folders present in ``elements``.
+    one file.  The target folder must be new.
     """
     (
         elements.repartitionByRange("z", "x", "y")
         .sortWithinPartitions("z", "x", "y", "layer", "fid", "part")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("z")
+        .write.mode("errorifexists")
         .parquet(path)
     )
 
 
 def write_pyramid(features: DataFrame, min_z: int, max_z: int, root: str) -> DataFrame:
-    """Builds and writes zooms ``min_z..max_z`` one zoom per commit.
+    """Builds and writes zooms ``min_z..max_z``, each zoom its own folder
+    and its own commit (version ``z=<z>`` under ``root``).
 
-    A zoom is written to ``<root>/tiles/z=<z>`` and then marked committed
-    under ``<root>/_commits``; a rerun after a stop skips committed zooms
-    and rewrites an unfinished one whole, so no element is duplicated.
-    Returns the committed elements read back.
+    A rerun after a stop skips committed zooms and writes an unfinished one
+    into a fresh attempt folder, so no element is duplicated and nothing is
+    deleted.  Returns the committed elements of the range, read back.
     """
     from tessera.plans.tile_query import ELEMENT_COLUMNS, tile_pyramid
 
-    spark = features.sparkSession
     if max_z > min_z:
         features = cut_lineage(features)
-    done = []
+    paths = []
     for z in range(min_z, max_z + 1):
-        version = f"z={z}"
-        if not is_committed(spark, root, version):
-            elements = tile_pyramid(features, z, z)
-            write_tiles(elements, f"{root}/tiles")
-            marker = spark.createDataFrame([(z,)], "z int")
-            marker.coalesce(1).write.mode("overwrite").json(f"{root}/_commits/{version}")
-        done.append(z)
-    out = spark.read.parquet(f"{root}/tiles").filter(F.col("z").isin(done))
-    return out.select(*ELEMENT_COLUMNS)
+        elements = tile_pyramid(features, z, z)
+        out = publish(features.sparkSession, root, f"z={z:02d}", {"tiles": lambda p, e=elements: write_tiles(e, p)})
+        paths.append(out["tiles"])
+    return features.sparkSession.read.parquet(*paths).select(*ELEMENT_COLUMNS)
 
 
 def morton_key(xmin, ymin, xmax, ymax, bits: int = 16):
@@ -87,7 +79,7 @@ def spatial_cluster(df: DataFrame, path: str, files: int | None = None) -> DataF
         keyed.repartitionByRange(*parts, "_zkey")
         .sortWithinPartitions("_zkey")
         .drop("_zkey")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .parquet(path)
     )
     return df.sparkSession.read.parquet(path)

@@ -1,13 +1,18 @@
-"""Versioned table folders with all-or-nothing publication.
-
-A job writes every output of one batch under ``<root>/<version>/<name>``
-and only then writes the commit marker ``<root>/_commits/<version>``.
-Readers take the newest committed version, so a job stopped half way
-leaves nothing visible, and a rerun of a committed batch is skipped.
+"""Versioned outputs with all-or-nothing publication and no deletes.
+
+A job writes every output of one version into a fresh attempt folder,
+``<root>/<version>/<attempt>/<name>``, and only then writes the commit
+marker ``<root>/_commits/<version>`` naming that attempt.  Readers follow
+the markers, so a job stopped half way leaves nothing visible, a rerun of a
+committed version is skipped, and a rerun of an unfinished one writes a new
+attempt beside the abandoned files instead of deleting anything.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -38,29 +43,66 @@ def committed_versions(spark: SparkSession, root: str) -> list[str]:
     return [v for v in list_names(spark, f"{root}/_commits") if is_committed(spark, root, v)]
 
 
-def publish(spark: SparkSession, root: str, version: str, frames: dict[str, DataFrame]) -> dict[str, str]:
-    """Writes each frame to ``<root>/<version>/<name>`` and then commits.
+def committed_attempts(spark: SparkSession, root: str) -> dict[str, str]:
+    """``version -> attempt`` for every committed version (one small read)."""
+    versions = committed_versions(spark, root)
+    if not versions:
+        return {}
+    rows = spark.read.json([f"{root}/_commits/{v}" for v in versions]).select("version", "attempt").collect()
+    return {r.version: r.attempt for r in rows}
+
+
+def output_path(root: str, version: str, attempt: str, name: str) -> str:
+    return f"{root}/{version}/{attempt}/{name}"
+
 
-    Re-running an uncommitted version overwrites its partial files; a
-    committed version is never written again.  Returns the output paths.
+Writer = Callable[[str], None]
+
+
+def publish(
+    spark: SparkSession, root: str, version: str, frames: dict[str, DataFrame | Writer]
+) -> dict[str, str]:
+    """Writes each output into a new attempt folder, then commits the version.
+
+    A value is a DataFrame (written as Parquet) or a function that writes to
+    the path it is given.  Nothing is overwritten or deleted.  Returns the
+    paths of the committed outputs (those of an earlier commit if the
+    version was already committed).
     """
-    paths = {name: f"{root}/{version}/{name}" for name in frames}
-    if is_committed(spark, root, version):
-        return paths
-    for name, df in frames.items():
-        df.write.mode("overwrite").parquet(paths[name])
-    marker = spark.createDataFrame([(version, ",".join(sorted(frames)))], "version string, outputs string")
-    marker.coalesce(1).write.mode("overwrite").json(f"{root}/_commits/{version}")
+    done = committed_attempts(spark, root)
+    if version in done:
+        return {name: output_path(root, version, done[version], name) for name in frames}
+    attempt = uuid.uuid4().hex
+    paths = {name: output_path(root, version, attempt, name) for name in frames}
+    for name, out in frames.items():
+        if callable(out) and not isinstance(out, DataFrame):
+            out(paths[name])
+        else:
+            out.write.mode("errorifexists").parquet(paths[name])
+    marker = spark.createDataFrame(
+        [(version, attempt, ",".join(sorted(frames)))], "version string, attempt string, outputs string"
+    )
+    marker.coalesce(1).write.mode("errorifexists").json(f"{root}/_commits/{version}")
     return paths
 
 
 def read_committed(spark: SparkSession, root: str, name: str, version: str | None = None) -> DataFrame:
-    """Table ``name`` of the given (default: newest) committed version."""
-    versions = committed_versions(spark, root)
+    """Output ``name`` of the given (default: newest) committed version."""
+    done = committed_attempts(spark, root)
     if version is None:
-        if not versions:
+        if not done:
             raise FileNotFoundError(f"no committed version under {root}")
-        version = versions[-1]
-    elif version not in versions:
+        version = sorted(done)[-1]
+    elif version not in done:
         raise FileNotFoundError(f"version {version} under {root} is not committed")
-    return spark.read.parquet(f"{root}/{version}/{name}")
+    return spark.read.parquet(output_path(root, version, done[version], name))
+
+
+def read_all_committed(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame | None:
+    """Output ``name`` of every committed version, as one DataFrame."""
+    done = committed_attempts(spark, root)
+    if not done:
+        return None
+    paths = [output_path(root, v, a, name) for v, a in sorted(done.items())]
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(*paths)

@@ -45,7 +45,7 @@ def delimited_export(df: DataFrame, path: str, sep: str = "|", header: bool = Fa
         head = df.sparkSession.createDataFrame([(sep.join(df.columns),)], "value string")
         lines = head.withColumn("_o", F.lit(0)).unionByName(lines.withColumn("_o", F.lit(1)))
         lines = lines.orderBy("_o").drop("_o")
-    lines.write.mode("overwrite").text(path)
+    lines.write.mode("errorifexists").text(path)
 
 
 # ------------------------------------------------------------- SQL dumps
@@ -101,7 +101,7 @@ def sql_dump_export(df: DataFrame, table: str, path: str, key: str | None = None
     body = lines.select(F.lit(1).alias("_o"), order_key.alias("_k"), "line")
     head = ddl.select(F.lit(0).alias("_o"), F.lit(None).cast(body.schema["_k"].dataType).alias("_k"), "line")
     head.unionByName(body).orderBy("_o", "_k").select(F.col("line").alias("value")).write.mode(
-        "overwrite"
+        "errorifexists"
     ).text(path)
     return lines
 

@@ -3,9 +3,11 @@
 The feed is deduplicated by Structured Streaming itself (``dropDuplicates``
 on ``txn_id`` keeps every seen id in the checkpointed state store), so a
 resubmitted copy posts once even when it arrives in a later micro-batch.
-Each micro-batch writes its postings to ``postings/batch_id=<n>`` with an
-overwrite of that folder only: a batch replayed after a restart rewrites
-the same folder, so nothing is posted twice and nothing is lost.  Balances
+Each micro-batch publishes its postings as version ``b<n>`` under
+``postings`` (a fresh attempt folder and then a commit marker): a batch
+replayed after a restart finds its commit and writes nothing, an
+unfinished one is written again as a new attempt, so nothing is posted
+twice, nothing is lost and nothing is deleted.  Balances
 are the opening balances plus the sums of all written postings.
 """
 
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import ledger as L
 from tessera.session import read_table, scratch_path
+from tessera.sources.store import publish, read_all_committed
 from tessera.streaming.common import run_to_end, stream_table
 
 
@@ -23,9 +26,7 @@ def start_posting(spark: SparkSession, feed: DataFrame, root: str):
     """Starts the posting stream over ``feed`` (a streaming DataFrame)."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*L.HISTORY_COLUMNS).write.mode("overwrite").parquet(
-            f"{root}/postings/batch_id={batch_id}"
-        )
+        publish(spark, f"{root}/postings", f"b{batch_id:012d}", {"rows": batch.select(*L.HISTORY_COLUMNS)})
 
     return (
         feed.dropDuplicates(["txn_id"])
@@ -38,7 +39,7 @@ def start_posting(spark: SparkSession, feed: DataFrame, root: str):
 
 def posted_balances(spark: SparkSession, root: str, accounts, tellers, branches) -> DataFrame:
     """The ledger report from everything the stream has posted so far."""
-    postings = spark.read.parquet(f"{root}/postings").drop("batch_id")
+    postings = read_all_committed(spark, f"{root}/postings", "rows")
     return L.post_balances(postings, accounts, tellers, branches)["report"]
 
 

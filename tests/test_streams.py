@@ -37,7 +37,9 @@ def test_ledger_stream_posts_once_across_restarts(spark, sf001, tmp_path):
     got = {(r.level, r.id): (r.new_balance, r.n_posted) for r in LS.posted_balances(spark, root, accounts, tellers, branches).collect()}
     exp = {(r.level, r.id): (r.new_balance, r.n_posted) for r in L.post_balances(txns, accounts, tellers, branches)["report"].collect()}
     assert got == exp
-    hist = spark.read.parquet(f"{root}/postings")
+    from tessera.sources.store import read_all_committed
+
+    hist = read_all_committed(spark, f"{root}/postings", "rows")
     assert hist.count() == hist.select("txn_id").distinct().count() == txns.select("txn_id").distinct().count()
 
 
