@@ -15,6 +15,7 @@ TXN_SCHEMA = "txn_id bigint, aid bigint, tid bigint, bid bigint, delta bigint, t
 
 
 def ledger_tables(spark):
+    # Made-up balances and postings for the test.
     accounts = spark.createDataFrame([(1, 1, 0, "f"), (2, 1, -5, "f")], "aid bigint, bid bigint, abalance bigint, filler string")
     tellers = spark.createDataFrame([(1, 1, 0, "f")], "tid bigint, bid bigint, tbalance bigint, filler string")
     branches = spark.createDataFrame([(1, 0, "f")], "bid bigint, bbalance bigint, filler string")
@@ -61,6 +62,7 @@ EDIT_SCHEMA = "edit_id bigint, layer string, op string, fid bigint, wkt string,
 
 
 def test_edit_batch_semantics(spark):
+    # Made-up layer rows and edits for the test.
     roads = spark.createDataFrame(
         [(1, b"\x00", "a", "x"), (2, b"\x00", "b", "y"), (3, b"\x00", None, "z")],
         "fid bigint, geom binary, name string, road_class string",
