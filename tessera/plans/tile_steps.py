@@ -115,10 +115,12 @@ def adaptive_quadtree(features: DataFrame, limit: int = T.TILE_FEATURE_LIMIT, ma
         pairs = cut_lineage(
             pairs.filter(T.box_meets_widened(cols, box, slack)).withColumn("_exact", T.box_meets(cols, box))
         )
-        counts = cut_lineage(
+        # Counts are one row per tile of this round: small, kept in memory.
+        counts = (
             pairs.groupBy("z", "x", "y")
             .agg(F.sum(F.col("_exact").cast("bigint")).alias("n_candidates"))
             .filter(F.col("n_candidates") > 0)
+            .persist()
         )
         if z == max_z:
             finals.append(counts)
@@ -164,9 +166,20 @@ def cover_counts(features: DataFrame, zooms: list[int]) -> DataFrame:
         F.sum((F.col("x1") - F.col("x0") + 1) * (F.col("y1") - F.col("y0") + 1)).cast("bigint").alias("n_candidates")
     )
     rects = per.select("z", "x0", "x1", "y0", "y1").distinct()
-    blocks = rects.select("z", F.explode(_blocks_udf("z", "x0", "x1", "y0", "y1")).alias("b")).select(
-        "z", F.col("b.l").alias("l"), F.col("b.bx").alias("bx"), F.col("b.by").alias("by")
-    ).distinct()
+    n_cells = (F.col("x1") - F.col("x0") + 1) * (F.col("y1") - F.col("y0") + 1)
+    # Small ranges become their cells in the JVM; only large ranges go to
+    # the Python decomposition, which emits O(perimeter) blocks for them.
+    small = rects.filter(n_cells <= _SMALL_RANGE).select(
+        "z",
+        F.col("z").alias("l"),
+        F.explode(F.sequence("x0", "x1")).alias("bx"),
+        "y0",
+        "y1",
+    ).select("z", "l", "bx", F.explode(F.sequence("y0", "y1")).alias("by"))
+    large = rects.filter(n_cells > _SMALL_RANGE).select(
+        "z", F.explode(_blocks_udf("z", "x0", "x1", "y0", "y1")).alias("b")
+    ).select("z", F.col("b.l").alias("l"), F.col("b.bx").alias("bx"), F.col("b.by").alias("by"))
+    blocks = small.unionByName(large).distinct()
     blocks = cut_lineage(blocks)
     covered = _covered_blocks(blocks)
     maximal = blocks.join(covered, ["z", "l", "bx", "by"], "left_anti")
@@ -195,6 +208,9 @@ def _covered_blocks(blocks: DataFrame) -> DataFrame:
     return probe.join(parents, ["z", "pl", "pbx", "pby"], "left_semi").select("z", "l", "bx", "by").distinct()
 
 
+# Tile ranges up to this many cells are expanded cell by cell.
+_SMALL_RANGE = 4
+
 _BLOCK = Ty.StructType(
     [Ty.StructField("l", Ty.IntegerType()), Ty.StructField("bx", Ty.LongType()), Ty.StructField("by", Ty.LongType())]
 )
