@@ -123,6 +123,110 @@ def _read_wkb(view, pos, parts, depth):
     return code, pos
 
 
+# --------------------------------------------------------- SpatiaLite blobs
+
+# Marker bytes of the SpatiaLite geometry blob: start, end of the MBR,
+# start of a collection entity, end of the blob.
+SL_START, SL_MBR_END, SL_ENTITY, SL_END = 0x00, 0x7C, 0x69, 0xFE
+
+
+def parse_spatialite(buf: bytes):
+    """Parse a SpatiaLite geometry blob to 2D parts.
+
+    Layout: start byte, byte-order byte, SRID, MBR (four doubles), MBR end
+    marker, class code, the geometry body, end marker.  Class codes are the
+    OGC ones plus 1000/2000/3000 for Z/M/ZM; 1000000 more marks compressed
+    lines and rings, whose inner vertices are float32 offsets from the
+    previous vertex.  Collection members start with an entity marker.
+    """
+    view = memoryview(buf)
+    if len(view) < 44 or view[0] != SL_START or view[38] != SL_MBR_END or view[-1] != SL_END:
+        raise GeometryError("not a SpatiaLite geometry blob")
+    if view[1] == 1:
+        end = "<"
+    elif view[1] == 0:
+        end = ">"
+    else:
+        raise GeometryError(f"unknown byte order flag {view[1]}")
+    parts: list = []
+    code, pos = _read_sl(view, 39, end, parts, 0)
+    if pos != len(view) - 1:
+        raise GeometryError(f"{len(view) - 1 - pos} trailing bytes")
+    return code % 1000, parts
+
+
+def _read_sl(view, pos, end, parts, depth):
+    if depth > 32:
+        raise GeometryError("collections nested too deeply")
+    _need(view, pos, 4)
+    (cls,) = struct.unpack_from(end + "I", view, pos)
+    pos += 4
+    compressed = cls >= 1000000
+    code = cls - 1000000 if compressed else cls
+    dim, base = divmod(code, 1000)
+    if base not in TYPE_NAMES or dim > 3:
+        raise GeometryError(f"unknown SpatiaLite class {cls}")
+    ndim = 2 + (dim in (1, 3)) + (dim in (2, 3))
+
+    def count():
+        nonlocal pos
+        _need(view, pos, 4)
+        (n,) = struct.unpack_from(end + "I", view, pos)
+        pos += 4
+        return n
+
+    def plain(n):
+        nonlocal pos
+        _need(view, pos, 8 * ndim * n)
+        arr = np.frombuffer(view, dtype=np.dtype(end + "f8"), count=n * ndim, offset=pos)
+        pos += 8 * ndim * n
+        return arr.reshape(n, ndim)[:, :2].astype(np.float64)
+
+    def packed(n):
+        # First and last vertices are doubles; the others are float32 deltas
+        # (in x and y; a z or m delta is skipped).
+        nonlocal pos
+        if n <= 2:
+            return plain(n)
+        out = np.empty((n, 2))
+        _need(view, pos, 8 * ndim * 2 + 4 * ndim * (n - 2))
+        first = np.frombuffer(view, dtype=np.dtype(end + "f8"), count=ndim, offset=pos)
+        pos += 8 * ndim
+        out[0] = first[:2]
+        deltas = np.frombuffer(view, dtype=np.dtype(end + "f4"), count=(n - 2) * ndim, offset=pos)
+        pos += 4 * ndim * (n - 2)
+        d = deltas.reshape(n - 2, ndim)[:, :2].astype(np.float64)
+        out[1:-1] = out[0] + np.cumsum(d, axis=0)
+        last = np.frombuffer(view, dtype=np.dtype(end + "f8"), count=ndim, offset=pos)
+        pos += 8 * ndim
+        out[-1] = last[:2]
+        return out
+
+    read = packed if compressed else plain
+    if base == 1:
+        pt = plain(1)
+        if not np.isnan(pt).all():
+            parts.append((1, [pt]))
+    elif base == 2:
+        ring = read(count())
+        if len(ring):
+            parts.append((2, [ring]))
+    elif base == 3:
+        rings = [read(count()) for _ in range(count())]
+        rings = [r for r in rings if len(r)]
+        if rings:
+            parts.append((3, rings))
+    else:
+        for _ in range(count()):
+            _need(view, pos, 1)
+            if view[pos] != SL_ENTITY:
+                raise GeometryError("missing collection entity marker")
+            sub, pos = _read_sl(view, pos + 1, end, parts, depth + 1)
+            if base != 7 and sub % 1000 != base - 3:
+                raise GeometryError(f"class {sub} inside class {base}")
+    return code, pos
+
+
 # ---------------------------------------------------------------- WKT reading
 
 _TOKEN = re.compile(

@@ -468,7 +468,7 @@ def parse_frame(df, col: str = "geom", fmt: str = "wkb"):
     Every other column passes through unchanged.  Unreadable rows keep a
     null ``geom`` and an error; null input gives nulls and no error.
     """
-    parser = {"wkb": K.parse_wkb, "wkt": K.parse_wkt}[fmt]
+    parser = {"wkb": K.parse_wkb, "wkt": K.parse_wkt, "spatialite": K.parse_spatialite}[fmt]
     keep = [f for f in df.schema.fields if f.name != col]
     out_schema = T.StructType(keep + _geom_fields())
     names = [f.name for f in keep]
@@ -569,7 +569,7 @@ def envelope_frame(df, col: str = "geom", fmt: str = "wkb"):
     Used where a job needs boxes for every feature but vertices only for a
     few (the tile jobs decode full geometry after the per-tile cap).
     """
-    parser = {"wkb": K.parse_wkb, "wkt": K.parse_wkt}[fmt]
+    parser = {"wkb": K.parse_wkb, "wkt": K.parse_wkt, "spatialite": K.parse_spatialite}[fmt]
     keep = [f for f in df.schema.fields if f.name != col]
     names = [f.name for f in keep]
     extra = [

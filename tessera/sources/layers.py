@@ -26,7 +26,9 @@ def layer_scan(df: DataFrame, columns: list[str], geom: str = "geom") -> DataFra
 
 def parse_layer(df: DataFrame, fmt: str = "wkb", geom: str = "geom") -> DataFrame:
     """Replaces the stored geometry column with ``geom_type``, ``geom`` (nested)
-    and ``geom_error``.  Unreadable rows keep a null ``geom`` and an error.
+    and ``geom_error``.  ``fmt`` is ``wkb``, ``hexwkb``, ``wkt`` or
+    ``spatialite`` (SpatiaLite's own blob).  Unreadable rows keep a null
+    ``geom`` and an error.
 
     The decode is one Arrow pass (``mapInArrow``) that filters placed after
     it cannot be pushed through, so it runs once per row.

@@ -118,3 +118,33 @@ def test_wkb_wkt_round_trip():
     assert wkt.startswith("MULTIPOLYGON(((0 0, 4 0")
     assert K.encode_wkb(*K.parse_wkt(wkt)) == wkb
     assert K.encode_wkt(6, []) == "MULTIPOLYGON EMPTY"
+
+
+def _sl_blob(cls, body, end="<", mbr=(0.0, 0.0, 1.0, 1.0), srid=3857):
+    # A made-up SpatiaLite blob built from the published layout.
+    head = bytes([0x00, 1 if end == "<" else 0]) + struct.pack(end + "i4d", srid, *mbr) + bytes([0x7C])
+    return head + struct.pack(end + "I", cls) + body + bytes([0xFE])
+
+
+def test_spatialite_blobs():
+    for end in "<>":
+        pt = _sl_blob(1, struct.pack(end + "2d", 3.5, -1.0), end)
+        assert K.parse_spatialite(pt)[1][0][1][0].tolist() == [[3.5, -1.0]]
+        line = _sl_blob(2, struct.pack(end + "I6d", 3, 0, 0, 1, 1, 2, 0), end)
+        code, parts = K.parse_spatialite(line)
+        assert code == 2 and parts[0][1][0].tolist() == [[0, 0], [1, 1], [2, 0]]
+        # LINESTRING Z: the third ordinate is dropped.
+        linez = _sl_blob(1002, struct.pack(end + "I6d", 2, 0, 0, 9, 1, 1, 9), end)
+        assert K.parse_spatialite(linez)[1][0][1][0].tolist() == [[0, 0], [1, 1]]
+        # Compressed line: first and last as doubles, inner vertex as float32 deltas.
+        comp = _sl_blob(1000002, struct.pack(end + "I2d2f2d", 3, 10, 10, 0.5, -0.25, 12, 12), end)
+        assert K.parse_spatialite(comp)[1][0][1][0].tolist() == [[10, 10], [10.5, 9.75], [12, 12]]
+        ring = struct.pack(end + "II10d", 1, 5, 0, 0, 4, 0, 4, 4, 0, 4, 0, 0)
+        mpoly = _sl_blob(6, struct.pack(end + "I", 2) + b"\x69" + struct.pack(end + "I", 3) + ring
+                         + b"\x69" + struct.pack(end + "I", 3) + ring, end)
+        code, parts = K.parse_spatialite(mpoly)
+        assert code == 6 and len(parts) == 2 and K.polygon_area(parts[0][1]) == 16
+    with pytest.raises(K.GeometryError):
+        K.parse_spatialite(_sl_blob(2, struct.pack("<I4d", 3, 0, 0, 1, 1)))
+    with pytest.raises(K.GeometryError):
+        K.parse_spatialite(b"\x01\x02\x03")
