@@ -107,6 +107,22 @@ def tile_export(spark: SparkSession, base: str, out_root: str | None = None) ->
     return write_pyramid(feats, 4, 4, _out(spark, out_root, "tiles"))
 
 
+def tile_render_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Per requested tile: elements, vertices and layers it renders to, and
+    the element count of its busiest layer, to find tiles that are slow to
+    draw or too large to ship."""
+    el = TQ.requested_tile_query(spark, base)
+    per_layer = el.groupBy("z", "x", "y", "layer").agg(
+        F.count("*").alias("n"), F.sum(F.size(F.flatten("rings"))).alias("v")
+    )
+    return per_layer.groupBy("z", "x", "y").agg(
+        F.sum("n").alias("n_elements"),
+        F.sum("v").cast("bigint").alias("n_vertices"),
+        F.count("*").alias("n_layers"),
+        F.max("n").alias("max_layer_elements"),
+    )
+
+
 def tile_bounds(spark: SparkSession, base: str) -> DataFrame:
     """Box in metres and degrees and metres per pixel of each requested tile."""
     tiles = O.requested_tiles(_t(spark, base, "tile_requests"))

@@ -137,3 +137,13 @@ def test_box_filter_is_pushed_to_scan(spark, tmp_path):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(xmin), IsNotNull(xmax), IsNotNull(ymin), IsNotNull(ymax), LessThanOrEqual(xmin,20.0)" in plan
     assert sorted(r.fid for r in df.collect()) == list(range(9, 21))
+
+
+def test_render_stats_add_up_to_elements(spark, sf001):
+    from tessera.plans import jobs
+
+    stats = jobs.tile_render_stats(spark, sf001)
+    el = TQ.requested_tile_query(spark, sf001)
+    total = stats.agg(F.sum("n_elements"), F.sum("n_vertices")).first()
+    assert total[0] == el.count()
+    assert total[1] == el.select(F.sum(F.size(F.flatten("rings")))).first()[0]
