@@ -164,11 +164,6 @@ def envelope(geom) -> dict[str, Column]:
     }
 
 
-def with_envelope(df, geom: str = "geom"):
-    """Adds the envelope columns of ``geom`` to ``df``."""
-    return df.withColumns(envelope(geom))
-
-
 def map_vertices(geom, fn) -> Column:
     """Applies ``fn(point) -> struct(x, y)`` to every vertex, keeping structure."""
     return F.transform(
@@ -249,88 +244,6 @@ def _geom_out(rows) -> pa.Array:
     return builder.finish()
 
 
-def clip_and_simplify(geom, lo: float = -4.0, hi: float = 404.0, tol: float = 2.0) -> Column:
-    """Clips to the square ``[lo, hi]^2`` and simplifies with Douglas-Peucker.
-
-    Lines may split into several parts; polygons lose rings that fall under
-    four points.  The result lists the kept parts, or is empty.
-    """
-
-    @F.arrow_udf(GEOM_SCHEMA)
-    def _render(geoms: pa.Array) -> pa.Array:
-        out = []
-        for parts in K.iter_geoms(geoms):
-            if parts is None:
-                out.append(None)
-                continue
-            kept = []
-            for kind, rings in parts:
-                kept.extend(K.render_part(kind, rings, lo, hi, tol))
-            out.append(kept)
-        return _geom_out(out)
-
-    return _render(_col(geom))
-
-
-def clip_to_square(geom, lo: float, hi: float) -> Column:
-    """Clips to ``[lo, hi]^2`` without simplifying (lines split into pieces)."""
-
-    @F.arrow_udf(GEOM_SCHEMA)
-    def _clip(geoms: pa.Array) -> pa.Array:
-        out = []
-        for parts in K.iter_geoms(geoms):
-            if parts is None:
-                out.append(None)
-                continue
-            kept = []
-            for kind, rings in parts:
-                if kind == 1:
-                    p = rings[0][0]
-                    if lo <= p[0] <= hi and lo <= p[1] <= hi:
-                        kept.append((1, rings))
-                elif kind == 2:
-                    kept.extend((2, [piece]) for piece in K.clip_line(rings[0], lo, hi))
-                else:
-                    clipped = K.clip_polygon(rings, lo, lo, hi, hi)
-                    if clipped is not None:
-                        kept.append((3, clipped))
-            out.append(kept)
-        return _geom_out(out)
-
-    return _clip(_col(geom))
-
-
-def simplify_rings(geom, tol: float = 2.0) -> Column:
-    """Douglas-Peucker on each ring on its own; rings under four points drop,
-    and a dropped shell drops its whole part.  Lines keep at least two points."""
-
-    @F.arrow_udf(GEOM_SCHEMA)
-    def _simplify(geoms: pa.Array) -> pa.Array:
-        out = []
-        for parts in K.iter_geoms(geoms):
-            if parts is None:
-                out.append(None)
-                continue
-            kept = []
-            for kind, rings in parts:
-                if kind == 1:
-                    kept.append((1, rings))
-                elif kind == 2:
-                    s = K.simplify_dp(rings[0], tol)
-                    if len(s) >= 2:
-                        kept.append((2, [s]))
-                else:
-                    shell = K.simplify_dp(rings[0], tol)
-                    if len(shell) < 4:
-                        continue
-                    holes = [K.simplify_dp(h, tol) for h in rings[1:]]
-                    kept.append((3, [shell] + [h for h in holes if len(h) >= 4]))
-            out.append(kept)
-        return _geom_out(out)
-
-    return _simplify(_col(geom))
-
-
 def clipped_area(geom, xmin, ymin, xmax, ymax) -> Column:
     """Area of the polygon parts of ``geom`` inside a box (holes subtracted).
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import codes as C
-from tessera.functions import geometry as G
 from tessera.functions import tiles as TL
 from tessera.operators import aggregates as A
 from tessera.operators import catalog as Cat

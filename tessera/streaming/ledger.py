@@ -14,7 +14,6 @@ are the opening balances plus the sums of all written postings.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.operators import ledger as L
 from tessera.session import read_table, scratch_path
