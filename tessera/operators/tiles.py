@@ -1,6 +1,6 @@
 """Tile operators: boxes, request validation, tile covers, caps and pixels.
 
-The reference problem is a range join (feature envelopes against tile
+The core problem is a range join (feature envelopes against tile
 boxes).  Spark would run that as a nested loop, so every operator here turns
 it into equi-joins on tile keys: a feature's envelope is expanded into the
 few tile addresses it can meet, and the exact closed-box test is applied
