@@ -147,3 +147,20 @@ def test_render_stats_add_up_to_elements(spark, sf001):
     total = stats.agg(F.sum("n_elements"), F.sum("n_vertices")).first()
     assert total[0] == el.count()
     assert total[1] == el.select(F.sum(F.size(F.flatten("rings")))).first()[0]
+
+
+def test_spatial_cluster_lets_box_filters_skip_files(spark, sf001, tmp_path):
+    from tessera.operators import features as Fe
+    from tessera.plans.jobs import REPORT_BOX
+    from tessera.sources.export import spatial_cluster
+
+    roads = Fe.feature_envelope(spark.read.parquet(f"{sf001}/road_lines.parquet"))
+    out = spatial_cluster(roads, str(tmp_path / "clustered"), files=16)
+    assert sorted(map(tuple, out.select("fid", "xmin", "ymax").collect())) == sorted(
+        map(tuple, roads.select("fid", "xmin", "ymax").collect())
+    )
+    hits = O.bbox_filter(out, REPORT_BOX)
+    files = hits.select(F.input_file_name()).distinct().count()
+    total = out.select(F.input_file_name()).distinct().count()
+    assert hits.count() > 0 and files <= total // 2
+    assert "PushedFilters: [IsNotNull(xmin)" in hits._jdf.queryExecution().executedPlan().toString()
