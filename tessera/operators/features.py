@@ -184,3 +184,13 @@ def layer_validation(parsed: DataFrame, layer: str, is_points: bool = False) ->
     return parsed.withColumns(
         {"layer": F.lit(layer), "status": status.otherwise(F.lit("ok"))}
     )
+
+
+# Reference SQL: the three layers in one table, duplicates kept.
+LAYER_UNION_SQL = """
+SELECT 'road_lines' AS layer, fid, name, geom AS geom_wkb, CAST(NULL AS VARCHAR) AS geom_wkt FROM road_lines
+UNION ALL
+SELECT 'land_polygons', fid, CAST(NULL AS VARCHAR), geom, CAST(NULL AS VARCHAR) FROM land_polygons
+UNION ALL
+SELECT 'populated_places', fid, name, CAST(NULL AS BLOB), geom FROM populated_places
+"""

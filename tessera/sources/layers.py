@@ -132,3 +132,9 @@ def feature_keys(
     elif srid != 3857:
         raise ValueError(f"layer {layer}: SRID {srid} is not supported")
     return env.select(F.lit(layer).alias("layer"), "fid", "xmin", "ymin", "xmax", "ymax")
+
+
+# Reference SQL: the road layer's id, stored geometry and two attributes.
+ROAD_SCAN_SQL = """
+SELECT fid, geom, name, road_class FROM road_lines
+"""
