@@ -194,3 +194,18 @@ SELECT 'land_polygons', fid, CAST(NULL AS VARCHAR), geom, CAST(NULL AS VARCHAR)
 UNION ALL
 SELECT 'populated_places', fid, name, CAST(NULL AS BLOB), geom FROM populated_places
 """
+
+# Reference SQL: each feature's tag map (id always, name when not null).
+FEATURE_TAGS_SQL = """
+SELECT 'road_lines' AS layer, fid,
+       CASE WHEN name IS NULL THEN MAP {'id': CAST(fid AS VARCHAR)}
+            ELSE MAP {'id': CAST(fid AS VARCHAR), 'name': name} END AS tags
+FROM road_lines
+UNION ALL
+SELECT 'land_polygons', fid, MAP {'id': CAST(fid AS VARCHAR)} FROM land_polygons
+UNION ALL
+SELECT 'populated_places', fid,
+       CASE WHEN name IS NULL THEN MAP {'id': CAST(fid AS VARCHAR)}
+            ELSE MAP {'id': CAST(fid AS VARCHAR), 'name': name} END
+FROM populated_places
+"""
