@@ -209,3 +209,14 @@ SELECT 'populated_places', fid,
             ELSE MAP {'id': CAST(fid AS VARCHAR), 'name': name} END
 FROM populated_places
 """
+
+# Reference SQL: places converted to EPSG:3857 and back (points parsed from WKT).
+REPROJECT_SQL = """
+WITH p AS (
+  SELECT fid, regexp_extract(geom, '^\\s*[Pp][Oo][Ii][Nn][Tt]\\s*\\(\\s*(\\S+)\\s+(\\S+)\\s*\\)\\s*$', ['lon', 'lat']) AS m
+  FROM populated_places),
+q AS (SELECT fid, TRY_CAST(m.lon AS DOUBLE) AS lon, TRY_CAST(m.lat AS DOUBLE) AS lat FROM p),
+r AS (SELECT fid, 6378137 * radians(lon) AS x, 6378137 * ln(tan(pi() / 4 + radians(lat) / 2)) AS y
+      FROM q WHERE lon IS NOT NULL AND lat IS NOT NULL AND abs(lat) < 89.999)
+SELECT fid, x, y, degrees(x / 6378137) AS lon2, degrees(2 * atan(exp(y / 6378137)) - pi() / 2) AS lat2 FROM r
+"""
