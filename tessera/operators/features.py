@@ -46,12 +46,21 @@ def geometry_import_wkt(df: DataFrame, col: str = "geom") -> DataFrame:
     ).withColumn("geom_type", F.col("_t")).drop("_t")
 
 
-def geometry_export(df: DataFrame) -> DataFrame:
-    """Adds little-endian 2D ``wkb`` and upper-case ``wkt`` of a parsed layer
-    (``geom_type`` and ``geom``)."""
-    return df.withColumns(
-        {"wkb": G.to_wkb("geom_type", "geom"), "wkt": G.to_wkt("geom_type", "geom")}
-    )
+def geometry_export(df: DataFrame, formats: tuple[str, ...] = ("wkb", "wkt")) -> DataFrame:
+    """Adds the requested encodings of a parsed layer (``geom_type`` and
+    ``geom``): ``wkb`` (little-endian 2D), ``hexwkb`` (the same bytes as
+    upper-case hex) and ``wkt`` (upper case)."""
+    cols = {}
+    if "wkb" in formats or "hexwkb" in formats:
+        cols["wkb"] = G.to_wkb("geom_type", "geom")
+    if "wkt" in formats:
+        cols["wkt"] = G.to_wkt("geom_type", "geom")
+    out = df.withColumns(cols)
+    if "hexwkb" in formats:
+        out = out.withColumn("hexwkb", F.upper(F.hex("wkb")))
+    if "wkb" not in formats and "wkb" in cols:
+        out = out.drop("wkb")
+    return out
 
 
 def feature_envelope(df: DataFrame, fmt: str = "wkb") -> DataFrame:

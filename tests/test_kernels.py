@@ -148,3 +148,13 @@ def test_spatialite_blobs():
         K.parse_spatialite(_sl_blob(2, struct.pack("<I4d", 3, 0, 0, 1, 1)))
     with pytest.raises(K.GeometryError):
         K.parse_spatialite(b"\x01\x02\x03")
+
+
+def test_hex_wkb_export(spark):
+    from tessera.operators import features as Fe
+    from tessera.sources.layers import parse_layer
+
+    df = spark.createDataFrame([(1, bytes.fromhex("0101000000000000000000F03F0000000000000040"))], "fid bigint, geom binary")
+    out = Fe.geometry_export(parse_layer(df, "wkb"), ("hexwkb", "wkt")).first()
+    assert out.hexwkb == "0101000000000000000000F03F0000000000000040" and out.wkt == "POINT(1 2)"
+    assert "wkb" not in out.asDict()
