@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -22,15 +23,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     It is read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory); jobs that need durable intermediate state refuse
-    to run without one rather than fall back to a machine-local folder.
+    checkpoint directory).  On a cluster, jobs that need durable
+    intermediate state refuse to run without one rather than fall back to a
+    machine-local folder; a local-mode session gets a fresh folder.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "no checkpoint directory: set spark.checkpoint.dir to a shared folder"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "no checkpoint directory: set spark.checkpoint.dir to a shared folder"
+            )
+        # A single-machine session has no shared storage to name; use a
+        # fresh folder of its own.
+        path = tempfile.mkdtemp(prefix="tessera-checkpoints-")
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
