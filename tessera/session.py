@@ -62,6 +62,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         kept.unpersist()
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Writes ``df`` as Parquet under the checkpoint directory and reads it
+    back: its rows are computed once, later steps read only the columns they
+    need, and a lost executor costs a reread instead of a recomputation."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast hint only when ``df`` is proven to hold at most ``max_rows``.
 
