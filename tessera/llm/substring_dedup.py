@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.words import mixed, slices, text_buffers
-from tessera.session import stored
 
 SPAN, GRAM = 50, 24
 STARTS = SPAN - GRAM + 1  # strings that can share an anchor, and places an anchor can have in one
@@ -48,10 +47,11 @@ def _sliding(values: np.ndarray, best) -> np.ndarray:
     return out
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Place and hash of every anchor, and the number of the text it lies in."""
+def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Place and hash of every anchor, the number of the text it lies in, and for
+    every place the hash of the anchor of the string that starts there (0: none)."""
     if len(data) < SPAN:
-        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64)
+        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64), np.zeros(len(data), np.uint64)
     # The hash of a run grows by doubling: 8 bytes, then three times 8.
     eight = _VALUE[data]
     for step in (1, 2, 4):
@@ -66,7 +66,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     most[starts] = least[starts]
     found = (_sliding(most[::-1], np.maximum)[::-1] == grams)
     places = np.flatnonzero(found)
-    return places, grams[places], text[places]
+    return places, grams[places], text[places], most
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
@@ -123,87 +123,60 @@ def repeated_starts(pieces: np.ndarray, docs: np.ndarray, valid: np.ndarray) ->
     return out
 
 
+def _codes(grams: np.ndarray, buckets: int) -> np.ndarray:
+    """A bucket above 32 bits of the hash.  Hashes that fall together only mean
+    that some surroundings are compared in vain."""
+    return ((grams >> np.uint64(40)) % np.uint64(buckets) << np.uint64(32)) | (grams >> np.uint64(1) & np.uint64(0xFFFFFFFF))
+
+
 def _share(buckets: int):
-    """Anchors per batch: those that several texts have go straight to the
-    texts (bucket -1), and each distinct one goes to its bucket with one owner."""
+    """Anchors of a batch.  Those that several of its texts have are known to be
+    shared (a row per text, without owners); each distinct one goes to its
+    bucket, packed, with one owner."""
     def run(batches):
-        for batch in slices(batches, "text", 1 << 20):
-            _, grams, text = anchors(*text_buffers(batch["text"]))
-            keys = batch["key"].to_numpy()
-            order = np.lexsort((text, grams))
-            grams, text = grams[order], text[order]
-            again = np.r_[False, grams[1:] == grams[:-1]]
-            first = np.flatnonzero(~again)
-            group = np.cumsum(~again) - 1
-            several = np.maximum.reduceat(text, first) > text[first] if len(first) else np.empty(0, bool)
-            inside = several[group] if len(first) else again
-            rows = [(-1, int(keys[t]), grams[inside & (text == t)].tobytes(), b"") for t in np.unique(text[inside])]
-            lone, owner = grams[first], keys[text[first]]
-            bucket = (lone >> np.uint64(40)) % np.uint64(buckets)
-            for b in np.unique(bucket):
-                rows.append((int(b), 0, lone[bucket == b].tobytes(), owner[bucket == b].tobytes()))
-            yield pa.record_batch({"bucket": pa.array([r[0] for r in rows], pa.int32()), "key": pa.array([r[1] for r in rows], pa.int64()),
-                                   "grams": pa.array([r[2] for r in rows], pa.binary()), "owners": pa.array([r[3] for r in rows], pa.binary())})
+        for batch in slices(batches, "text", 1 << 20, 1 << 16):
+            _, grams, text, _ = anchors(*text_buffers(batch["text"]))
+            codes, keys = _codes(grams, buckets), batch["key"].to_numpy()
+            order = np.lexsort((text, codes))
+            codes, text = codes[order], text[order]
+            first = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]][: len(codes)])
+            rows = []
+            if len(first):
+                several = np.repeat(np.maximum.reduceat(text, first) > text[first], np.diff(np.r_[first, len(codes)]))
+                for t in np.unique(text[several]):
+                    known = codes[several & (text == t)]
+                    rows.append((int(known[0] >> np.uint64(32)), known.tobytes(), b"", keys[t : t + 1].tobytes()))
+            codes, owner = codes[first], text[first]
+            ends = np.searchsorted(codes >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64))
+            for b in np.flatnonzero(np.diff(ends)):
+                part = slice(ends[b], ends[b + 1])
+                owners, local = np.unique(owner[part], return_inverse=True)
+                rows.append((int(b), codes[part].astype(np.uint32).tobytes(), local.astype(np.uint16).tobytes(), keys[owners].tobytes()))
+            yield pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int32(), pa.binary(), pa.binary(), pa.binary()))],
+                                  ["bucket", "codes", "owners", "keys"])
     return run
 
 
 def _answer(rows: pa.Table) -> pa.Table:
-    """Tells the owners which anchors of a bucket other batches have too."""
-    grams = np.frombuffer(b"".join(rows["grams"].to_pylist()), np.uint64)
-    owners = np.frombuffer(b"".join(rows["owners"].to_pylist()), np.int64)
-    _, number, counts = np.unique(grams, return_inverse=True, return_counts=True)
+    """The shared anchors of each text: those found within a batch, and those of
+    a bucket that several batches have."""
+    bucket = np.uint64(rows["bucket"][0].as_py()) << np.uint64(32)
+    known, codes, keys = [], [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+    for packed, owners, of in zip(*(rows[c].to_pylist() for c in ("codes", "owners", "keys"))):
+        of = np.frombuffer(of, np.int64)
+        if owners:
+            codes.append(np.frombuffer(packed, np.uint32))
+            keys.append(of[np.frombuffer(owners, np.uint16)])
+        else:
+            known.append((int(of[0]), packed))
+    codes, keys = np.concatenate(codes), np.concatenate(keys)
+    _, number, counts = np.unique(codes, return_inverse=True, return_counts=True)
     shared = counts[number] > 1
-    grams, owners = grams[shared], owners[shared]
-    order = np.argsort(owners, kind="stable")
-    grams, owners = grams[order], owners[order]
-    keys, starts = np.unique(owners, return_index=True)
-    return pa.table({"key": pa.array(keys, pa.int64()),
-                     "grams": pa.array([g.tobytes() for g in np.split(grams, starts[1:])] if len(keys) else [], pa.binary())})
-
-
-def _surroundings(buckets: int):
-    """The bytes around shared anchors, to the anchors' buckets.  Of equal
-    surroundings in a batch only the smallest doc_id's is sent; the others are
-    repeats (bucket -1)."""
-    def run(batches):
-        for batch in slices(batches, "text", 1 << 20):
-            data, offsets = text_buffers(batch["text"])
-            places, grams, text = anchors(data, offsets)
-            shared = [np.unique(np.frombuffer(b"".join(g), np.uint64)) for g in batch["grams"].to_pylist()]
-            ends = np.searchsorted(text, np.arange(len(offsets)))
-            keep = np.concatenate([np.isin(grams[a:b], s) for a, b, s in zip(ends[:-1], ends[1:], shared)]) if len(shared) else np.empty(0, bool)
-            places, grams, text = places[keep], grams[keep], text[keep]
-            keys, ids = batch["key"].to_numpy()[text], batch["id"].to_numpy()[text]
-            # Outside the text stand zeros; low and high bound the strings within it.
-            spots = places[:, None] + np.arange(-(STARTS - 1), SPAN)
-            inside = (spots >= offsets[text][:, None]) & (spots < offsets[text + 1][:, None])
-            pieces = np.where(inside, data[np.clip(spots, 0, len(data) - 1)], 0).astype(np.uint8) if len(places) else np.empty((0, AROUND), np.uint8)
-            begin = places - (STARTS - 1) - offsets[text]
-            low = np.maximum(-begin, 0)
-            high = np.minimum(np.diff(offsets)[text] - SPAN - begin, STARTS - 1) + 1
-            order = np.lexsort((ids, high, low, *pieces.T[::8], grams)) if len(places) else np.empty(0, np.int64)
-            yield from _settle(order, pieces, grams, keys, ids, begin, low, high, buckets)
-    return run
-
-
-_PART = np.dtype([("gram", "<u8"), ("id", "<i8"), ("key", "<i8"), ("begin", "<i8"), ("low", "u1"), ("high", "u1"), ("piece", "u1", (AROUND,))])
-
-
-def _settle(order, pieces, grams, keys, ids, begin, low, high, buckets):
-    parts = np.empty(len(order), _PART)
-    for name, column in {"gram": grams, "id": ids, "key": keys, "begin": begin, "low": low, "high": high, "piece": pieces}.items():
-        parts[name] = column[order]
-    equal = np.zeros(len(parts), bool)
-    equal[1:] = ((parts["gram"][1:] == parts["gram"][:-1]) & (parts["low"][1:] == parts["low"][:-1])
-                 & (parts["high"][1:] == parts["high"][:-1]) & (parts["piece"][1:] == parts["piece"][:-1]).all(axis=1))
-    leader = np.maximum.accumulate(np.where(equal, 0, np.arange(len(parts)))) if len(parts) else np.empty(0, np.int64)
-    repeat = equal & (parts["id"] > parts["id"][leader])
-    cuts = parts[repeat]
-    rows = [(-1, _spans(cuts["key"], cuts["begin"] + cuts["low"], cuts["begin"] + cuts["high"] - 1 + SPAN).tobytes())] if len(cuts) else []
-    sent = parts[~repeat]
-    bucket = (sent["gram"] >> np.uint64(40)) % np.uint64(buckets)
-    rows += [(int(b), sent[bucket == b].tobytes()) for b in np.unique(bucket)]
-    yield pa.record_batch({"bucket": pa.array([r[0] for r in rows], pa.int32()), "parts": pa.array([r[1] for r in rows], pa.binary())})
+    codes, keys = codes[shared] | bucket, keys[shared]
+    order = np.argsort(keys, kind="stable")
+    owners, starts = np.unique(keys[order], return_index=True)
+    known += [(int(k), c.tobytes()) for k, c in zip(owners, np.split(codes[order], starts[1:]))]
+    return pa.table({"key": pa.array([k for k, _ in known], pa.int64()), "codes": pa.array([c for _, c in known], pa.binary())})
 
 
 _SPAN = np.dtype([("key", "<i8"), ("start", "<i8"), ("end", "<i8")])
@@ -225,19 +198,96 @@ def _spans(keys, starts, ends) -> np.ndarray:
     return out
 
 
+_PART = np.dtype([("code", "<u4"), ("low", "u1"), ("high", "u1"), ("id", "<i8"), ("key", "<i8"), ("begin", "<i4"), ("piece", "u1", (AROUND,))])
+
+
+def _surroundings(buckets: int):
+    """The bytes around shared anchors, to the anchors' buckets.  Of equal
+    surroundings in a batch only the smallest doc_id's are sent; the others are
+    repeats, and their spans are sent instead."""
+    def run(batches):
+        for batch in slices(batches, "text", 1 << 20):
+            data, offsets = text_buffers(batch["text"])
+            places, grams, text, strings = anchors(data, offsets)
+            codes = _codes(grams, buckets)
+            ends = np.searchsorted(text, np.arange(len(offsets)))
+            shared = [np.frombuffer(b"".join(c), np.uint64) for c in batch["codes"].to_pylist()]
+            keep = np.concatenate([np.isin(codes[a:b], s) for a, b, s in zip(ends[:-1], ends[1:], shared)])
+            places, grams, text, codes = places[keep], grams[keep], text[keep], codes[keep]
+            if not len(places):
+                continue
+            # The strings whose anchor this is, as a range of starts.
+            around = places[:, None] + np.arange(-(STARTS - 1), SPAN)
+            own = (strings[np.clip(around[:, :STARTS], 0, len(strings) - 1)] == grams[:, None]) & (around[:, :STARTS] >= 0)
+            low, high = own.argmax(axis=1), STARTS - own[:, ::-1].argmax(axis=1)
+            inside = (np.arange(AROUND) >= low[:, None]) & (np.arange(AROUND) < high[:, None] + SPAN - 1)
+            parts = np.empty(len(places), _PART)
+            parts["piece"] = np.where(inside, data[np.clip(around, 0, len(data) - 1)], 0)
+            parts["code"], parts["low"], parts["high"] = codes.astype(np.uint32), low, high
+            parts["id"], parts["key"] = batch["id"].to_numpy()[text], batch["key"].to_numpy()[text]
+            parts["begin"] = places - (STARTS - 1) - offsets[text]
+            yield _to_buckets(parts, (codes >> np.uint64(32)).astype(np.int64))
+    return run
+
+
+_PACKING = pa.Codec("zstd")
+_COLUMNS = [["code"], ["low", "high", "begin"], ["id", "key"], ["piece"]]
+
+
+def _pack(parts: np.ndarray) -> bytes:
+    """The parts column by column, compressed, after their number."""
+    raw = b"".join(np.ascontiguousarray(parts[c]).astype([(n, _PART[n]) for n in c]).tobytes() for c in _COLUMNS)
+    return len(parts).to_bytes(8, "little") + _PACKING.compress(raw, asbytes=True)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    n = int.from_bytes(packed[:8], "little")
+    parts, raw, at = np.empty(n, _PART), _PACKING.decompress(packed[8:], n * _PART.itemsize, asbytes=True), 0
+    for names in _COLUMNS:
+        kind = np.dtype([(c, _PART[c]) for c in names])
+        column = np.frombuffer(raw, kind, n, at)
+        for c in names:
+            parts[c] = column[c]
+        at += n * kind.itemsize
+    return parts
+
+
+def _settle(parts: np.ndarray, bucket: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorts parts by bucket and anchor.  Of equal surroundings those with the
+    smallest doc_id stay; the spans of the others are repeats.  Returns the
+    parts that stay, their buckets and the spans."""
+    order = np.lexsort((parts["id"], parts["high"], parts["low"], *parts["piece"].T[STARTS - 1 :: 8], parts["code"], bucket))
+    parts, bucket = parts[order], bucket[order]
+    equal = np.r_[False, (parts["code"][1:] == parts["code"][:-1]) & (bucket[1:] == bucket[:-1]) & (parts["low"][1:] == parts["low"][:-1])
+                  & (parts["high"][1:] == parts["high"][:-1]) & (parts["piece"][1:] == parts["piece"][:-1]).all(axis=1)][: len(parts)]
+    leader = np.maximum.accumulate(np.where(equal, 0, np.arange(len(parts))))
+    repeat = equal & (parts["id"] > parts["id"][leader])
+    cuts = parts[repeat]
+    begin = cuts["begin"].astype(np.int64)
+    return parts[~repeat], bucket[~repeat], _spans(cuts["key"], begin + cuts["low"], begin + cuts["high"] - 1 + SPAN)
+
+
+def _to_buckets(parts: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
+    parts, bucket, spans = _settle(parts, bucket)
+    rows = [(int(bucket[0]), None, spans.tobytes())] if len(spans) else []
+    rows += [(int(b), _pack(parts[bucket == b]), None) for b in np.unique(bucket)]
+    return pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int32(), pa.binary(), pa.binary()))],
+                           ["bucket", "parts", "spans"])
+
+
 def _sort_bucket(rows: pa.Table) -> pa.Table:
     """Spans of a bucket's strings that a smaller doc_id has too."""
-    parts = np.frombuffer(b"".join(rows["parts"].to_pylist()), _PART)
-    parts = parts[np.argsort(parts["gram"], kind="stable")]
-    borders = np.flatnonzero(np.r_[True, parts["gram"][1:] != parts["gram"][:-1], True])
-    found, start = [], 0
+    parts = np.concatenate([np.empty(0, _PART), *(_unpack(p) for p in rows["parts"].to_pylist() if p)])
+    parts, _, repeats = _settle(parts, np.zeros(len(parts), np.int64))
+    borders = np.flatnonzero(np.r_[True, parts["code"][1:] != parts["code"][:-1], True])
+    found, start = [repeats] + [np.frombuffer(s, _SPAN) for s in rows["spans"].to_pylist() if s], 0
     for border, after in zip(borders[1:], np.r_[borders[2:], borders[-1]]):
         if border == len(parts) or (after - start) * AROUND > SORTED_BYTES:
             now = parts[start:border]
             at = np.arange(STARTS)
             valid = (at >= now["low"][:, None]) & (at < now["high"][:, None])
             row, offset = np.nonzero(repeated_starts(now["piece"], now["id"], valid))
-            begin = now["begin"][row] + offset
+            begin = now["begin"][row].astype(np.int64) + offset
             found.append(_spans(now["key"][row], begin, begin + SPAN))
             start = border
     spans = np.concatenate(found) if found else np.empty(0, _SPAN)
@@ -250,12 +300,6 @@ def _by_text(spans: np.ndarray) -> pa.Table:
                      "spans": pa.array([s.tobytes() for s in np.split(spans, starts[1:])] if len(keys) else [], pa.binary())})
 
 
-def _local_spans(batches):
-    for batch in batches:
-        for spans in batch["parts"].to_pylist():
-            yield from _by_text(np.frombuffer(spans, _SPAN)).to_batches()
-
-
 def _remove(batches):
     for batch in slices(batches, "text"):
         out = []
@@ -280,20 +324,15 @@ def remove_repeats(docs: DataFrame, buckets: int | None = None) -> DataFrame:
     take nothing from each other.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("id"),
-                       F.xxhash64("doc_id", text).alias("key"), text.alias("text"))
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    rows = docs.select("doc_id", F.xxhash64("doc_id", text).alias("key"), text.alias("text"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = buckets or max(8, size >> 23)
 
-    shared = stored(rows.select("key", "text").mapInArrow(_share(buckets), "bucket int, key long, grams binary, owners binary"), "anchors")
-    answers = shared.where("bucket >= 0").groupBy("bucket").applyInArrow(_answer, "key long, grams binary")
-    known = shared.where("bucket < 0").select("key", "grams").unionByName(answers).groupBy("key").agg(F.collect_list("grams").alias("grams"))
-    joined = stored(rows.join(known, "key", "left"), "candidates")
-
-    parts = stored(joined.where("grams IS NOT NULL").select("key", "id", "text", "grams").dropDuplicates(["key"])
-                   .mapInArrow(_surroundings(buckets), "bucket int, parts binary"), "surroundings")
-    spans = parts.where("bucket >= 0").groupBy("bucket").applyInArrow(_sort_bucket, "key long, spans binary").unionByName(
-        parts.where("bucket < 0").mapInArrow(_local_spans, "key long, spans binary"))
-    cut = joined.select("doc_id", "key", "text").join(spans.groupBy("key").agg(F.collect_list("spans").alias("spans")), "key", "left")
-    return cut.select("doc_id", "text", "spans").mapInArrow(
+    known = (rows.select("key", "text").mapInArrow(_share(buckets), "bucket int, codes binary, owners binary, keys binary")
+             .groupBy("bucket").applyInArrow(_answer, "key long, codes binary").groupBy("key").agg(F.collect_list("codes").alias("codes")))
+    # Both joins deal the same rows by the same key, so Spark shuffles the texts once.
+    parts = rows.join(known, "key").select("key", F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("id"), "text", "codes")
+    spans = (parts.mapInArrow(_surroundings(buckets), "bucket int, parts binary, spans binary")
+             .groupBy("bucket").applyInArrow(_sort_bucket, "key long, spans binary").groupBy("key").agg(F.collect_list("spans").alias("spans")))
+    return rows.join(spans, "key", "left").select("doc_id", "text", "spans").mapInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")

@@ -95,13 +95,14 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return [np.unique(hashes[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
 
 
-def slices(batches, byte_col: str, limit: int = 4 << 20):
-    """Cuts record batches so that each holds about ``limit`` bytes of text, or one row."""
+def slices(batches, byte_col: str, limit: int = 4 << 20, rows: int = 1 << 62):
+    """Cuts record batches so that each holds about ``limit`` bytes of text (or one
+    row) and at most ``rows`` rows."""
     for batch in batches:
         sizes = np.diff(text_buffers(batch[byte_col])[1])
         start, held = 0, 0
         for i, n in enumerate(sizes):
-            if held and held + n > limit:
+            if held and held + n > limit or i - start == rows:
                 yield batch.slice(start, i - start)
                 start, held = i, 0
             held += n
