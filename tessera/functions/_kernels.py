@@ -240,6 +240,8 @@ def _tokenize(text: str):
     n = len(text)
     while pos < n:
         m = _TOKEN.match(text, pos)
+        if m is not None and m.group("num") is not None and tokens and tokens[-1][0] == "n" and m.start("num") == pos:
+            raise GeometryError(f"numbers run together at {pos}")
         if m is None or m.end() == pos:
             if text[pos:].strip() == "":
                 break
@@ -570,6 +572,11 @@ def _clip_line_small(xs: list, ys: list, lo: float, hi: float) -> list:
     return out
 
 
+# Lines and rings up to this many vertices are clipped with plain Python
+# floats, which is faster there; both forms do the same arithmetic.
+_SMALL = 48
+
+
 def clip_line(pts: np.ndarray, lo: float, hi: float) -> list:
     """Liang-Barsky clip of a polyline to the closed square [lo, hi]^2.
 
@@ -739,74 +746,36 @@ def clip_polygon(rings, xlo, ylo, xhi, yhi):
 # ---------------------------------------------------------------- simplifying
 
 
-# Inputs up to this many vertices are simplified with plain Python floats,
-# which is faster than NumPy for short rings and gives identical results.
-_SMALL = 48
-
-
-def _dp_small(xs: list, ys: list, tol: float) -> list:
-    n = len(xs)
+def simplify_dp(pts: np.ndarray, tol: float) -> np.ndarray:
+    """Douglas-Peucker: keep a vertex only if farther than ``tol`` from the
+    anchor segment (ties go to the lowest index); endpoints always stay."""
+    n = len(pts)
+    if n <= 2:
+        return pts
+    xs, ys = pts[:, 0].tolist(), pts[:, 1].tolist()
     keep = [False] * n
     keep[0] = keep[-1] = True
     stack = [(0, n - 1)]
-    hypot = math.hypot
     while stack:
         i, j = stack.pop()
-        if j <= i + 1:
-            continue
         ax, ay = xs[i], ys[i]
         dx, dy = xs[j] - ax, ys[j] - ay
         ll = dx * dx + dy * dy
-        best, bk = -1.0, -1
+        best, bk = tol * tol, -1
         for k in range(i + 1, j):
             px, py = xs[k] - ax, ys[k] - ay
-            if ll == 0.0:
-                d = hypot(px, py)
-            else:
+            if ll:
                 t = (px * dx + py * dy) / ll
                 t = 0.0 if t < 0.0 else (1.0 if t > 1.0 else t)
-                d = hypot(px - t * dx, py - t * dy)
+                px -= t * dx
+                py -= t * dy
+            d = px * px + py * py
             if d > best:
                 best, bk = d, k
-        if best > tol:
+        if bk >= 0:
             keep[bk] = True
             stack.append((bk, j))
             stack.append((i, bk))
-    return keep
-
-
-def simplify_dp(pts: np.ndarray, tol: float) -> np.ndarray:
-    """Douglas-Peucker: keep a vertex only if farther than ``tol`` from the
-    anchor segment (ties go to the lowest index); endpoints always stay."""
-    n = len(pts)
-    if n <= 2:
-        return pts
-    if n <= _SMALL:
-        return pts[_dp_small(pts[:, 0].tolist(), pts[:, 1].tolist(), tol)]
-    keep = np.zeros(n, dtype=bool)
-    keep[0] = keep[-1] = True
-    stack = [(0, n - 1)]
-    while stack:
-        i, j = stack.pop()
-        if j <= i + 1:
-            continue
-        a, b = pts[i], pts[j]
-        seg = b - a
-        mid = pts[i + 1 : j]
-        rel = mid - a
-        ll = float(seg @ seg)
-        if ll == 0.0:
-            dist = np.hypot(rel[:, 0], rel[:, 1])
-        else:
-            t = np.clip((rel[:, 0] * seg[0] + rel[:, 1] * seg[1]) / ll, 0.0, 1.0)
-            diff = rel - t[:, None] * seg
-            dist = np.hypot(diff[:, 0], diff[:, 1])
-        k = int(np.argmax(dist))
-        if dist[k] > tol:
-            k += i + 1
-            keep[k] = True
-            stack.append((k, j))
-            stack.append((i, k))
     return pts[keep]
 
 

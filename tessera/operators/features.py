@@ -35,15 +35,16 @@ def geometry_import_wkt(df: DataFrame, col: str = "geom") -> DataFrame:
 
     Any text that is not a 2D POINT (or ``POINT EMPTY``) is an error here.
     """
-    parsed = point_lonlat(parse_layer(df, "wkt", col))
-    ok = F.col("geom").isNotNull() & (F.col("geom_type") == 1)
-    bad_kind = F.col("geom").isNotNull() & (F.col("geom_type") != 1)
+    flat = F.coalesce(~F.col(col).rlike(r"(?i)^\s*point\s*z?m?\s*\(") | F.col(col).rlike(r"(?i)^\s*point\s*\("), F.lit(True))
+    parsed = point_lonlat(parse_layer(df.withColumn("_flat", flat), "wkt", col))
+    ok = F.col("geom").isNotNull() & (F.col("geom_type") == 1) & F.col("_flat")
+    bad_kind = F.col("geom").isNotNull() & ~ok
     return parsed.select(
         "*",
         F.when(ok, F.col("geom_type")).alias("_t"),
         F.when(ok, F.size("geom") == 0).alias("is_empty"),
-        F.when(bad_kind, F.lit("not a POINT")).otherwise(F.col("geom_error")).alias("error"),
-    ).withColumn("geom_type", F.col("_t")).drop("_t")
+        F.when(bad_kind, F.lit("not a 2D POINT")).otherwise(F.col("geom_error")).alias("error"),
+    ).withColumn("geom_type", F.col("_t")).drop("_t", "_flat")
 
 
 def geometry_export(df: DataFrame, formats: tuple[str, ...] = ("wkb", "wkt")) -> DataFrame:

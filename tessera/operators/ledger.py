@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.sources.store import is_committed, publish
+from tessera.sources.store import is_committed, next_version, publish, read_all_committed
 
 # Each level: name, balance table key, balance column.
 LEVELS = (("account", "aid", "abalance"), ("teller", "tid", "tbalance"), ("branch", "bid", "bbalance"))
@@ -38,6 +38,16 @@ def posting_history(txns: DataFrame) -> DataFrame:
     return distinct_transactions(txns).select(*HISTORY_COLUMNS)
 
 
+def append_history(txns: DataFrame, root: str) -> DataFrame:
+    """Appends a batch to the history table under ``root`` and returns the rows
+    added: those whose ``txn_id`` no earlier append holds."""
+    spark = txns.sparkSession
+    new, earlier = posting_history(txns), read_all_committed(spark, root, "history")
+    if earlier is not None:
+        new = new.join(earlier.select("txn_id"), "txn_id", "left_anti").select(*HISTORY_COLUMNS)
+    return spark.read.schema(new.schema).parquet(publish(spark, root, next_version(spark, root), {"history": new})["history"])
+
+
 def with_known_keys(txns: DataFrame, accounts: DataFrame, tellers: DataFrame, branches: DataFrame) -> DataFrame:
     """Adds ``known_account``, ``known_teller``, ``known_branch`` flags."""
     out = txns
@@ -93,9 +103,11 @@ def ledger_post(
 ) -> DataFrame:
     """Posts a batch and, with ``out_root``, publishes the new accounts,
     tellers, branches and history tables together under version
-    ``batch_id``.  A batch already committed is not posted again; history
-    gains only transactions it does not hold yet.  Returns the report.
+    ``batch_id``.  A batch already committed is not posted again, and neither
+    is a transaction that ``history`` holds.  Returns the report.
     """
+    if history is not None:
+        txns = txns.join(history.select("txn_id"), "txn_id", "left_anti")
     res = post_balances(txns, accounts, tellers, branches)
     if out_root is not None:
         spark = txns.sparkSession
@@ -103,9 +115,7 @@ def ledger_post(
         if not is_committed(spark, out_root, version):
             new_hist = posting_history(txns)
             if history is not None:
-                new_hist = history.select(*HISTORY_COLUMNS).unionByName(
-                    new_hist.join(history.select("txn_id"), "txn_id", "left_anti")
-                )
+                new_hist = history.select(*HISTORY_COLUMNS).unionByName(new_hist)
             publish(
                 spark,
                 out_root,

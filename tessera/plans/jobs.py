@@ -25,7 +25,8 @@ from tessera.plans import edit_jobs as EJ
 from tessera.plans import ingest as I
 from tessera.plans import tile_query as TQ
 from tessera.plans import tile_steps as TS
-from tessera.session import read_table, scratch_path
+from tessera.session import read_table, scratch_path, stored
+from tessera.sources.store import next_version, publish
 from tessera.sources.layers import feature_layer, layer_scan as _layer_scan, parse_layer, point_lonlat
 
 # Query box used by the box-filter reports, in EPSG:3857 metres (x1, y1, x2, y2).
@@ -204,11 +205,18 @@ def registry_catalog(spark: SparkSession, base: str, out_root: str | None = None
     return cat
 
 
-def upsert_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Reference systems with the current EPSG:3857 row in place of any old one."""
+def upsert_rows(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+    """Reference systems with the current EPSG:3857 row in place of any old
+    one, written as a new version next to the replaced and inserted counts."""
     srs = _t(spark, base, "spatial_ref_sys")
-    out, _ = Cat.upsert_rows(srs, Cat.epsg3857_batch(spark), "srid")
-    return out
+    out, counts = Cat.upsert_rows(srs, Cat.epsg3857_batch(spark), "srid")
+    return _with_changes(spark, _out(spark, out_root, "reference-systems"), "spatial_ref_sys", out, counts)
+
+
+def _with_changes(spark: SparkSession, root: str, table: str, rows: DataFrame, counts: dict[str, int]) -> DataFrame:
+    """Publishes a table and its change counts together; returns the table."""
+    changes = spark.createDataFrame([tuple(counts.values())], ", ".join(f"{k} bigint" for k in counts))
+    return spark.read.parquet(publish(spark, root, next_version(spark, root), {table: rows, "changes": changes})[table])
 
 
 def geometry_type_name(spark: SparkSession, base: str) -> DataFrame:
@@ -239,23 +247,20 @@ def layer_ingest(spark: SparkSession, base: str, out_root: str | None = None) ->
     """Places loaded into an EPSG:3857 point layer, with quarantine and registry row."""
     layer, quarantine = I.place_layer(_t(spark, base, "populated_places"))
     root = _out(spark, out_root, "places")
-    I.write_layer(layer, quarantine, root, "populated_places")
-    I.register_layer(spark, root, "populated_places", "geom", 1, 3857)
-    return spark.read.parquet(f"{root}/populated_places")
+    return I.write_layer(layer, quarantine, I.registry_row(spark, "populated_places", "geom", 1, 3857), root, "populated_places")
 
 
 def land_ingest(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
     """Land polygons clipped to the loading window, promoted to multi."""
     layer, quarantine = I.land_layer(_t(spark, base, "land_polygons"))
     root = _out(spark, out_root, "land")
-    I.write_layer(layer, quarantine, root, "land_polygons")
-    return spark.read.parquet(f"{root}/land_polygons").drop("geom")
+    return I.write_layer(layer, quarantine, I.registry_row(spark, "land_polygons", "geom", 6, 3857), root, "land_polygons").drop("geom")
 
 
 def geometry_import(spark: SparkSession, base: str) -> DataFrame:
     """Road WKB decoded, with a per-row summary or error."""
     out = Fe.geometry_import(_t(spark, base, "road_lines").select("fid", "geom"))
-    return out.select("fid", "geom_type", "n_parts", "n_points", "first_x", "first_y", "error")
+    return out.select("fid", "geom_type", "n_parts", "n_points", "first_x", "first_y", "error", "geom")
 
 
 def geometry_import_wkt(spark: SparkSession, base: str) -> DataFrame:
@@ -387,7 +392,7 @@ def feature_edit_apply(spark: SparkSession, base: str, out_root: str | None = No
     roads = _t(spark, base, "road_lines")
     new_layer, judged = EJ.apply_road_edits(roads, _t(spark, base, "feature_edits"))
     root = _out(spark, out_root, "roads")
-    from tessera.sources.store import publish
+    from tessera.sources.store import next_version, publish
 
     publish(
         spark,
@@ -454,12 +459,10 @@ def insert_features(spark: SparkSession, base: str, out_root: str | None = None)
 
 def update_features(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
     """Land polygons after their update edits, with new envelopes; written
-    as a new version."""
-    out = Ed.update_polygons(_t(spark, base, "land_polygons"), _t(spark, base, "feature_edits"))
-    root = _out(spark, out_root, "land-updated")
-    out.write.mode("errorifexists").parquet(f"{root}/land_polygons")
-    written = spark.read.parquet(f"{root}/land_polygons")
-    return written.select(
+    as a new version next to the number of changed rows."""
+    out = stored(Ed.update_polygons(_t(spark, base, "land_polygons"), _t(spark, base, "feature_edits")), "updated")
+    changed = {"updated": out.filter("updated").count()}
+    return _with_changes(spark, _out(spark, out_root, "land-updated"), "land_polygons", out, changed).select(
         "fid", "updated", "xmin", "ymin", "xmax", "ymax", "featurecla", "scalerank", "min_zoom"
     )
 
@@ -476,9 +479,9 @@ def ledger_post(spark: SparkSession, base: str, out_root: str | None = None) ->
     )
 
 
-def posting_history(spark: SparkSession, base: str) -> DataFrame:
-    """History rows the batch appends."""
-    return L.posting_history(_t(spark, base, "ledger_txns"))
+def posting_history(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+    """Appends the batch to the history table; returns the rows it added."""
+    return L.append_history(_t(spark, base, "ledger_txns"), _out(spark, out_root, "history"))
 
 
 def running_balance(spark: SparkSession, base: str) -> DataFrame:

@@ -74,8 +74,9 @@ def feature_layer(
 ) -> DataFrame:
     """Readable features of one layer in EPSG:3857 with envelopes and tags.
 
-    Degree layers (SRID 4326) keep only points inside lon ±180, lat ±85.5
-    before reprojection, as the loader does.  Columns: ``layer, fid, geom,
+    Degree layers (SRID 4326) keep points inside lon ±180, lat ±85.5, as the
+    loader does, and every other geometry that does not touch a pole, where
+    Web Mercator has no coordinates.  Columns: ``layer, fid, geom,
     xmin, ymin, xmax, ymax, tags``.
     """
     if name_col is not None and name_col not in df.columns:
@@ -83,7 +84,8 @@ def feature_layer(
     cols = ["fid", "geom"] + ([name_col] if name_col else [])
     parsed = readable(parse_layer(df.select(*cols), fmt))
     if srid == 4326:
-        parsed = in_window(point_lonlat(parsed)).drop("lon", "lat")
+        parsed = point_lonlat(parsed).withColumns(G.envelope("geom"))
+        parsed = parsed.filter(_projectable(F.col("lon").isNotNull())).drop("lon", "lat", "xmin", "ymin", "xmax", "ymax")
     elif srid != 3857:
         raise ValueError(f"layer {layer}: SRID {srid} is not supported")
     feats = parsed.withColumn("geom", G.reproject("geom", srid, 3857))
@@ -100,6 +102,12 @@ def feature_layer(
     )
 
 
+def _projectable(is_point):
+    """Whether a degree geometry with the row's envelope becomes a feature."""
+    inside = F.col("xmin").between(-LON_LIMIT, LON_LIMIT) & F.col("ymin").between(-LAT_LIMIT, LAT_LIMIT)
+    return F.when(is_point, inside).otherwise((F.col("ymin") > -90) & (F.col("ymax") < 90))
+
+
 def in_window(df: DataFrame) -> DataFrame:
     """Keeps parsed points with -180 <= lon <= 180 and -85.5 <= lat <= 85.5."""
     return df.filter(
@@ -118,10 +126,7 @@ def feature_keys(
     """
     env = G.envelope_frame(df.select("fid", "geom"), "geom", fmt).filter(F.col("n_points") > 0)
     if srid == 4326:
-        env = env.filter((F.col("geom_type") == 1) & (F.col("n_points") == 1))
-        env = env.filter(
-            F.col("xmin").between(-LON_LIMIT, LON_LIMIT) & F.col("ymin").between(-LAT_LIMIT, LAT_LIMIT)
-        )
+        env = env.filter(_projectable(F.col("geom_type") == 1))
         env = env.select(
             "fid",
             G.mercator_x("xmin").alias("xmin"),

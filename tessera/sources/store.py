@@ -43,6 +43,11 @@ def committed_versions(spark: SparkSession, root: str) -> list[str]:
     return [v for v in list_names(spark, f"{root}/_commits") if is_committed(spark, root, v)]
 
 
+def next_version(spark: SparkSession, root: str) -> str:
+    """A version name that sorts after all committed ones."""
+    return f"{len(committed_versions(spark, root)) + 1:08d}"
+
+
 def committed_attempts(spark: SparkSession, root: str) -> dict[str, str]:
     """``version -> attempt`` for every committed version (one small read)."""
     versions = committed_versions(spark, root)

@@ -130,18 +130,24 @@ def _value(token: Column, dtype: T.DataType) -> Column:
     return F.when(~is_null, val)
 
 
+def read_dump(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The lines of dump files (column ``value``).  Only line feeds end a line:
+    a quoted value may hold a carriage return."""
+    return spark.read.text(paths, lineSep="\n")
+
+
 def sql_dump_import(lines: DataFrame, table: str, schema: T.StructType) -> DataFrame:
     """Rows of the INSERT statements for ``table`` in a dump read as text
     (column ``value``).  Other statements are ignored.  A statement for the
-    table that is cut short, or whose values do not match the schema, fails
-    the job instead of giving partial rows."""
+    table that is cut short (even within its first words), or whose values do
+    not match the schema, fails the job instead of giving partial rows."""
     prefix = f'INSERT INTO "{table}" VALUES('
-    stmts = lines.filter(F.startswith(F.col("value"), F.lit(prefix)))
-    body = F.substring(F.col("value"), len(prefix) + 1, 1 << 30)
+    cut = (F.col("value") != "") & F.startswith(F.lit(prefix), F.col("value"))
+    stmts = lines.filter(F.startswith(F.col("value"), F.lit(prefix)) | cut)
     complete = F.endswith(F.col("value"), F.lit(");"))
-    inner = F.expr(f"substring(value, {len(prefix) + 1}, length(value) - {len(prefix) + 2})")
+    inner = F.expr(f"substring(value, {len(prefix) + 1}, greatest(length(value) - {len(prefix) + 2}, 0))")
     toks = F.regexp_extract_all(inner, F.lit(f"({_TOKEN})"), 1)
-    parsed = stmts.select(complete.alias("_ok"), inner.alias("_inner"), toks.alias("_t"), body.alias("_b"))
+    parsed = stmts.select(complete.alias("_ok"), inner.alias("_inner"), toks.alias("_t"), "value")
     well_formed = (
         F.col("_ok")
         & (F.size("_t") == len(schema.fields))
@@ -150,7 +156,7 @@ def sql_dump_import(lines: DataFrame, table: str, schema: T.StructType) -> DataF
     checked = parsed.withColumn(
         "_t",
         F.when(well_formed, F.col("_t")).otherwise(
-            F.raise_error(F.concat(F.lit(f"truncated or malformed statement for {table}: "), F.substring("_b", 1, 80)))
+            F.raise_error(F.concat(F.lit(f"truncated or malformed statement for {table}: "), F.substring("value", 1, 80)))
         ),
     )
     return checked.select(
