@@ -26,6 +26,17 @@ def layer_extent(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def merge_extents(pieces: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """The extents and counts of pieces merged per ``by`` group.  Pieces without
+    features have a null extent and change nothing, and merging merged extents
+    gives the same."""
+    return pieces.groupBy(*by).agg(
+        F.sum("n_features").alias("n_features"),
+        *[F.min(c).alias(c) for c in ("xmin", "ymin")],
+        *[F.max(c).alias(c) for c in ("xmax", "ymax")],
+    )
+
+
 def place_extent_by_country(points: DataFrame) -> DataFrame:
     """Degree box, count and summed population of parsed points per country."""
     return points.filter(F.col("lon").isNotNull()).groupBy("adm0_code").agg(

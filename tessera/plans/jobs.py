@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import codes as C
+from tessera.functions import geometry as G
 from tessera.functions import tiles as TL
 from tessera.operators import aggregates as A
 from tessera.operators import catalog as Cat
@@ -238,6 +239,26 @@ def catalog_extent(spark: SparkSession, base: str) -> DataFrame:
     return Cat.catalog_extent(_catalog(spark, base), layers)
 
 
+def layer_extent_merge(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+    """Extent and feature count of each layer (own SRID), merged from those of
+    its partitions, which are written too.  Fails if the whole layer's differ."""
+    boxes = None
+    for name, df in _layers(spark, base).items():
+        env = G.envelope_frame(df.select("fid", "geom"), "geom", EJ.EDITABLE_LAYERS[name])
+        full = F.col("n_points") > 0
+        env = env.select(F.lit(name).alias("layer"), F.spark_partition_id().alias("piece"),
+                         *[F.when(full, F.col(c)).alias(c) for c in ("xmin", "ymin", "xmax", "ymax")])
+        boxes = env if boxes is None else boxes.unionByName(env)
+    root = _out(spark, out_root, "extents")
+    version = next_version(spark, root)
+    pieces = spark.read.parquet(publish(spark, root, version, {"pieces": A.layer_extent(boxes, ("layer", "piece"))})["pieces"])
+    merged = A.merge_extents(pieces, ("layer",))
+    different = merged.exceptAll(A.layer_extent(boxes, ("layer",))).take(1)
+    if different:
+        raise ValueError(f"merged extent differs from the layer's: {different[0]}")
+    return merged
+
+
 def layer_scan(spark: SparkSession, base: str) -> DataFrame:
     """Road ids, stored geometry and two chosen attributes."""
     return _layer_scan(_t(spark, base, "road_lines"), ["name", "road_class"])

@@ -96,3 +96,13 @@ def test_simplify_breaks_ties_at_the_lowest_index_for_any_length():
         flat = [(20.0 + k / 100, 0.0) for k in range(extra)]
         line = np.array([(0.0, 0.0), (5.0, 3.0), (10.0, 3.0), (15.0, 0.0), *flat, (30.0, 0.0)])
         assert K.simplify_dp(line, 2.9).tolist()[:2] == [[0.0, 0.0], [5.0, 3.0]]
+
+
+def test_merged_extents_equal_the_layers(spark, sf001, tmp_path):
+    root = str(tmp_path / "extents")
+    got = {r.layer: tuple(r)[1:] for r in jobs.layer_extent_merge(spark, sf001, root).collect()}
+    lonlat = jobs.geometry_import_wkt(spark, sf001).where("lon IS NOT NULL").collect()
+    lon, lat = [r.lon for r in lonlat], [r.lat for r in lonlat]
+    assert got["populated_places"] == (len(lon), min(lon), min(lat), max(lon), max(lat))
+    assert set(got) == {"road_lines", "land_polygons", "populated_places"}
+    assert read_committed(spark, root, "pieces").count() >= 3
