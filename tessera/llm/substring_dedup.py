@@ -145,7 +145,7 @@ def _share(buckets: int):
                 several = np.repeat(np.maximum.reduceat(text, first) > text[first], np.diff(np.r_[first, len(codes)]))
                 for t in np.unique(text[several]):
                     known = codes[several & (text == t)]
-                    rows.append((int(known[0] >> np.uint64(32)), known.tobytes(), b"", keys[t : t + 1].tobytes()))
+                    rows.append((int(keys[t]) % buckets, known.tobytes(), b"", keys[t : t + 1].tobytes()))
             codes, owner = codes[first], text[first]
             ends = np.searchsorted(codes >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64))
             for b in np.flatnonzero(np.diff(ends)):
@@ -226,7 +226,7 @@ def _surroundings(buckets: int):
             parts["code"], parts["low"], parts["high"] = codes.astype(np.uint32), low, high
             parts["id"], parts["key"] = batch["id"].to_numpy()[text], batch["key"].to_numpy()[text]
             parts["begin"] = places - (STARTS - 1) - offsets[text]
-            yield _to_buckets(parts, (codes >> np.uint64(32)).astype(np.int64))
+            yield _to_buckets(parts, (codes >> np.uint64(32)).astype(np.int64), buckets)
     return run
 
 
@@ -267,9 +267,10 @@ def _settle(parts: np.ndarray, bucket: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return parts[~repeat], bucket[~repeat], _spans(cuts["key"], begin + cuts["low"], begin + cuts["high"] - 1 + SPAN)
 
 
-def _to_buckets(parts: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
+def _to_buckets(parts: np.ndarray, bucket: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """A batch's parts by bucket, and its settled spans, which any bucket passes on."""
     parts, bucket, spans = _settle(parts, bucket)
-    rows = [(int(bucket[0]), None, spans.tobytes())] if len(spans) else []
+    rows = [(int(spans["key"][0]) % buckets, None, spans.tobytes())] if len(spans) else []
     rows += [(int(b), _pack(parts[bucket == b]), None) for b in np.unique(bucket)]
     return pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int32(), pa.binary(), pa.binary()))],
                            ["bucket", "parts", "spans"])
