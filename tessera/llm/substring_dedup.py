@@ -11,9 +11,12 @@ The work is spread over tasks by anchors.  Of all runs of ``GRAM`` bytes within
 a string of SPAN bytes, the one with the smallest hash is its anchor, so equal
 strings have equal anchors at equal places.  Only anchors that occur in several
 documents matter, and only the bytes around them are sorted, anchor by anchor.
-Anchors and surroundings that a batch of documents has in common are settled
-within the batch and sent on once, so a passage that every third document
-repeats does not gather in one task.
+
+Documents are dealt into groups of a few megabytes and anchors into buckets.  A
+group tells each bucket its distinct anchors and gets back one bit for each:
+whether another document has it.  Surroundings that several documents of a group
+have in common are settled there and sent on once, so a passage that every third
+document repeats does not gather in one task.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ STARTS = SPAN - GRAM + 1  # strings that can share an anchor, and places an anch
 AROUND = SPAN + STARTS - 1  # the bytes of all strings around an anchor
 # Bytes sorted together: whole anchors up to about this many.
 SORTED_BYTES = 1 << 20
+# Bytes of text in a group of documents, and those whose anchors are found at once.
+GROUP_BYTES, SLICE_BYTES = 1 << 22, 1 << 20
 
 _VALUE = np.random.default_rng(17).integers(1, 1 << 63, 256, dtype=np.uint64)
 _TURN = np.uint64(0x9E3779B97F4A7C15)
@@ -129,109 +134,127 @@ def _codes(grams: np.ndarray, buckets: int) -> np.ndarray:
     return ((grams >> np.uint64(40)) % np.uint64(buckets) << np.uint64(32)) | (grams >> np.uint64(1) & np.uint64(0xFFFFFFFF))
 
 
+def _distinct(codes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct codes in order, the number of each code's own, and the buckets' borders."""
+    distinct, number = np.unique(codes, return_inverse=True)
+    return distinct, number, np.searchsorted(distinct >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64))
+
+
 def _share(buckets: int):
-    """Anchors of a batch.  Those that several of its texts have are known to be
-    shared (a row per text, without owners); each distinct one goes to its
-    bucket, packed, with one owner."""
-    def run(batches):
-        for batch in slices(batches, "text", 1 << 20, 1 << 16):
+    """The distinct anchors of a group of texts, to their buckets, each with a bit
+    that says whether several texts of the group have it."""
+    def run(rows: pa.Table) -> pa.Table:
+        codes, texts, seen = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
+        for batch in slices(rows.to_batches(), "text", SLICE_BYTES):
             _, grams, text, _ = anchors(*text_buffers(batch["text"]))
-            codes, keys = _codes(grams, buckets), batch["key"].to_numpy()
-            order = np.lexsort((text, codes))
-            codes, text = codes[order], text[order]
-            first = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]][: len(codes)])
-            rows = []
-            if len(first):
-                several = np.repeat(np.maximum.reduceat(text, first) > text[first], np.diff(np.r_[first, len(codes)]))
-                for t in np.unique(text[several]):
-                    known = codes[several & (text == t)]
-                    rows.append((int(keys[t]) % buckets, known.tobytes(), b"", keys[t : t + 1].tobytes()))
-            codes, owner = codes[first], text[first]
-            ends = np.searchsorted(codes >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64))
-            for b in np.flatnonzero(np.diff(ends)):
-                part = slice(ends[b], ends[b + 1])
-                owners, local = np.unique(owner[part], return_inverse=True)
-                rows.append((int(b), codes[part].astype(np.uint32).tobytes(), local.astype(np.uint16).tobytes(), keys[owners].tobytes()))
-            yield pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int32(), pa.binary(), pa.binary(), pa.binary()))],
-                                  ["bucket", "codes", "owners", "keys"])
+            codes.append(_codes(grams, buckets))
+            texts.append(text + seen)
+            seen += batch.num_rows
+        text = np.concatenate(texts)
+        distinct, number, ends = _distinct(np.concatenate(codes), buckets)
+        last = np.zeros(len(distinct), np.int64)
+        last[number] = text  # texts come in order, so the last one stays
+        several = np.zeros(len(distinct), bool)
+        several[number[text != last[number]]] = True
+        used = np.flatnonzero(np.diff(ends))
+        parts = [slice(ends[b], ends[b + 1]) for b in used]
+        return pa.table({
+            "bucket": pa.array(used, pa.int32()), "group": pa.array([rows["group"][0].as_py()] * len(used), pa.int32()),
+            "codes": pa.array([distinct[p].astype(np.uint32).tobytes() for p in parts], pa.binary()),
+            "several": pa.array([np.packbits(several[p]).tobytes() for p in parts], pa.binary())})
     return run
 
 
 def _answer(rows: pa.Table) -> pa.Table:
-    """The shared anchors of each text: those found within a batch, and those of
-    a bucket that several batches have."""
-    bucket = np.uint64(rows["bucket"][0].as_py()) << np.uint64(32)
-    known, codes, keys = [], [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
-    for packed, owners, of in zip(*(rows[c].to_pylist() for c in ("codes", "owners", "keys"))):
-        of = np.frombuffer(of, np.int64)
-        if owners:
-            codes.append(np.frombuffer(packed, np.uint32))
-            keys.append(of[np.frombuffer(owners, np.uint16)])
-        else:
-            known.append((int(of[0]), packed))
-    codes, keys = np.concatenate(codes), np.concatenate(keys)
-    _, number, counts = np.unique(codes, return_inverse=True, return_counts=True)
-    shared = counts[number] > 1
-    codes, keys = codes[shared] | bucket, keys[shared]
-    order = np.argsort(keys, kind="stable")
-    owners, starts = np.unique(keys[order], return_index=True)
-    known += [(int(k), c.tobytes()) for k, c in zip(owners, np.split(codes[order], starts[1:]))]
-    return pa.table({"key": pa.array([k for k, _ in known], pa.int64()), "codes": pa.array([c for _, c in known], pa.binary())})
-
-
-_SPAN = np.dtype([("key", "<i8"), ("start", "<i8"), ("end", "<i8")])
-
-
-def _spans(keys, starts, ends) -> np.ndarray:
+    """For each group's anchors in a bucket: which of them several texts have."""
+    codes = [np.frombuffer(c, np.uint32) for c in rows["codes"].to_pylist()]
+    several = [np.unpackbits(np.frombuffer(s, np.uint8), count=len(c)) for s, c in zip(rows["several"].to_pylist(), codes)]
+    _, number, counts = np.unique(np.concatenate(codes), return_inverse=True, return_counts=True)
+    shared = counts > 1
+    shared[number[np.concatenate(several) > 0]] = True
+    answers = np.split(shared[number], np.cumsum([len(c) for c in codes])[:-1])
+    return pa.table({"group": rows["group"], "bucket": rows["bucket"], "shared": pa.array([np.packbits(a).tobytes() for a in answers], pa.binary())})
+
+
+def _numbers(rows: pa.Table) -> np.ndarray:
+    """A number for each text of a group, the same however its rows arrive."""
+    return np.unique(rows["key"].to_numpy(), return_inverse=True)[1]
+
+
+_SPAN = np.dtype([("text", "<i8"), ("start", "<i4"), ("end", "<i4")])
+
+
+def _spans(texts, starts, ends) -> np.ndarray:
     """Spans per text, with those that touch or overlap joined."""
-    order = np.lexsort((starts, keys))
-    keys, starts, ends = keys[order], starts[order], ends[order]
-    if not len(keys):
+    order = np.lexsort((starts, texts))
+    texts, starts, ends = texts[order], starts[order].astype(np.int64), ends[order].astype(np.int64)
+    if not len(texts):
         return np.empty(0, _SPAN)
     # Per text, the furthest end so far; texts are kept apart by an offset.
-    text = np.cumsum(np.r_[0, keys[1:] != keys[:-1]]) * (int(ends.max()) + 1)
-    reach = np.maximum.accumulate(ends + text)
-    fresh = np.r_[True, starts[1:] + text[1:] > reach[:-1]]
-    first = np.flatnonzero(fresh)
+    apart = np.cumsum(np.r_[0, texts[1:] != texts[:-1]]) * (int(ends.max()) + 1)
+    reach = np.maximum.accumulate(ends + apart)
+    first = np.flatnonzero(np.r_[True, starts[1:] + apart[1:] > reach[:-1]])
     out = np.empty(len(first), _SPAN)
-    out["key"], out["start"], out["end"] = keys[first], starts[first], np.maximum.reduceat(ends, first)
+    out["text"], out["start"], out["end"] = texts[first], starts[first], np.maximum.reduceat(ends, first)
     return out
 
 
-_PART = np.dtype([("code", "<u4"), ("low", "u1"), ("high", "u1"), ("id", "<i8"), ("key", "<i8"), ("begin", "<i4"), ("piece", "u1", (AROUND,))])
+# The bytes around an anchor.  ``text`` has the group above 32 bits, the text's number below.
+_PART = np.dtype([("code", "<u8"), ("low", "u1"), ("high", "u1"), ("id", "<i8"), ("text", "<i8"), ("begin", "<i4"), ("piece", "u1", (AROUND,))])
 
 
 def _surroundings(buckets: int):
-    """The bytes around shared anchors, to the anchors' buckets.  Of equal
-    surroundings in a batch only the smallest doc_id's are sent; the others are
-    repeats, and their spans are sent instead."""
-    def run(batches):
-        for batch in slices(batches, "text", 1 << 20):
-            data, offsets = text_buffers(batch["text"])
-            places, grams, text, strings = anchors(data, offsets)
-            codes = _codes(grams, buckets)
-            ends = np.searchsorted(text, np.arange(len(offsets)))
-            shared = [np.frombuffer(b"".join(c), np.uint64) for c in batch["codes"].to_pylist()]
-            keep = np.concatenate([np.isin(codes[a:b], s) for a, b, s in zip(ends[:-1], ends[1:], shared)])
-            places, grams, text, codes = places[keep], grams[keep], text[keep], codes[keep]
-            if not len(places):
-                continue
-            # The strings whose anchor this is, as a range of starts.
-            around = places[:, None] + np.arange(-(STARTS - 1), SPAN)
-            own = (strings[np.clip(around[:, :STARTS], 0, len(strings) - 1)] == grams[:, None]) & (around[:, :STARTS] >= 0)
-            low, high = own.argmax(axis=1), STARTS - own[:, ::-1].argmax(axis=1)
-            inside = (np.arange(AROUND) >= low[:, None]) & (np.arange(AROUND) < high[:, None] + SPAN - 1)
-            parts = np.empty(len(places), _PART)
-            parts["piece"] = np.where(inside, data[np.clip(around, 0, len(data) - 1)], 0)
-            parts["code"], parts["low"], parts["high"] = codes.astype(np.uint32), low, high
-            parts["id"], parts["key"] = batch["id"].to_numpy()[text], batch["key"].to_numpy()[text]
-            parts["begin"] = places - (STARTS - 1) - offsets[text]
-            yield _to_buckets(parts, (codes >> np.uint64(32)).astype(np.int64), buckets)
+    """The bytes around a group's shared anchors, to the anchors' buckets.  Of equal
+    surroundings only the smallest doc_id's are sent; the others are repeats, and
+    their spans are sent instead, by way of any bucket."""
+    def run(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        names = ("bucket", "group", "parts", "spans")
+        kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary())
+        out = []
+        if len(rows) and len(answers):
+            group = rows["group"][0].as_py()
+            texts, ids, seen, held = _numbers(rows), rows["id"].to_numpy(), 0, []
+            for batch in slices(rows.to_batches(), "text", SLICE_BYTES):
+                data, offsets = text_buffers(batch["text"])
+                held.append((seen, data, offsets, *anchors(data, offsets)))
+                seen += batch.num_rows
+            distinct, number, ends = _distinct(np.concatenate([_codes(h[4], buckets) for h in held]), buckets)
+            shared = np.zeros(len(distinct), bool)
+            for b, bits in zip(answers["bucket"].to_pylist(), answers["shared"].to_pylist()):
+                shared[ends[b] : ends[b + 1]] = np.unpackbits(np.frombuffer(bits, np.uint8), count=ends[b + 1] - ends[b])
+            found, at = [], 0
+            for seen, data, offsets, places, grams, text, strings in held:
+                mine = number[at : at + len(places)]
+                at += len(places)
+                keep = shared[mine]
+                found.append(_parts(data, offsets, places[keep], grams[keep], text[keep], strings))
+                found[-1]["code"] = distinct[mine[keep]]
+                found[-1]["id"], found[-1]["text"] = ids[text[keep] + seen], texts[text[keep] + seen] | group << 32
+            parts, spans = _settle(np.concatenate(found))
+            if len(spans):
+                out.append((group % buckets, group, None, spans.tobytes()))
+            ends = np.searchsorted(parts["code"] >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64))
+            out += [(int(b), group, _pack(parts[ends[b] : ends[b + 1]]), None) for b in np.flatnonzero(np.diff(ends))]
+        return pa.table([pa.array([r[i] for r in out], t) for i, t in enumerate(kinds)], names)
     return run
 
 
+def _parts(data, offsets, places, grams, text, strings) -> np.ndarray:
+    """The surroundings of anchors, zero outside the strings whose anchor each is."""
+    around = places[:, None] + np.arange(-(STARTS - 1), SPAN)
+    parts = np.empty(len(places), _PART)
+    if len(places):
+        own = (strings[np.clip(around[:, :STARTS], 0, len(strings) - 1)] == grams[:, None]) & (around[:, :STARTS] >= 0)
+        low, high = own.argmax(axis=1), STARTS - own[:, ::-1].argmax(axis=1)
+        inside = (np.arange(AROUND) >= low[:, None]) & (np.arange(AROUND) < high[:, None] + SPAN - 1)
+        parts["piece"] = np.where(inside, data[np.clip(around, 0, len(data) - 1)], 0)
+        parts["low"], parts["high"] = low, high
+        parts["begin"] = places - (STARTS - 1) - offsets[text]
+    return parts
+
+
 _PACKING = pa.Codec("zstd")
-_COLUMNS = [["code"], ["low", "high", "begin"], ["id", "key"], ["piece"]]
+_COLUMNS = [["code"], ["low", "high", "begin"], ["id", "text"], ["piece"]]
 
 
 def _pack(parts: np.ndarray) -> bytes:
@@ -252,88 +275,101 @@ def _unpack(packed: bytes) -> np.ndarray:
     return parts
 
 
-def _settle(parts: np.ndarray, bucket: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorts parts by bucket and anchor.  Of equal surroundings those with the
-    smallest doc_id stay; the spans of the others are repeats.  Returns the
-    parts that stay, their buckets and the spans."""
-    order = np.lexsort((parts["id"], parts["high"], parts["low"], *parts["piece"].T[STARTS - 1 :: 8], parts["code"], bucket))
-    parts, bucket = parts[order], bucket[order]
-    equal = np.r_[False, (parts["code"][1:] == parts["code"][:-1]) & (bucket[1:] == bucket[:-1]) & (parts["low"][1:] == parts["low"][:-1])
-                  & (parts["high"][1:] == parts["high"][:-1]) & (parts["piece"][1:] == parts["piece"][:-1]).all(axis=1)][: len(parts)]
+def _hashed(code: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+    """A hash of each code with its row of bytes."""
+    total = mixed(code)
+    for k in range(0, pieces.shape[1], 8):
+        word = np.zeros((len(pieces), 8), np.uint8)
+        word[:, : pieces.shape[1] - k] = pieces[:, k : k + 8]
+        total = mixed(total * _TURN + word.view(np.uint64)[:, 0])
+    return total
+
+
+def _settle(parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorts parts by anchor.  Of equal surroundings those with the smallest doc_id
+    stay; the spans of the others are repeats.  Returns the parts that stay and
+    the spans."""
+    # Equal surroundings have equal hashes; bytes decide.
+    parts = parts[np.lexsort((parts["id"], _hashed(parts["code"], parts["piece"]), parts["code"]))]
+    equal = np.zeros(len(parts), bool)
+    equal[1:] = (parts["piece"][1:] == parts["piece"][:-1]).all(axis=1)
+    for c in ("code", "low", "high"):
+        equal[1:] &= parts[c][1:] == parts[c][:-1]
     leader = np.maximum.accumulate(np.where(equal, 0, np.arange(len(parts))))
     repeat = equal & (parts["id"] > parts["id"][leader])
     cuts = parts[repeat]
-    begin = cuts["begin"].astype(np.int64)
-    return parts[~repeat], bucket[~repeat], _spans(cuts["key"], begin + cuts["low"], begin + cuts["high"] - 1 + SPAN)
+    return parts[~repeat], _spans(cuts["text"], cuts["begin"] + cuts["low"], cuts["begin"] + cuts["high"] - 1 + SPAN)
 
 
-def _to_buckets(parts: np.ndarray, bucket: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """A batch's parts by bucket, and its settled spans, which any bucket passes on."""
-    parts, bucket, spans = _settle(parts, bucket)
-    rows = [(int(spans["key"][0]) % buckets, None, spans.tobytes())] if len(spans) else []
-    rows += [(int(b), _pack(parts[bucket == b]), None) for b in np.unique(bucket)]
-    return pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int32(), pa.binary(), pa.binary()))],
-                           ["bucket", "parts", "spans"])
+def _may_repeat(parts: np.ndarray) -> np.ndarray:
+    """Which parts can have a string in common with another.  A string around an
+    anchor holds the anchor with half of what it lacks before it, or after it."""
+    half = (STARTS - 1) // 2
+    out = np.zeros(len(parts), bool)
+    for start in (half, STARTS - 1):
+        _, number, counts = np.unique(_hashed(parts["code"], parts["piece"][:, start : start + GRAM + half]), return_inverse=True, return_counts=True)
+        out |= counts[number] > 1
+    return out
 
 
 def _sort_bucket(rows: pa.Table) -> pa.Table:
-    """Spans of a bucket's strings that a smaller doc_id has too."""
-    parts = np.concatenate([np.empty(0, _PART), *(_unpack(p) for p in rows["parts"].to_pylist() if p)])
-    parts, _, repeats = _settle(parts, np.zeros(len(parts), np.int64))
+    """Spans of a bucket's strings that a smaller doc_id has too, by group."""
+    parts, repeats = _settle(np.concatenate([np.empty(0, _PART), *(_unpack(p) for p in rows["parts"].to_pylist() if p)]))
+    parts = parts[_may_repeat(parts)]
     borders = np.flatnonzero(np.r_[True, parts["code"][1:] != parts["code"][:-1], True])
     found, start = [repeats] + [np.frombuffer(s, _SPAN) for s in rows["spans"].to_pylist() if s], 0
     for border, after in zip(borders[1:], np.r_[borders[2:], borders[-1]]):
-        if border == len(parts) or (after - start) * AROUND > SORTED_BYTES:
+        if border > start and (border == len(parts) or (after - start) * AROUND > SORTED_BYTES):
             now = parts[start:border]
             at = np.arange(STARTS)
             valid = (at >= now["low"][:, None]) & (at < now["high"][:, None])
             row, offset = np.nonzero(repeated_starts(now["piece"], now["id"], valid))
-            begin = now["begin"][row].astype(np.int64) + offset
-            found.append(_spans(now["key"][row], begin, begin + SPAN))
+            begin = now["begin"][row] + offset
+            found.append(_spans(now["text"][row], begin, begin + SPAN))
             start = border
-    spans = np.concatenate(found) if found else np.empty(0, _SPAN)
-    return _by_text(_spans(spans["key"], spans["start"], spans["end"]))
-
-
-def _by_text(spans: np.ndarray) -> pa.Table:
-    keys, starts = np.unique(spans["key"], return_index=True)
-    return pa.table({"key": pa.array(keys, pa.int64()),
-                     "spans": pa.array([s.tobytes() for s in np.split(spans, starts[1:])] if len(keys) else [], pa.binary())})
+    spans = np.concatenate(found)
+    spans = _spans(spans["text"], spans["start"], spans["end"])
+    groups, starts = np.unique(spans["text"] >> 32, return_index=True)
+    return pa.table({"group": pa.array(groups, pa.int32()),
+                     "spans": pa.array([s.tobytes() for s in np.split(spans, starts[1:])] if len(groups) else [], pa.binary())})
+
+
+def _remove(with_text: bool):
+    def run(rows: pa.Table, held: pa.Table) -> pa.Table:
+        spans = np.frombuffer(b"".join(held["spans"].to_pylist()), _SPAN)
+        spans = _spans(spans["text"] & 0xFFFFFFFF, spans["start"], spans["end"])
+        texts, out = _numbers(rows), []
+        firsts, lasts = (np.searchsorted(spans["text"], texts, side) for side in ("left", "right"))
+        for text, first, last in zip(rows["text"].cast(pa.binary()).to_pylist(), firsts, lasts):
+            own = spans[first:last]
+            kept = b"".join(text[a:b] for a, b in zip([0, *own["end"].tolist()], [*own["start"].tolist(), len(text)]))
+            out.append((len(text), len(text) - len(kept), len(own), hashlib.sha256(kept).hexdigest(), kept if with_text else None))
+        columns = list(zip(*out)) or [()] * 5
+        names = ("n_bytes", "n_removed", "n_spans", "kept_sha256", "kept")[: 5 if with_text else 4]
+        return pa.table({"doc_id": rows["doc_id"], **{k: pa.array(c, t) for k, c, t in zip(
+            names, columns, (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()))}})
+    return run
 
 
-def _remove(batches):
-    for batch in slices(batches, "text"):
-        out = []
-        for text, held in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["spans"].to_pylist()):
-            spans = np.frombuffer(b"".join(held or ()), _SPAN)
-            spans = _spans(np.zeros(len(spans), np.int64), spans["start"], spans["end"])
-            ends = [0, *spans["end"].tolist()]
-            kept = b"".join(text[a:b] for a, b in zip(ends, [*spans["start"].tolist(), len(text)]))
-            out.append((len(text), len(text) - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), kept))
-        columns = list(zip(*out))
-        yield pa.record_batch({"doc_id": batch["doc_id"], **{k: pa.array(c, t) for k, c, t in zip(
-            ("n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"), columns,
-            (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()))}})
-
-
-def remove_repeats(docs: DataFrame, buckets: int | None = None) -> DataFrame:
+def remove_repeats(docs: DataFrame, buckets: int | None = None, with_text: bool = True) -> DataFrame:
     """Removes from every text the strings that an earlier document has.
 
     Returns one row per input row: doc_id, n_bytes, n_removed, n_spans (runs of
-    removed bytes), kept_sha256 and kept (the remaining bytes).  Null counts as
-    empty.  Rows without doc_id come after all others; rows that share a doc_id
-    take nothing from each other.
+    removed bytes), kept_sha256 and, unless ``with_text`` is off, kept (the
+    remaining bytes).  Null counts as empty.  Rows without doc_id come after all
+    others; rows that share a doc_id take nothing from each other.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", F.xxhash64("doc_id", text).alias("key"), text.alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = buckets or max(8, size >> 23)
-
-    known = (rows.select("key", "text").mapInArrow(_share(buckets), "bucket int, codes binary, owners binary, keys binary")
-             .groupBy("bucket").applyInArrow(_answer, "key long, codes binary").groupBy("key").agg(F.collect_list("codes").alias("codes")))
-    # Both joins deal the same rows by the same key, so Spark shuffles the texts once.
-    parts = rows.join(known, "key").select("key", F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("id"), "text", "codes")
-    spans = (parts.mapInArrow(_surroundings(buckets), "bucket int, parts binary, spans binary")
-             .groupBy("bucket").applyInArrow(_sort_bucket, "key long, spans binary").groupBy("key").agg(F.collect_list("spans").alias("spans")))
-    return rows.join(spans, "key", "left").select("doc_id", "text", "spans").mapInArrow(
-        _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    key = F.xxhash64("doc_id", text)
+    # All three steps take the same rows by the same group, so Spark shuffles the texts once.
+    rows = docs.select(F.pmod(key, F.lit(max(8, size // GROUP_BYTES))).cast("int").alias("group"), key.alias("key"),
+                       F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("id"), F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
+    texts = rows.groupBy("group")
+    answers = (texts.applyInArrow(_share(buckets), "bucket int, group int, codes binary, several binary")
+               .groupBy("bucket").applyInArrow(_answer, "group int, bucket int, shared binary"))
+    spans = (texts.cogroup(answers.groupBy("group")).applyInArrow(_surroundings(buckets), "bucket int, group int, parts binary, spans binary")
+             .groupBy("bucket").applyInArrow(_sort_bucket, "group int, spans binary"))
+    return texts.cogroup(spans.groupBy("group")).applyInArrow(
+        _remove(with_text), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_text)
