@@ -15,6 +15,9 @@ one row per key.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -134,57 +137,46 @@ def running_balance(accounts: DataFrame, txns: DataFrame, buckets: int = 1024) -
     """Balance of each account after each of its postings, in ``txn_id`` order.
 
     A prefix sum split in two so no single account lands in one task:
-    postings are cut into ``txn_id`` ranges, each range sums on its own,
-    the (small) per-account list of range totals gives each range its
-    opening offset, and the running sum within a range adds it.
+    postings are cut into ``txn_id`` ranges of about equal counts, and each
+    range sums on its own.  The (small) per-account list of range totals meets
+    the accounts and gives each range its opening balance, to which the running
+    sum within the range is added.  Postings of unknown accounts are left out.
     """
-    dist = distinct_transactions(txns).join(accounts.select("aid"), "aid", "left_semi")
-    lo, hi = dist.agg(F.min("txn_id"), F.max("txn_id")).collect()[0]
-    if lo is None:
-        return dist.select("txn_id", "aid", "delta", F.col("delta").alias("balance_after"))
-    width = max(1, (hi - lo) // buckets + 1)
-    dist = dist.withColumn("_b", F.floor((F.col("txn_id") - F.lit(lo)) / F.lit(width)).cast("bigint"))
-    totals = dist.groupBy("aid", "_b").agg(F.sum("delta").alias("_t"))
+    dist = distinct_transactions(txns)
+    cuts = dist.agg(F.percentile_approx("txn_id", [k / buckets for k in range(1, buckets)])).first()[0]
+    ranges = Bucketizer(splits=[-math.inf, *sorted({float(c) for c in cuts or [0]}), math.inf], inputCol="_id", outputCol="_b")
+    dist = ranges.transform(dist.withColumn("_id", F.col("txn_id").cast("double")))
+    totals = dist.groupBy("aid", "_b").agg(F.sum("delta").alias("_t")).join(accounts.select("aid", "abalance"), "aid")
     w_off = Window.partitionBy("aid").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_off", F.coalesce(F.sum("_t").over(w_off), F.lit(0))).drop("_t")
+    opening = totals.select("aid", "_b", (F.col("abalance") + F.coalesce(F.sum("_t").over(w_off), F.lit(0))).alias("_open"))
     w_run = Window.partitionBy("aid", "_b").orderBy("txn_id").rowsBetween(Window.unboundedPreceding, 0)
-    run = dist.withColumn("_run", F.sum("delta").over(w_run))
-    run = run.join(offsets, ["aid", "_b"]).join(accounts.select("aid", "abalance"), "aid")
-    return run.select(
-        "txn_id",
-        "aid",
-        "delta",
-        (F.col("abalance") + F.col("_off") + F.col("_run")).cast("bigint").alias("balance_after"),
-    )
+    run = dist.withColumn("_run", F.sum("delta").over(w_run)).join(opening, ["aid", "_b"])
+    return run.select("txn_id", "aid", "delta", (F.col("_open") + F.col("_run")).cast("bigint").alias("balance_after"))
 
 
 def key_lookup(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Rows of ``df`` whose ``key`` is among ``keys`` (each row once)."""
-    return df.join(keys.select(key), key, "left_semi")
+    """Rows of ``df`` whose ``key`` is among ``keys`` (each row once).  A key that
+    ``keys`` repeats often is reduced to one row before the join."""
+    return df.join(keys.select(key).distinct(), key, "left_semi")
 
 
 def ledger_reconcile(txns: DataFrame, accounts: DataFrame, tellers: DataFrame, branches: DataFrame) -> DataFrame:
     """Per level: batch total, the part that posted, the part lost to
-    unknown keys and how many transactions named an unknown key."""
-    flagged = with_known_keys(distinct_transactions(txns), accounts, tellers, branches)
-    exprs = []
-    for level, _, _ in LEVELS:
-        known = F.col(f"known_{level}")
-        exprs += [
-            F.sum(F.when(known, F.col("delta")).otherwise(F.lit(0))).alias(f"{level}_posted"),
-            F.sum(F.when(~known, F.lit(1)).otherwise(F.lit(0))).alias(f"{level}_unknown"),
-        ]
-    totals = flagged.agg(F.sum("delta").alias("batch_total"), *exprs)
-    out = None
-    for level, _, _ in LEVELS:
-        part = totals.select(
-            F.lit(level).alias("level"),
-            F.coalesce("batch_total", F.lit(0)).cast("bigint").alias("batch_total"),
-            F.coalesce(f"{level}_posted", F.lit(0)).cast("bigint").alias("posted_total"),
-            F.coalesce(f"{level}_unknown", F.lit(0)).cast("bigint").alias("n_unknown"),
-        ).withColumn("unknown_total", F.col("batch_total") - F.col("posted_total"))
+    unknown keys and how many transactions named an unknown key.  Postings are
+    summed per key before they meet the balance tables."""
+    dist, out = distinct_transactions(txns), None
+    for (level, key, _), table in zip(LEVELS, (accounts, tellers, branches)):
+        sums = dist.groupBy(key).agg(F.sum("delta").alias("_sum"), F.count("*").alias("_n"))
+        known = F.coalesce("_known", F.lit(False))
+        total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+        part = sums.join(table.select(key).distinct().withColumn("_known", F.lit(True)), key, "left").agg(
+            total("_sum").alias("batch_total"),
+            total(F.when(known, F.col("_sum"))).alias("posted_total"),
+            total(F.when(~known, F.col("_sum"))).alias("unknown_total"),
+            total(F.when(~known, F.col("_n"))).alias("n_unknown"),
+        ).select(F.lit(level).alias("level"), "*")
         out = part if out is None else out.unionByName(part)
-    return out.select("level", "batch_total", "posted_total", "unknown_total", "n_unknown")
+    return out
 
 
 def txn_validation(txns: DataFrame, accounts: DataFrame, tellers: DataFrame, branches: DataFrame) -> DataFrame:

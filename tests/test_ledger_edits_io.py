@@ -134,3 +134,16 @@ def test_delimited_quoting(spark):
     df = spark.createDataFrame([(1, "a|b", None, 0.1), (2, "", 'x"y', None)], "fid bigint, s string, u string, d double")
     got = {r.fid: r.line for r in df.select("fid", text.delimited_lines(df).alias("line")).collect()}
     assert got == {1: '1|"a|b"|NULL|0.1', 2: '2||"x""y"|NULL'}
+
+
+def test_running_balance_with_an_outlying_id(spark):
+    accounts = spark.createDataFrame([(1, 100), (2, 0)], "aid bigint, abalance bigint")
+    rows = [(i, 1 + (i % 5 == 0), 1) for i in range(1, 51)] + [(1 << 61, 1, 7), (60, 3, 1)]
+    txns = spark.createDataFrame(rows + rows[:3], "txn_id bigint, aid bigint, delta bigint")
+    got = {r.txn_id: r.balance_after for r in L.running_balance(accounts, txns, buckets=8).collect()}
+    want, balance = {}, {1: 100, 2: 0}
+    for txn, aid, delta in sorted(rows):
+        if aid in balance:
+            want[txn] = balance[aid] = balance[aid] + delta
+    assert got == want
+    assert L.running_balance(accounts, txns.limit(0)).count() == 0
