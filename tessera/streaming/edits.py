@@ -41,7 +41,7 @@ def start_applying(spark: SparkSession, edits: DataFrame, roads: DataFrame, root
         judged = Ed.judge_edits(batch, "road_lines", current, max_fid=next_base).persist()
         layer = Ed.apply_edits(current, judged, Ed.wkb_of)
         n_ins = judged.filter(F.col("new_fid").isNotNull()).count()
-        dirty = EJ.dirty_tiles(batch, {"road_lines": current})
+        dirty = EJ.dirty_tiles(batch, {"road_lines": current}, judged={"road_lines": judged})
         publish(
             spark, root, version,
             {

@@ -1,7 +1,9 @@
 """Streaming jobs across restarts: the end state equals the batch job."""
 
 import os
+from functools import reduce
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators import ledger as L
@@ -69,3 +71,11 @@ def test_edit_stream_matches_batch_apply(spark, sf001, tmp_path):
     batch, _ = EJ.apply_road_edits(roads, edits)
     exp = {r.fid: (r.name, bytes(r.geom) if r.geom is not None else None) for r in batch.collect()}
     assert got == exp
+    # The batches together make the tiles dirty that one batch of all edits does.
+    from tessera.sources.store import committed_versions
+
+    tile = ["layer", "z", "x", "y"]
+    batches = sorted(committed_versions(spark, root))[1:]  # the first version is the layer before any edit
+    streamed = reduce(DataFrame.union, (read_committed(spark, root, "dirty_tiles", v).select(*tile) for v in batches)).distinct()
+    whole = EJ.dirty_tiles(edits, {"road_lines": roads}).select(*tile)
+    assert streamed.exceptAll(whole).count() == whole.exceptAll(streamed).count() == 0
