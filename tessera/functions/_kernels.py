@@ -50,7 +50,7 @@ def parse_wkb(buf: bytes):
     """Parse WKB (either byte order, ISO or EWKB dimension flags) to 2D parts."""
     view = memoryview(buf)
     parts: list = []
-    code, pos = _read_wkb(view, 0, parts, 0)
+    code, pos = _read_wkb(view, parts)
     if pos != len(view):
         raise GeometryError(f"{len(view) - pos} trailing bytes")
     return code, parts
@@ -61,32 +61,10 @@ def _need(view, pos, n):
         raise GeometryError("geometry is cut short")
 
 
-def _read_wkb(view, pos, parts, depth):
-    if depth > 32:
-        raise GeometryError("collections nested too deeply")
-    _need(view, pos, 5)
-    order = view[pos]
-    if order == 1:
-        end = "<"
-    elif order == 0:
-        end = ">"
-    else:
-        raise GeometryError(f"unknown byte order flag {order}")
-    (raw,) = struct.unpack_from(end + "I", view, pos + 1)
-    pos += 5
-    has_z = bool(raw & 0x80000000)
-    has_m = bool(raw & 0x40000000)
-    if raw & 0x20000000:
-        _need(view, pos, 4)
-        pos += 4
-    code = raw & 0x0FFFFFFF
-    dim, base = divmod(code, 1000)
-    if base not in TYPE_NAMES or dim > 3:
-        raise GeometryError(f"unknown geometry type {raw}")
-    has_z = has_z or dim in (1, 3)
-    has_m = has_m or dim in (2, 3)
-    ndim = 2 + has_z + has_m
-    dtype = np.dtype(end + "f8")
+def _read_wkb(view, parts):
+    """Type code of the geometry at the start of ``view``, and where it ends.
+    Open collections are kept in a list, so they may nest to any depth."""
+    pos, outer, open_ = 0, None, []  # open_: [type, members left]
 
     def coords(n):
         nonlocal pos
@@ -102,25 +80,54 @@ def _read_wkb(view, pos, parts, depth):
         pos += 4
         return n
 
-    if base == 1:
-        pt = coords(1)
-        if not np.isnan(pt).all():
-            parts.append((1, [pt]))
-    elif base == 2:
-        ring = coords(count())
-        if len(ring):
-            parts.append((2, [ring]))
-    elif base == 3:
-        rings = [coords(count()) for _ in range(count())]
-        rings = [r for r in rings if len(r)]
-        if rings:
-            parts.append((3, rings))
-    else:
-        for _ in range(count()):
-            sub, pos = _read_wkb(view, pos, parts, depth + 1)
-            if base != 7 and sub % 1000 != base - 3:
-                raise GeometryError(f"type {sub} inside type {base}")
-    return code, pos
+    while outer is None or open_:
+        _need(view, pos, 5)
+        order = view[pos]
+        if order == 1:
+            end = "<"
+        elif order == 0:
+            end = ">"
+        else:
+            raise GeometryError(f"unknown byte order flag {order}")
+        (raw,) = struct.unpack_from(end + "I", view, pos + 1)
+        pos += 5
+        has_z = bool(raw & 0x80000000)
+        has_m = bool(raw & 0x40000000)
+        if raw & 0x20000000:
+            _need(view, pos, 4)
+            pos += 4
+        code = raw & 0x0FFFFFFF
+        dim, base = divmod(code, 1000)
+        if base not in TYPE_NAMES or dim > 3:
+            raise GeometryError(f"unknown geometry type {raw}")
+        ndim = 2 + (has_z or dim in (1, 3)) + (has_m or dim in (2, 3))
+        dtype = np.dtype(end + "f8")
+        if outer is None:
+            outer = code
+        else:
+            holder = open_[-1]
+            if holder[0] != 7 and base != holder[0] - 3:
+                raise GeometryError(f"type {code} inside type {holder[0]}")
+            holder[1] -= 1
+
+        if base == 1:
+            pt = coords(1)
+            if not np.isnan(pt).all():
+                parts.append((1, [pt]))
+        elif base == 2:
+            ring = coords(count())
+            if len(ring):
+                parts.append((2, [ring]))
+        elif base == 3:
+            rings = [coords(count()) for _ in range(count())]
+            rings = [r for r in rings if len(r)]
+            if rings:
+                parts.append((3, rings))
+        else:
+            open_.append([base, count()])
+        while open_ and not open_[-1][1]:
+            open_.pop()
+    return outer, pos
 
 
 # --------------------------------------------------------- SpatiaLite blobs
@@ -304,9 +311,23 @@ class _WktReader:
         self.take("s", ")")
         return rings
 
-    def geometry(self, parts, depth=0):
-        if depth > 32:
-            raise GeometryError("collections nested too deeply")
+    def geometry(self, parts):
+        """Type code of the next geometry.  Collections may nest to any depth."""
+        outer, opened = self.item(parts)
+        depth = int(opened)
+        while depth:
+            if opened or self.is_sym(","):
+                self.i += not opened
+                _, opened = self.item(parts)
+                depth += opened
+            else:
+                self.take("s", ")")
+                depth -= 1
+        return outer
+
+    def item(self, parts):
+        """Reads one geometry, but of a collection only its start; says whether
+        a collection was opened."""
         word = self.take("w")
         ndim = 2
         for suffix, extra in (("ZM", 2), ("Z", 1), ("M", 1)):
@@ -321,7 +342,7 @@ class _WktReader:
             self.i += 1
             ndim = 2 + len(tok[1])
         if self.is_empty():
-            return base
+            return base, False
         if base == 1:
             self.take("s", "(")
             parts.append((1, [np.asarray([self.coord(ndim)], dtype=np.float64)]))
@@ -330,12 +351,13 @@ class _WktReader:
             parts.append((2, [self.coord_list(ndim)]))
         elif base == 3:
             parts.append((3, self.ring_list(ndim)))
+        elif base == 7:
+            self.take("s", "(")
+            return base, True
         else:
             self.take("s", "(")
             while True:
-                if base == 7:
-                    self.geometry(parts, depth + 1)
-                elif self.is_empty():
+                if self.is_empty():
                     pass
                 elif base == 4:
                     bare = not self.is_sym("(")
@@ -352,7 +374,7 @@ class _WktReader:
                     break
                 self.i += 1
             self.take("s", ")")
-        return base
+        return base, False
 
 
 def parse_wkt(text: str):

@@ -158,3 +158,23 @@ def test_hex_wkb_export(spark):
     out = Fe.geometry_export(parse_layer(df, "wkb"), ("hexwkb", "wkt")).first()
     assert out.hexwkb == "0101000000000000000000F03F0000000000000040" and out.wkt == "POINT(1 2)"
     assert "wkb" not in out.asDict()
+
+
+def test_collections_nest_to_any_depth():
+    point = struct.pack("<BIdd", 1, 1, 3.0, 4.0)
+    end = struct.pack("<BIdd", 1, 1, 5.0, 6.0)
+    nested = point
+    for _ in range(2000):
+        nested = struct.pack("<BII", 1, 7, 2) + nested + end
+    text = "GEOMETRYCOLLECTION(" * 2000 + "POINT(3 4)" + ",POINT(5 6))" * 2000
+    for code, parts in (K.parse_wkb(nested), K.parse_wkt(text)):
+        assert code == 7 and len(parts) == 2001
+        assert parts[0][1][0].tolist() == [[3.0, 4.0]] and parts[-1][1][0].tolist() == [[5.0, 6.0]]
+    empty = struct.pack("<BII", 1, 7, 0)
+    assert K.parse_wkb(struct.pack("<BII", 1, 7, 2) + empty + point)[1][0][0] == 1
+    for bad in (nested[:-1], struct.pack("<BII", 1, 4, 1) + empty):
+        with pytest.raises(K.GeometryError):
+            K.parse_wkb(bad)
+    for bad in (text[:-1], text + ")", "GEOMETRYCOLLECTION()", "GEOMETRYCOLLECTION(POINT(1 2),)"):
+        with pytest.raises(K.GeometryError):
+            K.parse_wkt(bad)
