@@ -166,20 +166,7 @@ def cover_counts(features: DataFrame, zooms: list[int]) -> DataFrame:
         F.sum((F.col("x1") - F.col("x0") + 1) * (F.col("y1") - F.col("y0") + 1)).cast("bigint").alias("n_candidates")
     )
     rects = per.select("z", "x0", "x1", "y0", "y1").distinct()
-    n_cells = (F.col("x1") - F.col("x0") + 1) * (F.col("y1") - F.col("y0") + 1)
-    # Small ranges become their cells in the JVM; only large ranges go to
-    # the Python decomposition, which emits O(perimeter) blocks for them.
-    small = rects.filter(n_cells <= _SMALL_RANGE).select(
-        "z",
-        F.col("z").alias("l"),
-        F.explode(F.sequence("x0", "x1")).alias("bx"),
-        "y0",
-        "y1",
-    ).select("z", "l", "bx", F.explode(F.sequence("y0", "y1")).alias("by"))
-    large = rects.filter(n_cells > _SMALL_RANGE).select(
-        "z", F.explode(_blocks_udf("z", "x0", "x1", "y0", "y1")).alias("b")
-    ).select("z", F.col("b.l").alias("l"), F.col("b.bx").alias("bx"), F.col("b.by").alias("by"))
-    blocks = small.unionByName(large).distinct()
+    blocks = rects.select("z", F.explode(_blocks_udf("z", "x0", "x1", "y0", "y1")).alias("b")).select("z", "b.*").distinct()
     blocks = cut_lineage(blocks)
     covered = _covered_blocks(blocks)
     maximal = blocks.join(covered, ["z", "l", "bx", "by"], "left_anti")
@@ -208,30 +195,26 @@ def _covered_blocks(blocks: DataFrame) -> DataFrame:
     return probe.join(parents, ["z", "pl", "pbx", "pby"], "left_semi").select("z", "l", "bx", "by").distinct()
 
 
-# Tile ranges up to this many cells are expanded cell by cell.
-_SMALL_RANGE = 4
-
 _BLOCK = Ty.StructType(
     [Ty.StructField("l", Ty.IntegerType()), Ty.StructField("bx", Ty.LongType()), Ty.StructField("by", Ty.LongType())]
 )
 
 
 def _decompose(z: int, x0: int, x1: int, y0: int, y1: int, out: list) -> None:
-    """Aligned quadtree blocks exactly covering the cell range at zoom z."""
-    stack = [(0, 0, 0)]
-    while stack:
-        l, bx, by = stack.pop()
-        s = z - l
-        cx0, cy0 = bx << s, by << s
-        cx1, cy1 = cx0 + (1 << s) - 1, cy0 + (1 << s) - 1
-        if cx1 < x0 or cx0 > x1 or cy1 < y0 or cy0 > y1:
-            continue
-        if cx0 >= x0 and cx1 <= x1 and cy0 >= y0 and cy1 <= y1:
-            out.append((l, bx, by))
-            continue
-        for dx in (0, 1):
-            for dy in (0, 1):
-                stack.append((l + 1, 2 * bx + dx, 2 * by + dy))
+    """Largest aligned quadtree blocks that exactly cover the cell range at zoom z.
+
+    From the cells upwards: outer columns and rows that only fill half of their
+    parents are blocks themselves; the rest is a range of whole parents.
+    """
+    level = z
+    while x0 <= x1 and y0 <= y1:
+        columns = ([x0] if x0 & 1 else []) + ([x1] if not x1 & 1 else [])
+        out += [(level, x, y) for x in columns for y in range(y0, y1 + 1)]
+        x0, x1 = x0 + (x0 & 1), x1 - (~x1 & 1)
+        rows = ([y0] if y0 & 1 else []) + ([y1] if not y1 & 1 else [])
+        out += [(level, x, y) for y in rows for x in range(x0, x1 + 1)]
+        y0, y1 = y0 + (y0 & 1), y1 - (~y1 & 1)
+        x0, x1, y0, y1, level = x0 >> 1, x1 >> 1, y0 >> 1, y1 >> 1, level - 1
 
 
 @F.arrow_udf(Ty.ArrayType(_BLOCK))

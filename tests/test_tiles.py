@@ -164,3 +164,17 @@ def test_spatial_cluster_lets_box_filters_skip_files(spark, sf001, tmp_path):
     total = out.select(F.input_file_name()).distinct().count()
     assert hits.count() > 0 and files <= total // 2
     assert "PushedFilters: [IsNotNull(xmin)" in hits._jdf.queryExecution().executedPlan().toString()
+
+
+def test_blocks_cover_a_tile_range_once_and_are_as_large_as_possible():
+    from tessera.plans.tile_steps import _decompose
+
+    z, side = 3, range(8)
+    for x0, x1, y0, y1 in ((a, b, c, d) for a in side for b in side[a:] for c in side for d in side[c:]):
+        blocks: list = []
+        _decompose(z, x0, x1, y0, y1, blocks)
+        inside = lambda l, bx, by: [(x, y) for x in range(bx << z - l, bx + 1 << z - l) for y in range(by << z - l, by + 1 << z - l)]
+        want = {(x, y) for x in range(x0, x1 + 1) for y in range(y0, y1 + 1)}
+        cells = [c for b in blocks for c in inside(*b)]
+        assert len(cells) == len(want) and set(cells) == want
+        assert not any(l and want.issuperset(inside(l - 1, bx >> 1, by >> 1)) for l, bx, by in blocks)
