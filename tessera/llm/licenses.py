@@ -6,6 +6,9 @@ quarter of its length apart, so a passage that holds 80 % of a template's
 shingles lies in a window whose similarity to it is over one half.  Sixteen
 bands of one minimum hash then retrieve the template with a probability above
 0.99999.  The exact share of its five-word shingles in the window decides.
+
+A template of fewer than five words is one shingle of its own length, and is
+looked up among all runs of so many words.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.words import shingle_hashes, slices, text_buffers, word_hashes
+from tessera.llm.words import SHINGLE, shingle_hashes, slices, text_buffers, word_hashes
 
 BANDS = 16
 PERCENT = 80
@@ -41,13 +44,13 @@ TEMPLATES = (
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("All rights reserved", "All rights reserved."),
 )
 
 
-def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Shingle hashes, offsets of the texts' shingles and of their words."""
-    words, first = word_hashes(*text_buffers(pa.array(texts, pa.string())))
-    return *shingle_hashes(words, first), first
+def _words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes and the offsets of the texts' first words."""
+    return word_hashes(*text_buffers(pa.array(texts, pa.string())))
 
 
 def _apart(found: list[tuple], known: list[np.ndarray]) -> list[tuple]:
@@ -63,14 +66,18 @@ def _apart(found: list[tuple], known: list[np.ndarray]) -> list[tuple]:
 
 
 def _find(templates, percent: int):
-    hashes, offsets, _ = _grams([t for _, t in templates])
-    known = [np.unique(hashes[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
+    words, first = _words([t for _, t in templates])
+    shingle = np.minimum(np.diff(first), SHINGLE).tolist()  # words in a template's shingles
+    known = [np.unique(shingle_hashes(words[a:b], np.array([0, b - a]))[0]) for a, b in zip(first[:-1], first[1:])]
     minima = [(k * _TURNS[:, None]).min(axis=1) for k in known]
-    lengths = {n: [i for i, k in enumerate(known) if len(k) == n] for n in {len(k) for k in known}}
+    lengths: dict[int, dict[int, list[int]]] = {}  # templates by words in a shingle and number of shingles
+    for i, k in enumerate(known):
+        if len(k):
+            lengths.setdefault(shingle[i], {}).setdefault(len(k), []).append(i)
 
-    def candidates(grams: np.ndarray):
+    def candidates(grams: np.ndarray, wanted: dict[int, list[int]]):
         """(template, first shingle, end) of every window that shares a band."""
-        for n, members in lengths.items():
+        for n, members in wanted.items():
             step = max(1, n // 4)
             across = -(-(n + step - 1) // step)  # steps in a window
             padded = np.r_[grams, np.full(-len(grams) % step + step * across, np.uint64(0))]
@@ -91,17 +98,19 @@ def _find(templates, percent: int):
     def run(batches):
         for batch in slices(batches, "text", 1 << 20):
             texts = batch["text"].to_pylist()
-            grams, offsets, _ = _grams(texts)
+            words, first = _words(texts)
             hits: list[list] = [[] for _ in texts]
-            for i, start, end in candidates(grams):
-                while start < end:  # a window may span several texts
-                    text = int(np.searchsorted(offsets, start, "right")) - 1
-                    stop = min(end, int(offsets[text + 1]))
-                    inside = np.flatnonzero(np.isin(grams[start:stop], known[i]))
-                    share = len(np.unique(grams[start:stop][inside])) / len(known[i])
-                    if 100 * share >= percent:
-                        hits[text].append((i, start + int(inside[0]) - int(offsets[text]), float(share)))
-                    start = stop
+            for length, wanted in lengths.items():
+                grams, offsets = shingle_hashes(words, first, length)
+                for i, start, end in candidates(grams, wanted):
+                    while start < end:  # a window may span several texts
+                        text = int(np.searchsorted(offsets, start, "right")) - 1
+                        stop = min(end, int(offsets[text + 1]))
+                        inside = np.flatnonzero(np.isin(grams[start:stop], known[i]))
+                        share = len(np.unique(grams[start:stop][inside])) / len(known[i])
+                        if 100 * share >= percent:
+                            hits[text].append((i, start + int(inside[0]) - int(offsets[text]), float(share)))
+                        start = stop
             hits = [_apart(h, known) for h in hits]
             yield pa.record_batch({
                 "doc_id": batch["doc_id"],

@@ -73,18 +73,18 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets)
 
 
-def shingle_hashes(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for every run of SHINGLE words of a text (repeats included) and
-    the n+1 offsets of the texts.  A text of fewer words has one shingle, the
+def shingle_hashes(words: np.ndarray, offsets: np.ndarray, length: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for every run of ``length`` words (SHINGLE at most) of a text,
+    repeats included, and the n+1 offsets of the texts.  A text of fewer words has one shingle, the
     whole sequence; a text without words has none."""
     counts = np.diff(offsets)
-    sizes = np.where(counts >= SHINGLE, counts - SHINGLE + 1, np.minimum(counts, 1))
+    sizes = np.where(counts >= length, counts - length + 1, np.minimum(counts, 1))
     out = np.r_[0, np.cumsum(sizes)]
     text = np.repeat(np.arange(len(counts)), sizes)
     first = offsets[text] + np.arange(out[-1]) - out[text]
     padded = np.r_[words, np.zeros(SHINGLE, np.uint64)]
-    total = np.minimum(counts, SHINGLE)[text].astype(np.uint64)
-    for k in range(SHINGLE):
+    total = np.minimum(counts, length)[text].astype(np.uint64)
+    for k in range(length):
         total += np.where(k < counts[text], padded[first + k], np.uint64(0)) * _TURN[k]
     return mixed(total), out
 

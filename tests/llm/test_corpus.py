@@ -257,6 +257,14 @@ def test_licenses(spark):
     assert [(m.first_word, m.containment) for m in got[1][1]] == [(2, 1.0)]
 
 
+def test_notices_shorter_than_a_shingle(spark):
+    rows = spark.createDataFrame([(1, "one two three four five six. All rights reserved. seven"), (2, "All rights reserved."), (3, "all rights are reserved."),
+                                  (4, "rights reserved.")], "doc_id long, text string")
+    got = by_id(licenses.license_scan(rows), "licenses", "matches")
+    assert {i: v[0] for i, v in got.items()} == {1: ["All rights reserved"], 2: ["All rights reserved"], 3: [], 4: []}
+    assert [(m.first_word, m.containment) for m in got[1][1]] == [(6, 1.0)]
+
+
 def test_stages_accept_empty_tables_and_keep_columns(spark, docs, tmp_path):
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     for rows in (docs, docs.limit(0)):
