@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.exact_dedup import digest
 from tessera.llm.words import mixed, shingle_hashes, shingle_sets, slices, text_buffers, word_hashes
 from tessera.session import stored
 
@@ -51,7 +52,7 @@ def signatures(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _describe(batches):
-    """doc_id, n_shingles, set_id (null without words) and band keys per text."""
+    """doc_id, digest, n_shingles, set_id (null without words) and band keys per text."""
     for batch in slices(batches, "text", 1 << 20):
         hashes, offsets = shingle_hashes(*word_hashes(*text_buffers(batch["text"])))
         sets = [np.unique(hashes[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
@@ -63,7 +64,7 @@ def _describe(batches):
             keys = mixed(keys ^ minima[:, :, r]) + np.uint64(r)
         ends = np.r_[0, np.cumsum(np.where(sizes > 0, BANDS, 0))]
         yield pa.record_batch({
-            "doc_id": batch["doc_id"], "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
+            "doc_id": batch["doc_id"], "digest": batch["digest"], "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
             "set_id": pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
             "keys": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.ravel().view(np.int64))),
         })
@@ -180,8 +181,13 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     take part, but never name a component; where no row of a component has a
     doc_id, component_id is null and all of them are kept.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    described = stored(texts.mapInArrow(_describe, "doc_id long, n_shingles long, set_id binary, keys array<long>"), "sets")
+    return _judged(docs, percent).drop("digest")
+
+
+def _judged(docs: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``near_duplicates`` with the digests of their texts."""
+    texts = docs.select("doc_id", digest(F.col("text")).alias("digest"), F.coalesce("text", F.lit("")).alias("text"))
+    described = stored(texts.mapInArrow(_describe, "doc_id long, digest binary, n_shingles long, set_id binary, keys array<long>"), "sets")
     sets = described.where("set_id IS NOT NULL").groupBy("set_id").agg(
         F.min("doc_id").alias("id"), F.any_value("n_shingles").alias("n"), F.any_value("keys").alias("keys"))
     sets = stored(sets, "distinct-sets")
@@ -210,15 +216,16 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     of_set = grouped.join(roots, "root").select(F.col("node").alias("set_id"), "component_id")
     of_set = sets.select("set_id", "id").join(of_set, "set_id", "left").select(
         "set_id", F.coalesce("component_id", "id").alias("component_id"))
-    joined = described.select("doc_id", "n_shingles", "set_id").join(of_set, "set_id", "left")
+    joined = described.select("doc_id", "digest", "n_shingles", "set_id").join(of_set, "set_id", "left")
     component = F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return joined.select("doc_id", "n_shingles", component.alias("component_id"),
+    return joined.select("doc_id", "digest", "n_shingles", component.alias("component_id"),
                          F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates (the one with
-    the smallest doc_id); all columns stay."""
-    gone = near_duplicates(docs, percent).where("NOT kept").select(F.col("doc_id").alias("gone")).distinct()
-    return (docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"))
-            .join(gone, F.col("id").eqNullSafe(F.col("gone")), "left_anti").select("doc.*"))
+    the smallest doc_id); all columns stay.  Rows are matched by doc_id and
+    text, so a row leaves others without doc_id, or with the same one, alone."""
+    gone = _judged(docs, percent).where("NOT kept").select(F.col("doc_id").alias("i"), F.col("digest").alias("d")).distinct()
+    return (docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), digest(F.col("text")).alias("digest"))
+            .join(gone, F.col("id").eqNullSafe(F.col("i")) & (F.col("digest") == F.col("d")), "left_anti").select("doc.*"))

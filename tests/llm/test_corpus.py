@@ -104,6 +104,17 @@ def test_near_duplicates(docs, texts, percent):
         assert sorted(r.doc_id for r in near_dedup.drop_near_duplicates(docs).collect()) == sorted(set(root.values()))
 
 
+def prose(seed: int, n: int = 60) -> str:
+    return " ".join("".join(random.Random(1000 * seed + k).choices("abcdefgh", k=6)) for k in range(n))
+
+
+def test_near_copies_leave_other_rows_of_their_id_alone(spark):
+    first, second = prose(1), prose(2)
+    rows = [(1, first), (None, first + " x"), (None, prose(3)), (None, prose(4)), (5, second), (6, second + " y"), (6, prose(5))]
+    kept = near_dedup.drop_near_duplicates(frame(spark, rows)).collect()
+    assert sorted(r.text for r in kept) == sorted([first, second, prose(3), prose(4), prose(5)])
+
+
 def test_blocks_of_a_large_bucket_lose_no_link(docs, texts, monkeypatch):
     whole = by_id(near_dedup.near_duplicates(docs), "component_id")
     monkeypatch.setattr(near_dedup, "BLOCK_SETS", 2)
