@@ -71,7 +71,16 @@ def _describe(batches):
 
 
 def _read_sets(batches):
+    """The shingles of each set; rows that repeat a doc_id and its text give one."""
+    seen: set[bytes] = set()
     for batch in slices(batches, "text", 1 << 20):
+        new = []
+        for i, set_id in enumerate(batch["set_id"].to_pylist()):
+            if set_id not in seen:
+                seen.add(set_id)
+                new.append(i)
+        if len(new) < batch.num_rows:
+            batch = batch.take(pa.array(new, pa.int64()))
         yield pa.record_batch({"set_id": batch["set_id"],
                                "shingles": pa.array([s.tobytes() for s in shingle_sets(batch["text"])], pa.binary())})
 
@@ -126,7 +135,7 @@ def _link(percent: int):
     fewest = fewest_matches(percent)
 
     def run(batches):
-        held, current = [], None
+        held, known, current = [], set(), None
 
         def finish():
             found = links_within([np.frombuffer(r[2], np.uint64) for r in held], np.array([r[0] for r in held]), percent, fewest)
@@ -139,8 +148,10 @@ def _link(percent: int):
                 if (key, left, right) != current:
                     if len(held) > 1:
                         yield finish()
-                    held, current = [], (key, left, right)
-                held.append(row)
+                    held, known, current = [], set(), (key, left, right)
+                if row[1] not in known:  # several tasks may have read the same set
+                    known.add(row[1])
+                    held.append(row)
         if len(held) > 1:
             yield finish()
 
@@ -179,7 +190,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     smallest doc_id reachable over links) and kept (doc_id is that one).  A
     text without words (or null) is linked with nothing.  Rows without doc_id
     take part, but never name a component; where no row of a component has a
-    doc_id, component_id is null and all of them are kept.
+    doc_id, component_id is null and all of them are kept.  A doc_id may stand
+    for several texts: each set is read from one text, found by both.
     """
     return _judged(docs, percent).drop("digest")
 
@@ -189,8 +201,8 @@ def _judged(docs: DataFrame, percent: int) -> DataFrame:
     texts = docs.select("doc_id", digest(F.col("text")).alias("digest"), F.coalesce("text", F.lit("")).alias("text"))
     described = stored(texts.mapInArrow(_describe, "doc_id long, digest binary, n_shingles long, set_id binary, keys array<long>"), "sets")
     sets = described.where("set_id IS NOT NULL").groupBy("set_id").agg(
-        F.min("doc_id").alias("id"), F.any_value("n_shingles").alias("n"), F.any_value("keys").alias("keys"))
-    sets = stored(sets, "distinct-sets")
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")).alias("first"), F.any_value("n_shingles").alias("n"), F.any_value("keys").alias("keys"))
+    sets = stored(sets.select("set_id", F.col("first.doc_id").alias("id"), F.col("first.digest").alias("source"), "n", "keys"), "distinct-sets")
 
     members = sets.select("set_id", "n", F.posexplode("keys").alias("band", "key"))
     buckets = members.groupBy("band", "key").agg(
@@ -205,8 +217,8 @@ def _judged(docs: DataFrame, percent: int) -> DataFrame:
         "set_id", F.col("key"), F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"),
         (F.col("own") > F.col("other")).cast("int").alias("side")), "buckets")
 
-    wanted = dealt.select("set_id").distinct().join(sets.select("set_id", "id"), "set_id")
-    chosen = (texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("id"))).select("set_id", "text")
+    wanted = dealt.select("set_id").distinct().join(sets.select("set_id", "id", "source"), "set_id")
+    chosen = (texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("source"))).select("set_id", "text")
               .mapInArrow(_read_sets, "set_id binary, shingles binary"))
     tasks = dealt.join(chosen, "set_id").repartition("key", "left", "right").sortWithinPartitions("key", "left", "right")
     grouped = components(tasks.mapInArrow(_link(percent), "a binary, b binary"))

@@ -115,6 +115,16 @@ def test_near_copies_leave_other_rows_of_their_id_alone(spark):
     assert sorted(r.text for r in kept) == sorted([first, second, prose(3), prose(4), prose(5)])
 
 
+@pytest.mark.parametrize("shared", [None, 7])
+def test_links_are_confirmed_on_the_text_of_the_set(spark, shared):
+    text = prose(1)
+    related = " ".join(text.split()[:50] + prose(2).split()[:10])  # similarity 0.7: a candidate, no near copy
+    rows = frame(spark, [(1, text), (shared, text + " x"), (shared, text + " x"), (shared, related)])
+    got = near_dedup.near_duplicates(rows).collect()
+    assert sorted((r.n_shingles, r.component_id, r.kept) for r in got if r.n_shingles == 57) == [(57, 1, False)] * 2
+    assert {(r.doc_id, r.component_id, r.kept) for r in got if r.n_shingles == 56} == {(1, 1, True), (shared, shared, True)}
+
+
 def test_blocks_of_a_large_bucket_lose_no_link(docs, texts, monkeypatch):
     whole = by_id(near_dedup.near_duplicates(docs), "component_id")
     monkeypatch.setattr(near_dedup, "BLOCK_SETS", 2)
