@@ -29,12 +29,17 @@ from tessera.llm.words import slices
 TRAIN_PAGES = 1000
 ADJACENT, SAME_PARENT = 0.3, 0.3
 
-# Never text of the page: code, form fields, embedded media, metadata.
-SILENT = frozenset("head script style template noscript iframe object svg math canvas audio video "
-                   "form button select textarea input".split())
+# Never text of the page: code, form controls, embedded media, metadata, and
+# the source of a formula that stands beside the formula itself.
+SILENT = frozenset("head script style template noscript iframe object svg canvas audio video "
+                   "button select datalist textarea input annotation annotation-xml".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rp rt "
-                   "s samp small span strike strong sub sup time tt u var wbr br".split())
+                   "s samp small span strike strong sub sup time tt u var wbr br "
+                   # formulas
+                   "math semantics annotation annotation-xml maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover "
+                   "mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr "
+                   "munder munderover".split())
 SIDE = frozenset("nav footer aside menu dialog".split())
 MAIN = frozenset("article main".split())
 SIDE_WORDS = re.compile(
@@ -49,8 +54,10 @@ NOTICE = re.compile(r"©|\(c\) ?\d{4}|all rights reserved|cookies|privacy policy
                     r"advertisement|sponsored", re.I)
 
 # Prior weights: bias, in a main part, in a side part, share of link text,
-# length, ends like a sentence, heading or paragraph, list item or cell, notice.
-PRIOR = np.array([-0.5, 3.0, -7.0, -3.0, 1.0, 1.0, 0.7, -0.5, -3.0])
+# length, ends like a sentence, heading or paragraph, list item or cell, notice,
+# in a form.  A form counts by the share of the page's text outside it: a form
+# around the whole page says nothing about its blocks.
+PRIOR = np.array([-0.5, 3.0, -7.0, -3.0, 1.0, 1.0, 0.7, -0.5, -3.0, -4.0])
 
 
 def _place(tag: str, attrs: list, in_main: bool) -> tuple[bool, bool]:
@@ -68,21 +75,21 @@ def _place(tag: str, attrs: list, in_main: bool) -> tuple[bool, bool]:
 
 
 class _Blocks(HTMLParser):
-    """Collects blocks of text: (text, characters in links, tag, parent's number, in main part, in side part)."""
+    """Collects blocks of text: (text, characters in links, tag, parent's number, in main part, in side part, form's number or 0)."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         # Open elements: tag, silent, main, side, link, and the nearest element
-        # that is not inline: its tag, its number and its parent's number.
-        self.open = [("", False, False, False, False, "", 0, 0)]
+        # that is not inline: its tag, its number and its parent's number; last, the form's number.
+        self.open = [("", False, False, False, False, "", 0, 0, 0)]
         self.tags: dict[str, int] = {}
         self.count, self.blocks, self.parts, self.linked = 0, [], [], 0
 
     def finish(self):
         text = " ".join("".join(self.parts).split())
         if text:
-            _, _, main, side, _, tag, _, parent = self.open[-1]
-            self.blocks.append((text, self.linked, tag, parent, main, side))
+            _, _, main, side, _, tag, _, parent, form = self.open[-1]
+            self.blocks.append((text, self.linked, tag, parent, main, side, form))
         self.parts, self.linked = [], 0
 
     def leave(self, depth: int):
@@ -105,13 +112,14 @@ class _Blocks(HTMLParser):
                 depth -= 1
             if self.open[depth][0] == "p":
                 self.leave(depth)
-        _, silent, main, side, link, holder, number, parent = self.open[-1]
+        _, silent, main, side, link, holder, number, parent, form = self.open[-1]
         opens_main, opens_side = _place(tag, attrs, main)
         silent = silent or tag in SILENT or any(k == "hidden" for k, _ in attrs)
         if not inline:
             self.count += 1
             holder, number, parent = tag, self.count, number
-        self.open.append((tag, silent, main or opens_main, side or opens_side, link or tag == "a", holder, number, parent))
+            form = number if tag == "form" else form
+        self.open.append((tag, silent, main or opens_main, side or opens_side, link or tag == "a", holder, number, parent, form))
         self.tags[tag] = self.tags.get(tag, 0) + 1
 
     def handle_endtag(self, tag):
@@ -140,10 +148,14 @@ def blocks_of(html: str) -> list[tuple]:
 
 def looks(blocks: list[tuple]) -> np.ndarray:
     """The classifier's inputs, one row per block."""
+    held: dict[int, int] = {}
+    for block in blocks:
+        held[block[6]] = held.get(block[6], 0) + len(block[0])
+    total = sum(held.values())
     return np.array([(1.0, main, side, min(1.0, linked / len(text)), min(1.0, np.log1p(len(text)) / 5), text[-1] in ".!?…:\"'”",
                       tag in ("p", "h1", "h2", "h3", "h4", "blockquote", "pre"), tag in ("li", "td", "th", "dt", "dd"),
-                      len(text) < 200 and bool(NOTICE.search(text)))
-                     for text, linked, tag, _, main, side in blocks], float).reshape(-1, len(PRIOR))
+                      len(text) < 200 and bool(NOTICE.search(text)), form and 1 - held[form] / total)
+                     for text, linked, tag, _, main, side, form in blocks], float).reshape(-1, len(PRIOR))
 
 
 def content_side(gain: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -227,7 +239,8 @@ def _marked(batches):
     """Inputs and labels of blocks whose place tells what they are."""
     for batch in slices(batches, "html"):
         inputs = np.concatenate([looks(blocks_of(h)) for h in batch["html"].to_pylist()])
-        inputs = inputs[(inputs[:, 1] + inputs[:, 2]) > 0]
+        # A form within an article is no sure part of it.
+        inputs = inputs[((inputs[:, 1] + inputs[:, 2]) > 0) & (inputs[:, 9] < 0.5)]
         yield pa.record_batch({"label": pa.array((inputs[:, 2] == 0).astype(float)), "inputs": pa.array(list(inputs), pa.list_(pa.float64()))})
 
 

@@ -258,6 +258,17 @@ def test_main_text(spark):
     assert got == {1: (text, len(text)), 2: ("", 0), 3: ("", 0), None: ("Only a plain sentence stands here.", 34)}
 
 
+def test_page_inside_one_form_and_formulas():
+    body = "<h1>The river</h1><p>The river was cold and wide in the spring of that year.</p><p>Nobody crossed it before the summer came.</p>"
+    text = "The river\nThe river was cold and wide in the spring of that year.\nNobody crossed it before the summer came."
+    search = "<div class='search'><label>Find</label><input name='q'><select><option>All</option></select><button>Go</button></div>"
+    assert html_text.main_text(f"<body><form id='form1' method='post'>{search}<div>{body}</div></form></body>") == text
+    assert html_text.main_text(f"<body><div>{body}</div><form><p>Your name</p><input><p>Your comment</p></form></body>") == text
+    formula = ("<math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup></mrow>"
+               "<annotation encoding='application/x-tex'>E=mc^2</annotation></semantics></math>")
+    assert html_text.main_text(f"<article><p>It says {formula} for bodies at rest.</p></article>") == "It says E=mc2 for bodies at rest."
+
+
 def test_minimum_cut():
     rng = random.Random(1)
     for _ in range(200):
