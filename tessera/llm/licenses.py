@@ -9,12 +9,18 @@ bands of one minimum hash then retrieve the template with a probability above
 
 A template of fewer than five words is one shingle of its own length, and is
 looked up among all runs of so many words.
+
+Only letters and digits count: punctuation is taken out of words, and comment
+signs at the start of a line are no words.
 """
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,9 +54,15 @@ TEMPLATES = (
 )
 
 
-def _words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes and the offsets of the texts' first words."""
-    return word_hashes(*text_buffers(pa.array(texts, pa.string())))
+def _plain(texts: pa.Array) -> pa.Array:
+    """The texts with nothing but letters, digits and white space."""
+    return pc.replace_substring_regex(texts, r"[^\p{L}\p{M}\p{N} \t-\r]+", "")
+
+
+def _places(text: str) -> np.ndarray:
+    """The number that each word with letters or digits has among all words of the text."""
+    words = pa.array(re.findall(r"[^ \t-\r]+", text), pa.string())
+    return np.flatnonzero(pc.not_equal(_plain(words), "").to_numpy(zero_copy_only=False))
 
 
 def _apart(found: list[tuple], known: list[np.ndarray]) -> list[tuple]:
@@ -66,7 +78,7 @@ def _apart(found: list[tuple], known: list[np.ndarray]) -> list[tuple]:
 
 
 def _find(templates, percent: int):
-    words, first = _words([t for _, t in templates])
+    words, first = word_hashes(*text_buffers(_plain(pa.array([t for _, t in templates], pa.string()))))
     shingle = np.minimum(np.diff(first), SHINGLE).tolist()  # words in a template's shingles
     known = [np.unique(shingle_hashes(words[a:b], np.array([0, b - a]))[0]) for a, b in zip(first[:-1], first[1:])]
     minima = [(k * _TURNS[:, None]).min(axis=1) for k in known]
@@ -97,9 +109,8 @@ def _find(templates, percent: int):
 
     def run(batches):
         for batch in slices(batches, "text", 1 << 20):
-            texts = batch["text"].to_pylist()
-            words, first = _words(texts)
-            hits: list[list] = [[] for _ in texts]
+            words, first = word_hashes(*text_buffers(_plain(batch["text"])))
+            hits: list[list] = [[] for _ in range(batch.num_rows)]
             for length, wanted in lengths.items():
                 grams, offsets = shingle_hashes(words, first, length)
                 for i, start, end in candidates(grams, wanted):
@@ -112,6 +123,10 @@ def _find(templates, percent: int):
                             hits[text].append((i, start + int(inside[0]) - int(offsets[text]), float(share)))
                         start = stop
             hits = [_apart(h, known) for h in hits]
+            for text, found in enumerate(hits):
+                if found:
+                    places = _places(batch["text"][text].as_py())
+                    hits[text] = [(i, int(places[place]), share) for i, place, share in found]
             yield pa.record_batch({
                 "doc_id": batch["doc_id"],
                 "licenses": pa.array([sorted({templates[i][0] for i, _, _ in h}) for h in hits], pa.list_(pa.string())),

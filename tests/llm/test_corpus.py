@@ -297,6 +297,20 @@ def test_notices_shorter_than_a_shingle(spark):
     assert [(m.first_word, m.containment) for m in got[1][1]] == [(6, 1.0)]
 
 
+def test_notices_in_comments_and_without_full_stop(spark):
+    def comment(text, sign):
+        words = text.split()
+        return "\n".join(sign + " ".join(words[k : k + 8]) for k in range(0, len(words), 8))
+
+    apache, gpl = licenses.TEMPLATES[4][1], licenses.TEMPLATES[6][1]
+    rows = spark.createDataFrame([(1, comment(apache, "# ")), (2, "/*\n" + comment(gpl, " * ") + "\n */"), (3, "Licensed under the Apache License, Version 2.0"),
+                                  (4, apache.replace('"', "\u201d")), (5, "# --\n# All rights reserved")], "doc_id long, text string")
+    got = by_id(licenses.license_scan(rows), "licenses", "matches")
+    assert {i: v[0] for i, v in got.items()} == {1: ["Apache-2.0"], 2: ["GPL-3.0-or-later"], 3: ["Apache-2.0"], 4: ["Apache-2.0"], 5: ["All rights reserved"]}
+    assert all(m.containment == 1 for i in (1, 2, 3, 5) for m in got[i][1] if m.template in (3, 4, 6, 11) and (i, m.template) != (1, 3))
+    assert got[5][1][0].first_word == 3
+
+
 def test_stages_accept_empty_tables_and_keep_columns(spark, docs, tmp_path):
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     for rows in (docs, docs.limit(0)):
