@@ -1,9 +1,11 @@
 """Document fingerprints by winnowing.
 
-Every run of ``GRAM`` words is hashed, and of every ``WINDOW`` consecutive
+Every run of ``GRAM`` characters is hashed, and of every ``WINDOW`` consecutive
 hashes the smallest is kept, the rightmost one on a tie, with its position.
-Two texts that share ``GRAM + WINDOW - 1`` consecutive words therefore share a
-fingerprint entry, and the positions say where.
+Two texts that share ``GRAM + WINDOW - 1`` consecutive characters therefore
+share a fingerprint entry, and the positions say where.  Characters serve short
+texts and languages written without spaces as well as long ones.  A run of
+white space counts as one space, and none at either end of a text.
 
 An entry is one long: 32 bits of hash above 31 bits that count positions
 backwards, so the plain minimum of a window prefers the rightmost of equal
@@ -13,15 +15,16 @@ hashes.  All steps are DataFrame functions.
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Words in a gram, and grams in a window; both are powers of two.
-GRAM = 4
-WINDOW = 16
+from tessera.llm.exact_dedup import normalised
+
+# Characters in a gram, and grams in a window (a power of two).
+GRAM = 8
+WINDOW = 8
 _PLACES = 1 << 31
 
 # Documents are cut into id ranges of about this many rows to find neighbours,
@@ -32,29 +35,27 @@ MAX_RANGES = 50_000
 
 def entries(text) -> F.Column:
     """The fingerprint entries of ``text`` in order (empty for a text without
-    words).  A text of fewer than GRAM words counts as one gram."""
-    words = F.filter(F.split(text, r"[ \t-\r]+"), lambda w: w != "")
-
-    def joined(step, combine):
-        """Combines each element with the one ``step`` places on; at the end
-        there is none, and null takes its place."""
-        return lambda x: F.zip_with(x, F.slice(x, step + 1, F.size(x)), lambda a, b: combine(a, b))
+    words).  A text of fewer than GRAM characters counts as one gram."""
+    # Four bytes a character, so that a gram is cut out without a search for its start.
+    codes = F.encode(F.trim(normalised(text)), "UTF-32")
 
     def grams(x):
-        # Spans grow by doubling: pairs of words, then pairs of pairs.
-        return F.slice(reduce(_with, [joined(1 << k, F.hash) for k in range(GRAM.bit_length() - 1)], x),
-                       1, F.greatest(F.size(x) - (GRAM - 1), F.lit(1)))
+        last = F.greatest(F.floor(F.octet_length(x) / 4).cast("int") - GRAM, F.lit(0))
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.shiftleft(
+            F.hash(F.substring(x, i * 4 + 1, F.lit(4 * GRAM))).cast("long") + F.lit(_PLACES), 31) + (F.lit(_PLACES - 1) - i))
 
-    def least(x):
-        return F.slice(reduce(_with, [joined(1 << k, F.least) for k in range(WINDOW.bit_length() - 1)], x),
-                       1, F.greatest(F.size(x) - (WINDOW - 1), F.lit(1)))
+    def spanned(step):
+        """The lesser of each element and the one ``step`` places on; at the end
+        there is none, and null takes its place."""
+        return lambda x: F.zip_with(x, F.slice(x, step + 1, F.size(x)), lambda a, b: F.least(a, b))
 
-    def placed(x):
-        return F.transform(x, lambda h, i: F.shiftleft(h.cast("long") + F.lit(_PLACES), 31) + (F.lit(_PLACES - 1) - i))
+    def least(x):
+        for k in range(WINDOW.bit_length() - 1):
+            x = _with(x, spanned(1 << k))
+        return _with(x, lambda y: F.slice(y, 1, F.greatest(F.size(y) - (WINDOW - 1), F.lit(1))))
 
     none = F.array().cast("array<bigint>")
-    return _with(words, lambda w: F.when(
-        F.size(w) > 0, F.array_distinct(_with(_with(grams(w), placed), least))).otherwise(none))
+    return F.array_distinct(_with(codes, lambda x: F.when(F.octet_length(x) > 0, least(grams(x))).otherwise(none)))
 
 
 def _with(value, body) -> F.Column:
@@ -74,7 +75,7 @@ def as_text(fingerprint) -> F.Column:
     return F.array_join(F.transform(fingerprint, lambda e: F.hex(e)), " ")
 
 
-def with_next(rows: DataFrame, id_col: str, order_col: str, *carried: str) -> DataFrame:
+def with_next(rows: DataFrame, id_col: str, order_col: str, *carried: str, **made: F.Column) -> DataFrame:
     """Adds ``next_<column>`` for each carried column: its value in the row that
     follows by descending id; the first row follows the last.
 
@@ -82,7 +83,8 @@ def with_next(rows: DataFrame, id_col: str, order_col: str, *carried: str) -> Da
     are windows of their own.  The lowest row of a range is also sent to the
     range below, where it stands first and meets its neighbour; the lowest of
     all goes to the topmost range.  So rows are shuffled once, and no task
-    orders the whole table.
+    orders the whole table.  The columns ``made`` are computed after the
+    shuffle, once a row, and carried too.
     """
     key = F.coalesce(F.col(id_col), F.lit(-(1 << 63)))
     n = rows.count()
@@ -101,9 +103,11 @@ def with_next(rows: DataFrame, id_col: str, order_col: str, *carried: str) -> Da
     own = F.struct(F.col("_range").alias("range"), F.lit(0).alias("head"))
     below = F.struct(((F.col("_range") + (count - 1)) % count).alias("range"), F.lit(1).alias("head"))
     sent = placed.withColumn("_to", F.explode(F.when(F.col("_lowest"), F.array(own, below)).otherwise(F.array(own))))
-    order = Window.partitionBy("_to.range").orderBy(F.desc("_to.head"), F.desc("_key"), order_col)
-    return (sent.withColumns({f"next_{c}": F.lead(c).over(order) for c in carried})
-            .where((F.col("_to.head") == 1) | ~F.col("_lowest")).drop("_key", "_range", "_lowest", "_to"))
+    sent = sent.withColumns({"_part": F.col("_to.range"), "_head": F.col("_to.head")}).drop("_to", "_range")
+    order = [F.desc("_head"), F.desc("_key"), F.asc(order_col)]
+    dealt = sent.repartition("_part").sortWithinPartitions("_part", *order).withColumns(made)
+    return (dealt.withColumns({f"next_{c}": F.lead(c).over(Window.partitionBy("_part").orderBy(*order)) for c in (*carried, *made)})
+            .where((F.col("_head") == 1) | ~F.col("_lowest")).drop("_key", "_lowest", "_part", "_head"))
 
 
 def edit_fingerprints(docs: DataFrame) -> DataFrame:
@@ -116,11 +120,11 @@ def edit_fingerprints(docs: DataFrame) -> DataFrame:
     to the next document's (near_next).  A null text counts as empty.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("lot")).withColumn("marks", entries(F.col("text")))
+    rows = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("lot"))
     n, cut = F.char_length("text"), F.floor(F.char_length("text") / 3).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), n - cut), F.substring(F.col("next_text"), F.lit(1), cut))
     return (
-        with_next(rows, "doc_id", "lot", "text", "marks")
+        with_next(rows, "doc_id", "lot", "text", marks=entries(F.col("text")))
         .withColumn("n_chars", n.cast("long")).withColumn("edited", edited)
         .withColumn("edited_marks", entries(F.col("edited")))
         .select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),

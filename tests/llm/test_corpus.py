@@ -148,12 +148,18 @@ def test_edit_fingerprints(docs, texts):
 def test_shared_passages_share_a_fingerprint_entry(spark):
     rng = random.Random(2)
     draw = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
-    passage = draw(winnowing.GRAM + winnowing.WINDOW - 1)
+    passage = "".join(rng.choices("abcdefgh", k=winnowing.GRAM + winnowing.WINDOW - 1))
     rows = spark.createDataFrame([(i, f"{draw(30)} {passage} {draw(i)}") for i in range(20)], "doc_id long, text string")
     marks = [{e >> 31 for e in r[0]} for r in rows.select(winnowing.entries(rows.text)).collect()]
     assert set.intersection(*marks)
 
 
+def test_short_texts_and_texts_without_spaces_stay_like_their_edits(spark):
+    short = [(3, "The river was cold and wide."), (2, "Nobody crossed it before the summer came."), (1, "春天的河水又冷又宽，夏天到来之前没有人渡过它。")]
+    got = winnowing.edit_fingerprints(spark.createDataFrame(short, "doc_id long, text string")).collect()
+    assert len(got) == 3 and all(0 < r.near_edited < 1 for r in got)
+
+
 def test_repeated_strings(docs, texts):
     first, want = {}, {}
     raw = {i: (t or "").encode() for i, t in texts.items()}
