@@ -96,7 +96,8 @@ def search(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:
 
     lot = F.xxhash64("vec_id")
     columns = ["vec_id", "embedding", "pivots"]
-    shard, block = F.pmod(lot, F.lit(shards)), F.pmod(F.shiftright(lot, 20), F.lit(blocks))
+    # Both sides' keys need one type: Spark deals out an int and an equal bigint differently.
+    shard, block = F.pmod(lot, F.lit(shards)).cast("int"), F.pmod(F.shiftright(lot, 20), F.lit(blocks)).cast("int")
     held = index.select(*columns, shard.alias("shard"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
     asking = index.where("asks").select(
         *columns, F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), block.alias("block"))

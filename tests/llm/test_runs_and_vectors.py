@@ -94,7 +94,19 @@ def vectors(spark):
     return entries.astype(np.float64), spark.createDataFrame(rows, VECTORS).repartition(5)
 
 
-def test_neighbours_match_a_full_comparison(vectors):
+@pytest.fixture
+def many_partitions(spark):
+    """As on a cluster, where each shard may be a partition of its own."""
+    changed = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in changed}
+    for k, v in changed.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def test_neighbours_match_a_full_comparison(vectors, many_partitions):
     entries, frame = vectors
     found = {}
     for r in neighbours.search(frame, frame.vec_id % 20 == 0).collect():
