@@ -156,15 +156,33 @@ def parse_spatialite(buf: bytes):
     else:
         raise GeometryError(f"unknown byte order flag {view[1]}")
     parts: list = []
-    code, pos = _read_sl(view, 39, end, parts, 0)
+    code, pos, open_ = None, 39, []  # open_: [type, members left]
+    while code is None or open_:
+        if open_:
+            _need(view, pos, 1)
+            if view[pos] != SL_ENTITY:
+                raise GeometryError("missing collection entity marker")
+            pos += 1
+        cls, members, pos = _read_sl(view, pos, end, parts)
+        if code is None:
+            code = cls
+        else:
+            holder = open_[-1]
+            if holder[0] != 7 and cls % 1000 != holder[0] - 3:
+                raise GeometryError(f"class {cls} inside class {holder[0]}")
+            holder[1] -= 1
+        if members is not None:
+            open_.append([cls % 1000, members])
+        while open_ and not open_[-1][1]:
+            open_.pop()
     if pos != len(view) - 1:
         raise GeometryError(f"{len(view) - 1 - pos} trailing bytes")
     return code % 1000, parts
 
 
-def _read_sl(view, pos, end, parts, depth):
-    if depth > 32:
-        raise GeometryError("collections nested too deeply")
+def _read_sl(view, pos, end, parts):
+    """Reads one geometry, but of a collection only its start.  Returns its
+    class, the collection's number of members (else None) and where it ends."""
     _need(view, pos, 4)
     (cls,) = struct.unpack_from(end + "I", view, pos)
     pos += 4
@@ -224,14 +242,9 @@ def _read_sl(view, pos, end, parts, depth):
         if rings:
             parts.append((3, rings))
     else:
-        for _ in range(count()):
-            _need(view, pos, 1)
-            if view[pos] != SL_ENTITY:
-                raise GeometryError("missing collection entity marker")
-            sub, pos = _read_sl(view, pos + 1, end, parts, depth + 1)
-            if base != 7 and sub % 1000 != base - 3:
-                raise GeometryError(f"class {sub} inside class {base}")
-    return code, pos
+        members = count()
+        return code, members, pos
+    return code, None, pos
 
 
 # ---------------------------------------------------------------- WKT reading
@@ -341,6 +354,8 @@ class _WktReader:
         if tok[0] == "w" and tok[1] in ("Z", "M", "ZM"):
             self.i += 1
             ndim = 2 + len(tok[1])
+        if base == 1 and ndim != 2:
+            raise GeometryError("a point has two coordinates")
         if self.is_empty():
             return base, False
         if base == 1:

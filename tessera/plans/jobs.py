@@ -21,6 +21,7 @@ from tessera.operators import catalog as Cat
 from tessera.operators import edits as Ed
 from tessera.operators import features as Fe
 from tessera.operators import ledger as L
+from tessera.operators import shape_joins as SJ
 from tessera.operators import tiles as O
 from tessera.plans import edit_jobs as EJ
 from tessera.plans import ingest as I
@@ -28,7 +29,7 @@ from tessera.plans import tile_query as TQ
 from tessera.plans import tile_steps as TS
 from tessera.session import read_table, scratch_path, stored
 from tessera.sources.store import next_version, publish
-from tessera.sources.layers import feature_layer, layer_scan as _layer_scan, parse_layer, point_lonlat
+from tessera.sources.layers import feature_layer, layer_scan as _layer_scan, parse_layer, point_lonlat, readable
 
 # Query box used by the box-filter reports, in EPSG:3857 metres (x1, y1, x2, y2).
 REPORT_BOX = (3040000.0, 5330000.0, 3070000.0, 5360000.0)
@@ -371,6 +372,23 @@ def place_extent_by_country(spark: SparkSession, base: str) -> DataFrame:
     return A.place_extent_by_country(pts)
 
 
+def place_land_join(spark: SparkSession, base: str) -> DataFrame:
+    """The land features each place stands on, by their true shape."""
+    places, _ = I.place_layer(_t(spark, base, "populated_places"))
+    land = readable(parse_layer(_t(spark, base, "land_polygons").select("fid", "featurecla", "geom"), "wkb"))
+    return SJ.points_in_polygons(places.withColumnRenamed("fid", "place_fid"), land.withColumnRenamed("fid", "land_fid"),
+                                 ["place_fid", "name"], ["land_fid", "featurecla"]).select("place_fid", "land_fid", "name", "featurecla")
+
+
+def place_nearest_road(spark: SparkSession, base: str) -> DataFrame:
+    """The nearest road to each place and its distance in EPSG:3857 metres."""
+    places = stored(I.place_layer(_t(spark, base, "populated_places"))[0].select("fid", "x", "y"), "places")
+    roads = _t(spark, base, "road_lines")
+    near = SJ.nearest_lines(places, readable(parse_layer(roads.select("fid", "geom"), "wkb"))).withColumnRenamed("fid", "road_fid")
+    named = near.join(roads.select(F.col("fid").alias("road_fid"), F.col("name").alias("road_name")), "road_fid")
+    return places.join(named, ["x", "y"], "left").select("fid", "road_fid", "distance", "road_name")
+
+
 def sorted_limit(spark: SparkSession, base: str) -> DataFrame:
     """The 1000 most populous places (population desc, name, id)."""
     places = _t(spark, base, "populated_places")
