@@ -563,7 +563,7 @@ def iter_geoms(arr, to_pixels=None):
 # ---------------------------------------------------------------- clipping
 
 
-def _clip_line_small(xs: list, ys: list, lo: float, hi: float) -> list:
+def _clip_line_small(xs: list, ys: list, xlo: float, ylo: float, xhi: float, yhi: float) -> list:
     """Liang-Barsky with plain Python floats; same pieces as ``clip_line``."""
     pieces = []
     cur = None
@@ -572,7 +572,7 @@ def _clip_line_small(xs: list, ys: list, lo: float, hi: float) -> list:
         x0, y0 = xs[i], ys[i]
         dx, dy = xs[i + 1] - x0, ys[i + 1] - y0
         t0, t1, ok = 0.0, 1.0, True
-        for p, q in ((-dx, x0 - lo), (dx, hi - x0), (-dy, y0 - lo), (dy, hi - y0)):
+        for p, q in ((-dx, x0 - xlo), (dx, xhi - x0), (-dy, y0 - ylo), (dy, yhi - y0)):
             if p == 0:
                 if q < 0:
                     ok = False
@@ -600,8 +600,8 @@ def _clip_line_small(xs: list, ys: list, lo: float, hi: float) -> list:
     for piece in pieces:
         kept = []
         for x, y in piece:
-            x = lo if x < lo else (hi if x > hi else x)
-            y = lo if y < lo else (hi if y > hi else y)
+            x = xlo if x < xlo else (xhi if x > xhi else x)
+            y = ylo if y < ylo else (yhi if y > yhi else y)
             if not kept or kept[-1] != (x, y):
                 kept.append((x, y))
         if len(kept) >= 2:
@@ -615,28 +615,34 @@ _SMALL = 48
 
 
 def clip_line(pts: np.ndarray, lo: float, hi: float) -> list:
-    """Liang-Barsky clip of a polyline to the closed square [lo, hi]^2.
+    """``clip_line_to_box`` for the closed square [lo, hi]^2."""
+    return clip_line_to_box(pts, lo, lo, hi, hi)
+
+
+def clip_line_to_box(pts: np.ndarray, xlo: float, ylo: float, xhi: float, yhi: float) -> list:
+    """Liang-Barsky clip of a polyline to a closed box.
 
     Returns the pieces in order along the line; pieces of zero length (a
-    line that only touches the square) are dropped.
+    line that only touches the box) are dropped.
     """
     n = len(pts)
     if n <= 1:
         return []
-    if pts.min() >= lo and pts.max() <= hi:
+    xs, ys = pts[:, 0], pts[:, 1]
+    if xs.min() >= xlo and xs.max() <= xhi and ys.min() >= ylo and ys.max() <= yhi:
         keep = np.ones(n, dtype=bool)
         keep[1:] = np.any(pts[1:] != pts[:-1], axis=1)
         inside = pts[keep]
         return [inside] if len(inside) >= 2 else []
     if n <= _SMALL:
-        return _clip_line_small(pts[:, 0].tolist(), pts[:, 1].tolist(), lo, hi)
+        return _clip_line_small(xs.tolist(), ys.tolist(), xlo, ylo, xhi, yhi)
     p0 = pts[:-1]
     d = pts[1:] - p0
     t0 = np.zeros(n - 1)
     t1 = np.ones(n - 1)
     ok = np.ones(n - 1, dtype=bool)
     with np.errstate(divide="ignore", invalid="ignore"):
-        for axis in (0, 1):
+        for axis, lo, hi in ((0, xlo, xhi), (1, ylo, yhi)):
             dv = d[:, axis]
             for p, q in ((-dv, p0[:, axis] - lo), (dv, hi - p0[:, axis])):
                 zero = p == 0
@@ -662,7 +668,7 @@ def clip_line(pts: np.ndarray, lo: float, hi: float) -> list:
         pieces.append(cur)
     out = []
     for piece in pieces:
-        arr = np.clip(np.asarray(piece, dtype=np.float64), lo, hi)
+        arr = np.clip(np.asarray(piece, dtype=np.float64), (xlo, ylo), (xhi, yhi))
         keep = np.ones(len(arr), dtype=bool)
         keep[1:] = np.any(arr[1:] != arr[:-1], axis=1)
         arr = arr[keep]
@@ -749,6 +755,30 @@ def clip_ring(ring: np.ndarray, xlo: float, ylo: float, xhi: float, yhi: float)
     return np.vstack([r, r[:1]])
 
 
+def without_spikes(ring: np.ndarray, xlo: float, ylo: float, xhi: float, yhi: float) -> np.ndarray:
+    """A clipped ring without the stretches that run along the box's border and
+    straight back.  They hold no area but would widen the ring's envelope."""
+    def turns_back(a, b, c):
+        return any(a[k] == b[k] == c[k] in sides and (b[1 - k] - a[1 - k]) * (c[1 - k] - b[1 - k]) <= 0
+                   for k, sides in ((0, (xlo, xhi)), (1, (ylo, yhi))))
+
+    points = [tuple(p) for p in ring[:-1].tolist()]
+    # A spike may hold the first vertex: look again from another start until none is left.
+    while True:
+        kept: list = []
+        for p in points:
+            while len(kept) > 1 and turns_back(kept[-2], kept[-1], p):
+                kept.pop()
+            if not kept or kept[-1] != p:
+                kept.append(p)
+        again = kept[len(kept) // 2 :] + kept[: len(kept) // 2]
+        if len(kept) == len(points) and not turns_back(kept[-2], kept[-1], kept[0]) and not turns_back(kept[-1], kept[0], kept[1]):
+            return np.array([*kept, kept[0]])
+        if len(kept) < 3:
+            return np.empty((0, 2))
+        points = again
+
+
 def ring_area(ring: np.ndarray) -> float:
     """Signed shoelace area (anticlockwise positive) of a closed ring."""
     if len(ring) < 4:

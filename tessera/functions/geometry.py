@@ -307,28 +307,26 @@ def line_length(points) -> Column:
 
 
 def clip_to_box(geom, xlo: float, ylo: float, xhi: float, yhi: float) -> Column:
-    """Intersects polygon parts with a fixed box (other parts pass through
-    when inside it); parts whose shell vanishes are dropped."""
+    """Intersects every part with a fixed box.  A line may fall into several
+    parts; lines without length and polygon parts without area are dropped."""
+
+    def clipped(kind, rings):
+        if kind == 1:
+            (x, y), = rings[0]
+            return [(1, rings)] if xlo <= x <= xhi and ylo <= y <= yhi else []
+        if kind == 2:
+            return [(2, [piece]) for piece in K.clip_line_to_box(rings[0], xlo, ylo, xhi, yhi)]
+        cut = K.clip_polygon(rings, xlo, ylo, xhi, yhi)
+        if cut is None:
+            return []
+        whole = {id(r) for r in rings}  # rings inside the box come back as they are
+        cut = [r if id(r) in whole else K.without_spikes(r, xlo, ylo, xhi, yhi) for r in cut]
+        return [(3, [r for r in cut if len(r)])] if len(cut[0]) else []
 
     @F.arrow_udf(GEOM_SCHEMA)
     def _clip(geoms: pa.Array) -> pa.Array:
-        out = []
-        for parts in K.iter_geoms(geoms):
-            if parts is None:
-                out.append(None)
-                continue
-            kept = []
-            for kind, rings in parts:
-                if kind == 3:
-                    clipped = K.clip_polygon(rings, xlo, ylo, xhi, yhi)
-                    if clipped is not None:
-                        kept.append((3, clipped))
-                else:
-                    r = rings[0]
-                    if (r[:, 0] >= xlo).all() and (r[:, 0] <= xhi).all() and (r[:, 1] >= ylo).all() and (r[:, 1] <= yhi).all():
-                        kept.append((kind, rings))
-            out.append(kept)
-        return _geom_out(out)
+        return _geom_out(None if parts is None else [c for kind, rings in parts for c in clipped(kind, rings)]
+                         for parts in K.iter_geoms(geoms))
 
     return _clip(_col(geom))
 
@@ -451,6 +449,72 @@ def render_frame(df, lo: float, hi: float, tol: float | None, keep: list[str], p
     return df.mapInArrow(run, out_schema)
 
 
+# Polygons up to this many vertices are clipped anew for each tile.
+SMALL_SHAPE = 64
+
+
+def _polygon_by_tile(rings, tiles, width: float, margin: float) -> dict:
+    """The part of a polygon that each of the ``tiles`` (x, y) needs.
+
+    The tiles are halved by column and row down the tile tree.  Each step clips
+    what the step before has left, so a tile's piece costs as much as the outline
+    near it, not as the whole shape.  ``margin`` is what a tile shows beyond its
+    edges.  Tiles that the shell doesn't reach are left out.
+    """
+    out, open_ = {}, [(rings, tiles)]
+    while open_:
+        rings, tiles = open_.pop()
+        if len(tiles) == 1 or sum(map(len, rings)) <= SMALL_SHAPE:
+            out.update(dict.fromkeys(tiles, rings))
+            continue
+        columns, rows = [t[0] for t in tiles], [t[1] for t in tiles]
+        axis = int(max(rows) - min(rows) > max(columns) - min(columns))
+        middle = (min(rows) + max(rows) if axis else min(columns) + max(columns)) // 2
+        for some in ([t for t in tiles if t[axis] <= middle], [t for t in tiles if t[axis] > middle]):
+            left, right = min(t[0] for t in some), max(t[0] for t in some) + 1
+            top, bottom = min(t[1] for t in some), max(t[1] for t in some) + 1
+            cut = [K.clip_ring(r, -MERCATOR_EXTENT + left * width - margin, MERCATOR_EXTENT - bottom * width - margin,
+                               -MERCATOR_EXTENT + right * width + margin, MERCATOR_EXTENT - top * width + margin) for r in rings]
+            if len(cut[0]):
+                open_.append(([cut[0], *(r for r in cut[1:] if len(r))], some))
+    return out
+
+
+def render_tiles(df, lo: float, hi: float, tol: float, size: int, keep: list[str]):
+    """Draws each row's ``geom`` (metres) on its ``tiles``, an array of (x, y) at
+    zoom ``z``: moved into the tile's pixels (y up), clipped to ``[lo, hi]^2`` and
+    simplified.  Emits one row per tile and kept part: ``z, x, y``, the ``keep``
+    columns, ``part`` (numbered in the tile), ``kind`` and ``rings``."""
+    fields = [T.StructField("z", T.IntegerType()), T.StructField("x", T.IntegerType()), T.StructField("y", T.IntegerType()),
+              *(df.schema[n] for n in keep),
+              T.StructField("part", T.IntegerType()), T.StructField("kind", T.ByteType()), T.StructField("rings", RINGS_SCHEMA)]
+
+    def run(batches):
+        for b in batches:
+            take, out, builder = [], [], _RingsBuilder()
+            for i, (parts, z, tiles) in enumerate(zip(K.iter_geoms(b["geom"]), b["z"].to_pylist(), b["tiles"].to_pylist())):
+                width, counts = 2 * MERCATOR_EXTENT / (1 << z), {}
+                tiles = [(t["x"], t["y"]) for t in tiles]
+                for kind, rings in parts or ():
+                    by_tile = (_polygon_by_tile(rings, tiles, width, 2 * (hi - size) * width / size) if kind == 3
+                               else dict.fromkeys(tiles, rings))
+                    for (x, y), own in by_tile.items():
+                        corner = np.array([-MERCATOR_EXTENT + x * width, MERCATOR_EXTENT - y * width - width])
+                        for kept in K.render_part(kind, [(r - corner) * size / width for r in own], lo, hi, tol):
+                            n = counts.get((x, y), 0)
+                            counts[x, y] = n + 1
+                            take.append(i)
+                            out.append((z, x, y, n, kept[0]))
+                            builder.append(kept[1])
+            z, x, y, part, kind = (pa.array(c, t) for c, t in zip(
+                zip(*out) if out else [()] * 5, (pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.int8())))
+            idx = pa.array(take, pa.int64())
+            yield pa.RecordBatch.from_arrays([z, x, y, *(b[c].take(idx) for c in keep), part, kind, builder.finish()],
+                                             names=[f.name for f in fields])
+
+    return df.mapInArrow(run, T.StructType(fields))
+
+
 class _RingsBuilder:
     """Collects ring lists and emits one ``list<list<struct<x, y>>>`` array."""
 

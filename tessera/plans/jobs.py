@@ -25,6 +25,7 @@ from tessera.operators import shape_joins as SJ
 from tessera.operators import tiles as O
 from tessera.plans import edit_jobs as EJ
 from tessera.plans import ingest as I
+from tessera.plans import layer_edits as LE
 from tessera.plans import tile_query as TQ
 from tessera.plans import tile_steps as TS
 from tessera.session import read_table, scratch_path, stored
@@ -449,6 +450,13 @@ def feature_edit_apply(spark: SparkSession, base: str, out_root: str | None = No
     return read_committed(spark, root, "road_lines", "v1")
 
 
+def catalog_edit_apply(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+    """Every catalog layer after the edit batch; all new versions are published
+    together with the rejected edits and the ids of inserts."""
+    return LE.apply_to_catalog(spark, _catalog(spark, base), _layers(spark, base), _t(spark, base, "feature_edits"),
+                               _out(spark, out_root, "layers"))
+
+
 def edit_change_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per layer and operation: edits changed, rejected or without effect."""
     return Ed.change_counts(EJ.judged_all(_t(spark, base, "feature_edits"), _layers(spark, base)))

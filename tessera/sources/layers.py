@@ -75,9 +75,9 @@ def feature_layer(
     """Readable features of one layer in EPSG:3857 with envelopes and tags.
 
     Degree layers (SRID 4326) keep points inside lon ±180, lat ±85.5, as the
-    loader does, and every other geometry that does not touch a pole, where
-    Web Mercator has no coordinates.  Columns: ``layer, fid, geom,
-    xmin, ymin, xmax, ymax, tags``.
+    loader does, and every other geometry; one that touches a pole, where Web
+    Mercator has no coordinates, is cut at lat ±85.5.  Columns: ``layer, fid,
+    geom, xmin, ymin, xmax, ymax, tags``.
     """
     if name_col is not None and name_col not in df.columns:
         name_col = None
@@ -85,7 +85,10 @@ def feature_layer(
     parsed = readable(parse_layer(df.select(*cols), fmt))
     if srid == 4326:
         parsed = point_lonlat(parsed).withColumns(G.envelope("geom"))
-        parsed = parsed.filter(_projectable(F.col("lon").isNotNull())).drop("lon", "lat", "xmin", "ymin", "xmax", "ymax")
+        polar = (F.col("ymin") <= -90) | (F.col("ymax") >= 90)
+        cut = G.clip_to_box("geom", float("-inf"), -LAT_LIMIT, float("inf"), LAT_LIMIT)
+        parsed = parsed.filter(_projectable(F.col("lon").isNotNull())).withColumn("geom", F.when(polar, cut).otherwise(F.col("geom")))
+        parsed = readable(parsed.drop("lon", "lat", "xmin", "ymin", "xmax", "ymax"))
     elif srid != 3857:
         raise ValueError(f"layer {layer}: SRID {srid} is not supported")
     feats = parsed.withColumn("geom", G.reproject("geom", srid, 3857))
@@ -105,7 +108,8 @@ def feature_layer(
 def _projectable(is_point):
     """Whether a degree geometry with the row's envelope becomes a feature."""
     inside = F.col("xmin").between(-LON_LIMIT, LON_LIMIT) & F.col("ymin").between(-LAT_LIMIT, LAT_LIMIT)
-    return F.when(is_point, inside).otherwise((F.col("ymin") > -90) & (F.col("ymax") < 90))
+    only_polar = (F.col("ymin") >= LAT_LIMIT) & (F.col("ymax") >= 90) | (F.col("ymax") <= -LAT_LIMIT) & (F.col("ymin") <= -90)
+    return F.when(is_point, inside).otherwise(~only_polar)
 
 
 def in_window(df: DataFrame) -> DataFrame:
@@ -122,17 +126,21 @@ def feature_keys(
     ``feature_layer`` keeps, decoded to envelopes only.
 
     Web Mercator is monotonic in each axis, so the envelope of a degree
-    geometry maps exactly onto the envelope of its reprojection.
+    geometry maps exactly onto the envelope of its reprojection.  At a pole the
+    envelope ends at lat ±85.5 like the geometry; as that is cut, its real
+    envelope may be narrower, and a tile beyond it gets no element.
     """
     env = G.envelope_frame(df.select("fid", "geom"), "geom", fmt).filter(F.col("n_points") > 0)
     if srid == 4326:
         env = env.filter(_projectable(F.col("geom_type") == 1))
+        polar = (F.col("ymin") <= -90) | (F.col("ymax") >= 90)
+        held = lambda c: G.mercator_y(F.when(polar, F.greatest(F.least(c, F.lit(LAT_LIMIT)), F.lit(-LAT_LIMIT))).otherwise(F.col(c)))
         env = env.select(
             "fid",
             G.mercator_x("xmin").alias("xmin"),
-            G.mercator_y("ymin").alias("ymin"),
+            held("ymin").alias("ymin"),
             G.mercator_x("xmax").alias("xmax"),
-            G.mercator_y("ymax").alias("ymax"),
+            held("ymax").alias("ymax"),
         )
     elif srid != 3857:
         raise ValueError(f"layer {layer}: SRID {srid} is not supported")
