@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,10 @@ from tessera.functions import tiles as T
 from tessera.operators import tiles as O
 
 
+# Tiles that the frequent-items sketch follows in each task.
+_SKETCH_ITEMS = 20_000
+
+
 def layer_extent(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Bounding box of features (envelope columns) per ``by`` group.
 
@@ -100,16 +106,18 @@ def tile_request_demand(requests: DataFrame) -> DataFrame:
 
 
 def popular_tiles(requests: DataFrame, share: float = 0.0075) -> DataFrame:
-    """Tiles holding at least ``share`` of all valid requests, with counts.
+    """Tiles holding at least about ``share`` of all valid requests.
 
-    One aggregation pass: per-task partial counts are merged after the
-    shuffle, so the answer is exact (the counts are within any error bound)
-    and only the total is brought to the driver, as a scalar.
+    One pass over the log: each task keeps a frequent-items sketch of bounded
+    size and a count, and only these are merged.  With ``_SKETCH_ITEMS`` tiles
+    tracked, an estimate is off by less than 0.1% of all requests.
     """
-    valid = O.valid_requests(requests).select("z", "x", "y")
-    counts = valid.groupBy("z", "x", "y").agg(F.count("*").alias("est_requests"))
-    total = counts.agg(F.sum("est_requests")).collect()[0][0] or 0
-    return counts.filter(F.col("est_requests") >= F.lit(share * total))
+    tile = F.call_function("shiftleft", F.col("z").cast("bigint"), F.lit(44)) + F.call_function("shiftleft", F.col("x").cast("bigint"), F.lit(22)) + F.col("y")
+    top = F.call_function("approx_top_k", F.col("tile"), F.lit(math.ceil(2 / share)), F.lit(_SKETCH_ITEMS))
+    found = O.valid_requests(requests).select(tile.alias("tile")).agg(top.alias("top"), F.count("*").alias("n"))
+    part = lambda shift: F.call_function("shiftright", F.col("t.item"), F.lit(shift)).bitwiseAND(F.lit((1 << 22) - 1).cast("bigint")).cast("int")
+    return found.select("n", F.explode("top").alias("t")).where(F.col("t.count") >= share * F.col("n")).select(
+        part(44).alias("z"), part(22).alias("x"), part(0).alias("y"), F.col("t.count").alias("est_requests"))
 
 
 def sorted_limit(df: DataFrame, order: list, maxrows: int) -> DataFrame:

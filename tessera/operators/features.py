@@ -35,16 +35,15 @@ def geometry_import_wkt(df: DataFrame, col: str = "geom") -> DataFrame:
 
     Any text that is not a 2D POINT (or ``POINT EMPTY``) is an error here.
     """
-    flat = F.coalesce(~F.col(col).rlike(r"(?i)^\s*point\s*z?m?\s*\(") | F.col(col).rlike(r"(?i)^\s*point\s*\("), F.lit(True))
-    parsed = point_lonlat(parse_layer(df.withColumn("_flat", flat), "wkt", col))
-    ok = F.col("geom").isNotNull() & (F.col("geom_type") == 1) & F.col("_flat")
+    parsed = point_lonlat(parse_layer(df, "wkt", col))
+    ok = F.col("geom").isNotNull() & (F.col("geom_type") == 1)
     bad_kind = F.col("geom").isNotNull() & ~ok
     return parsed.select(
         "*",
         F.when(ok, F.col("geom_type")).alias("_t"),
         F.when(ok, F.size("geom") == 0).alias("is_empty"),
         F.when(bad_kind, F.lit("not a 2D POINT")).otherwise(F.col("geom_error")).alias("error"),
-    ).withColumn("geom_type", F.col("_t")).drop("_t", "_flat")
+    ).withColumn("geom_type", F.col("_t")).drop("_t")
 
 
 def geometry_export(df: DataFrame, formats: tuple[str, ...] = ("wkb", "wkt")) -> DataFrame:
@@ -120,13 +119,14 @@ def explode_parts(parsed: DataFrame, layer_has_name: bool = False) -> DataFrame:
 
 
 def promote_multi(parsed: DataFrame, layer: str) -> DataFrame:
-    """Single types become one-part multi types (1->4, 2->5, 3->6)."""
+    """Single types become one-part multi types (1->4, 2->5, 3->6); an empty
+    single geometry becomes one empty part."""
     return parsed.filter(F.col("geom").isNotNull()).select(
         F.lit(layer).alias("layer"),
         "fid",
         F.col("geom_type").alias("geom_type_in"),
         G.promote_type("geom_type").alias("geom_type_out"),
-        F.size("geom").alias("n_parts"),
+        F.when(F.col("geom_type").between(1, 3), 1).otherwise(F.size("geom")).alias("n_parts"),
     )
 
 

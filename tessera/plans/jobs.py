@@ -475,11 +475,8 @@ def delete_features(spark: SparkSession, base: str, out_root: str | None = None)
     ids = e.filter((F.col("layer") == "road_lines") & (F.col("op") == "delete") & F.col("fid").isNotNull())
     out = Ed.delete_features(roads, ids)
     root = _out(spark, out_root, "roads-deleted")
-    out.write.mode("errorifexists").parquet(f"{root}/road_lines")
-    written = spark.read.parquet(f"{root}/road_lines")
-    n_deleted = roads.count() - written.count()
-    spark.createDataFrame([(n_deleted,)], "deleted bigint").write.mode("errorifexists").json(f"{root}/changes")
-    return written
+    deleted = {"deleted": roads.join(ids.select("fid").distinct(), "fid", "left_semi").count()}
+    return _with_changes(spark, root, "road_lines", out, deleted)
 
 
 def insert_features(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
@@ -487,29 +484,27 @@ def insert_features(spark: SparkSession, base: str, out_root: str | None = None)
     layer gains them as a new version and rejected inserts are kept aside."""
     places = _t(spark, base, "populated_places")
     e = _t(spark, base, "feature_edits")
-    new = Ed.insert_points(places, e)
-    root = _out(spark, out_root, "places-inserted")
-    new.write.mode("errorifexists").parquet(f"{root}/inserted")
-    written = spark.read.parquet(f"{root}/inserted")
+    written = stored(Ed.insert_points(places, e), "inserted")
     rows = written.select(
         "fid",
         F.format_string("POINT(%s %s)", F.col("lon").cast("string"), F.col("lat").cast("string")).alias("geom"),
         "name",
-        F.lit(None).cast("string").alias("adm0_code"),
-        F.lit(None).cast("bigint").alias("pop_max"),
-        F.lit(None).cast("bigint").alias("scalerank"),
+        *[F.lit(None).cast(t).alias(c) for c, t in places.dtypes if c not in ("fid", "geom", "name")],
     )
-    places.unionByName(rows).write.mode("errorifexists").parquet(f"{root}/populated_places")
-    Ed.rejected_point_inserts(e).write.mode("errorifexists").parquet(f"{root}/rejected")
+    root = _out(spark, out_root, "places-inserted")
+    publish(spark, root, next_version(spark, root), {
+        "populated_places": places.unionByName(rows), "inserted": written, "rejected": Ed.rejected_point_inserts(e)})
     return written
 
 
 def update_features(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
     """Land polygons after their update edits, with new envelopes; written
     as a new version next to the number of changed rows."""
-    out = stored(Ed.update_polygons(_t(spark, base, "land_polygons"), _t(spark, base, "feature_edits")), "updated")
+    land = _t(spark, base, "land_polygons")
+    out = stored(Ed.update_polygons(land, _t(spark, base, "feature_edits")), "updated")
     changed = {"updated": out.filter("updated").count()}
-    return _with_changes(spark, _out(spark, out_root, "land-updated"), "land_polygons", out, changed).select(
+    _with_changes(spark, _out(spark, out_root, "land-updated"), "land_polygons", out.select(land.columns), changed)
+    return out.select(
         "fid", "updated", "xmin", "ymin", "xmax", "ymax", "featurecla", "scalerank", "min_zoom"
     )
 

@@ -2,14 +2,19 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import _kernels as K
 from tessera.functions import codes
+from tessera.functions import geometry as G
+from tessera.operators import features
 from tessera.operators import ledger as L
+from tessera.operators.aggregates import popular_tiles
 from tessera.plans import jobs
+from tessera.plans.ingest import place_layer
 from tessera.sources import text
-from tessera.sources.layers import feature_keys, feature_layer
+from tessera.sources.layers import feature_keys, feature_layer, parse_layer
 from tessera.sources.store import committed_versions, read_committed
 from tests.test_ledger_edits_io import TS, TXN_SCHEMA, ledger_tables
 
@@ -17,11 +22,16 @@ from tests.test_ledger_edits_io import TS, TXN_SCHEMA, ledger_tables
 def test_degree_lines_and_polygons_become_features(spark):
     rows = spark.createDataFrame(
         [(1, "LINESTRING(0 0, 10 10)"), (2, "POLYGON((0 0, 5 0, 5 5, 0 0))"), (3, "POINT(1 1)"), (4, "POINT(1 86)"),
-         (5, "LINESTRING(0 80, 0 90)")], "fid bigint, geom string")
+         (5, "LINESTRING(0 80, 0 90)"), (6, "POLYGON((-180 -90, 180 -90, 180 -60, -180 -60, -180 -90))"),
+         (7, "LINESTRING(0 86, 5 90)")], "fid bigint, geom string")
     feats = feature_layer(rows, "made_up", "wkt", 4326, None)
     keys = {r.fid: r for r in feature_keys(rows, "made_up", "wkt", 4326).collect()}
     got = {r.fid: r for r in feats.collect()}
-    assert set(got) == set(keys) == {1, 2, 3}
+    assert set(got) == set(keys) == {1, 2, 3, 5, 6}
+    # What touches a pole is cut at lat 85.5.
+    edge = 6378137 * np.log(np.tan(np.pi / 4 + np.radians(85.5) / 2))
+    for row in (got, keys):
+        assert row[5].ymax == pytest.approx(edge) and row[6].ymin == pytest.approx(-edge)
     assert got[1].xmax == pytest.approx(10 * 111319.49079327358) == pytest.approx(keys[1].xmax)
 
 
@@ -106,3 +116,45 @@ def test_merged_extents_equal_the_layers(spark, sf001, tmp_path):
     assert got["populated_places"] == (len(lon), min(lon), min(lat), max(lon), max(lat))
     assert set(got) == {"road_lines", "land_polygons", "populated_places"}
     assert read_committed(spark, root, "pieces").count() >= 3
+
+
+def test_points_with_a_third_ordinate_are_refused(spark):
+    rows = spark.createDataFrame([(1, "POINT Z(1 2 3)"), (2, "POINTM(1 2 3)"), (3, "point( 1 2 )"), (4, "POINT EMPTY"), (5, "LINESTRING(0 0, 1 1)")],
+                                 "fid bigint, geom string")
+    got = {r.fid: (r.geom_type, r.lon, r.lat, r.is_empty, r.error is None) for r in features.geometry_import_wkt(rows).collect()}
+    bad = (None, None, None, None, False)
+    assert got == {1: bad, 2: bad, 3: (1, 1.0, 2.0, False, True), 4: (1, None, None, True, True), 5: bad}
+    more = rows.withColumns({"name": F.lit("x"), "adm0_code": F.lit("QZ"), "pop_max": F.lit(1), "scalerank": F.lit(1)})
+    layer, quarantine = place_layer(more)
+    assert [r.fid for r in layer.collect()] == [3]
+    assert {r.fid: r.reason for r in quarantine.collect()} == {1: "unparsable", 2: "unparsable", 4: "empty", 5: "not a point"}
+
+
+def test_clipped_shapes_have_no_spikes(spark):
+    # A hook around the window's corner: cutting leaves stretches along the border.
+    hook = "POLYGON((1 1, 9 1, 9 12, -5 12, -5 -5, 20 -5, 20 6, 12 6, 12 3, 14 3, 14 -2, -2 -2, -2 10, 1 10, 1 1))"
+    rows = spark.createDataFrame([(1, hook)], "fid bigint, geom string")
+    clipped = parse_layer(rows, "wkt").withColumn("geom", G.clip_to_box("geom", 0.0, 0.0, 10.0, 5.0))
+    box = clipped.select(*[v.alias(k) for k, v in G.envelope("geom").items()], G.polygon_area("geom").alias("area")).first()
+    assert tuple(box) == (1.0, 1.0, 9.0, 5.0, 32.0)
+
+
+def test_an_updated_layer_keeps_its_columns(spark, sf001, tmp_path):
+    jobs.update_features(spark, sf001, str(tmp_path / "land"))
+    written = read_committed(spark, str(tmp_path / "land"), "land_polygons")
+    assert written.columns == spark.read.parquet(f"{sf001}/land_polygons.parquet").columns
+
+
+def test_an_empty_line_is_promoted_to_one_part(spark):
+    rows = spark.createDataFrame([(1, "LINESTRING EMPTY"), (2, "MULTILINESTRING EMPTY"), (3, "LINESTRING(0 0, 1 1)")], "fid bigint, geom string")
+    got = {r.fid: (r.geom_type_out, r.n_parts) for r in features.promote_multi(parse_layer(rows, "wkt"), "x").collect()}
+    assert got == {1: (5, 1), 2: (5, 0), 3: (5, 1)}
+
+
+def test_popular_tiles_within_their_bounds(spark, sf001):
+    requests = spark.read.parquet(f"{sf001}/tile_requests.parquet")
+    true = {(r.z, r.x, r.y): r.n_requests for r in jobs.tile_request_validation(spark, sf001).collect()}
+    n = sum(true.values())
+    got = {(r.z, r.x, r.y): r.est_requests for r in popular_tiles(requests).collect()}
+    assert {t for t, k in true.items() if k >= n / 100} <= set(got) <= {t for t, k in true.items() if k >= n / 200}
+    assert got and all(abs(true[t] - k) <= n / 1000 for t, k in got.items())

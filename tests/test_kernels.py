@@ -150,6 +150,14 @@ def test_spatialite_blobs():
         K.parse_spatialite(b"\x01\x02\x03")
 
 
+def test_spatialite_collections_nest_to_any_depth():
+    body = struct.pack("<I2d", 1, 3.0, 4.0)
+    for _ in range(2000):
+        body = struct.pack("<II", 7, 1) + b"\x69" + body
+    code, parts = K.parse_spatialite(_sl_blob(7, body[4:]))
+    assert code == 7 and parts[0][1][0].tolist() == [[3.0, 4.0]]
+
+
 def test_hex_wkb_export(spark):
     from tessera.operators import features as Fe
     from tessera.sources.layers import parse_layer
