@@ -10,6 +10,9 @@ white space counts as one space, and none at either end of a text.
 An entry is one long: 32 bits of hash above 31 bits that count positions
 backwards, so the plain minimum of a window prefers the rightmost of equal
 hashes.  All steps are DataFrame functions.
+
+Texts put together from parts of other texts take over those entries whose
+windows lie in one part; only the characters around a seam are hashed.
 """
 
 from __future__ import annotations
@@ -26,6 +29,9 @@ from tessera.llm.exact_dedup import normalised
 GRAM = 8
 WINDOW = 8
 _PLACES = 1 << 31
+# Characters under a window, and those that hold all windows choosing one entry.
+SPAN = GRAM + WINDOW - 1
+SEAM = SPAN + WINDOW - 1
 
 # Documents are cut into id ranges of about this many rows to find neighbours,
 # and into at most so many ranges (their borders travel with the plan).
@@ -33,11 +39,16 @@ RANGE_ROWS = 1000
 MAX_RANGES = 50_000
 
 
+def clean(text) -> F.Column:
+    """The text with one space for each run of white space and none at its ends."""
+    return F.trim(normalised(text))
+
+
 def entries(text) -> F.Column:
-    """The fingerprint entries of ``text`` in order (empty for a text without
+    """The fingerprint entries of a clean text in order (empty for a text without
     words).  A text of fewer than GRAM characters counts as one gram."""
     # Four bytes a character, so that a gram is cut out without a search for its start.
-    codes = F.encode(F.trim(normalised(text)), "UTF-32")
+    codes = F.encode(text, "UTF-32")
 
     def grams(x):
         last = F.greatest(F.floor(F.octet_length(x) / 4).cast("int") - GRAM, F.lit(0))
@@ -64,6 +75,27 @@ def _with(value, body) -> F.Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def joined_entries(head, marks, rest, next_marks, gap) -> F.Column:
+    """The entries of ``head`` + ``gap`` (a space or nothing) + ``rest``.
+
+    ``head`` and ``rest`` are clean beginnings of the texts that have the entries
+    ``marks`` and ``next_marks``.  A window spans SPAN characters, and an entry is
+    chosen by windows that start up to WINDOW - 1 before it; so an entry stays if
+    SPAN characters from it on are left, and SEAM characters give all others.
+    """
+    a, b, start = F.char_length(head), F.char_length(rest), F.char_length(head) + F.char_length(gap)
+    place = lambda e: F.lit(_PLACES - 1) - e.bitwiseAND(F.lit(_PLACES - 1))
+    moved = lambda marks, by: F.transform(marks, lambda e: e - by)
+    own = F.filter(marks, lambda e: place(e) <= a - SPAN)
+    taken = moved(F.filter(next_marks, lambda e: place(e) <= b - SPAN), start)
+    seam = moved(entries(F.concat(F.right(head, F.lit(SEAM)), gap, F.left(rest, F.lit(SEAM)))), F.greatest(a - SEAM, F.lit(0)))
+    end = F.when(b >= SEAM, moved(entries(F.right(rest, F.lit(SEAM))), start + b - SEAM)).otherwise(F.array().cast("array<bigint>"))
+    # Sorted by place: the same number with its two halves exchanged, and back.
+    by_place = F.array_sort(F.transform(F.array_distinct(F.concat(own, seam, taken, end)),
+                                        lambda e: F.shiftleft(place(e), 32) + F.shiftright(e, 31)))
+    return F.transform(by_place, lambda e: F.shiftleft(e.bitwiseAND(F.lit((1 << 32) - 1)), 31) + F.lit(_PLACES - 1) - F.shiftright(e, 32))
+
+
 def likeness(left, right) -> F.Column:
     """Jaccard similarity of two fingerprints' hashes; 1 when both are empty."""
     a, b = (F.transform(c, lambda e: F.shiftright(e, 31)) for c in (left, right))
@@ -122,11 +154,15 @@ def edit_fingerprints(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("lot"))
     n, cut = F.char_length("text"), F.floor(F.char_length("text") / 3).cast("int")
-    edited = F.concat(F.substring(F.col("text"), F.lit(1), n - cut), F.substring(F.col("next_text"), F.lit(1), cut))
+    head, rest = F.substring(F.col("text"), F.lit(1), n - cut), F.substring(F.col("next_text"), F.lit(1), cut)
+    space = F.col("head").rlike(r"[ \t-\r]\z") | F.col("rest").rlike(r"\A[ \t-\r]")
+    apart = space & (F.col("clean_head") != "") & (F.col("clean_rest") != "")
     return (
-        with_next(rows, "doc_id", "lot", "text", marks=entries(F.col("text")))
-        .withColumn("n_chars", n.cast("long")).withColumn("edited", edited)
-        .withColumn("edited_marks", entries(F.col("edited")))
+        with_next(rows, "doc_id", "lot", "text", marks=entries(clean(F.col("text"))))
+        .withColumn("n_chars", n.cast("long")).withColumns({"head": head, "rest": rest})
+        .withColumns({"edited": F.concat("head", "rest"), "clean_head": clean(F.col("head")), "clean_rest": clean(F.col("rest"))})
+        .withColumn("gap", F.when(apart, " ").otherwise(""))
+        .withColumn("edited_marks", joined_entries(F.col("clean_head"), F.col("marks"), F.col("clean_rest"), F.col("next_marks"), F.col("gap")))
         .select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
                 as_text("marks").alias("fingerprint"), as_text("edited_marks").alias("edited_fingerprint"),
                 likeness("marks", "edited_marks").alias("near_edited"), likeness("marks", "next_marks").alias("near_next"))

@@ -145,6 +145,28 @@ def test_edit_fingerprints(docs, texts):
     assert all(len(p) == 1 for p in prints.values())
 
 
+def test_edited_texts_have_the_entries_of_plain_winnowing(spark):
+    """The edited text's entries are put together from those of its parts."""
+    rng = random.Random(6)
+    parts = ["a", "b", "é", " ", "\n ", "ab", "  ", "x" * 9, "\U0001f600"]
+    rows = {i: "".join(rng.choices(parts, k=rng.choice([0, 1, 5, 9, 14, 22, 30, 60, 90, 300]))) for i in range(400)} | {400: None}
+    order, got = sorted(rows, reverse=True), {r.doc_id: r for r in winnowing.edit_fingerprints(frame(spark, rows.items())).collect()}
+    edited = {}
+    for i, following in zip(order, order[1:] + order[:1]):
+        text, cut = rows[i] or "", len(rows[i] or "") // 3
+        edited[i] = text[: len(text) - cut] + (rows[following] or "")[:cut]
+    plain = by_id(frame(spark, edited.items()).select("doc_id", winnowing.as_text(winnowing.entries(winnowing.clean("text"))).alias("f")), "f")
+    assert {i: (r.edited_fingerprint,) for i, r in got.items()} == plain
+
+    # And winnowing itself: of every 8 grams the least hash, the rightmost of equals.
+    for i, r in got.items():
+        marks = [int(e, 16) for e in r.fingerprint.split()]
+        at = [(1 << 31) - 1 - (e & (1 << 31) - 1) for e in marks]
+        n = max(0, len(re.sub(r"[ \t-\r]+", " ", rows[i] or "").strip(" ")) - 7) or int(bool((rows[i] or "").split()))
+        assert at == sorted(set(at)) and all(0 <= p < n for p in at)
+        assert all(any(w <= p < w + 8 for p in at) for w in range(max(n - 7, min(n, 1))))
+
+
 def test_shared_passages_share_a_fingerprint_entry(spark):
     rng = random.Random(2)
     draw = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
