@@ -223,6 +223,14 @@ def test_tokens_match_the_libraries(spark, docs, texts):
     assert by_id(byte_bpe.encode_and_decode(rows, path), "n_tokens", "ids_sha256", "decoded_sha256") == want
 
 
+def test_sources_of_few_large_documents_meet_their_targets(spark):
+    # Half of each source's 60 documents hold nearly all of its words.
+    rows = [(60 * k + i, " ".join(["w"] * (10_000 if i % 2 else 10)), f"s{k}") for k in range(8) for i in range(60)]
+    plan = mixing.mix_plan(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    got = plan.groupBy("doc.source").agg({"taken": "sum", "target": "max"}).collect()
+    assert len(got) == 8 and all(abs(r["sum(taken)"] - r["max(target)"]) <= 5_000 for r in got)
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(6)
     rows = [(i, " ".join(["w"] * rng.choice([0, 5, 20, 60])), s) for i, s in enumerate(rng.choices(["a", "b", "c", None], [60, 25, 10, 5], k=3000))]
