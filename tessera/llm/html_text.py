@@ -48,6 +48,8 @@ SIDE_WORDS = re.compile(
     r"recommended|subscribe|newsletter|sign-?up|login|breadcrumbs?|pagination|pager|copyright|contentinfo|complementary|"
     r"navigation|search|widget|toolbar|skip)(?:$|[\s_-])", re.I)
 MAIN_WORDS = re.compile(r"(?:^|[\s_-])(?:article\w*|main|content|post|entry|story|body-?text)(?:$|[\s_-])", re.I)
+# A wrapper named after the layout, such as "content-sidebar-wrap", is a side part only outside a main element in it.
+WRAP_WORDS = re.compile(r"(?:^|[\s_-])(?:content|main|wrap\w*|container|layout|page|site|inner|grid)(?:$|[\s_-])", re.I)
 HEADER_WORDS = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", re.I)
 # Words of short notices: "(c) 2020", "All rights reserved", "We use cookies".
 NOTICE = re.compile(r"©|\(c\) ?\d{4}|all rights reserved|cookies|privacy policy|terms of (?:use|service)|subscribe|sign up|"
@@ -60,18 +62,18 @@ NOTICE = re.compile(r"©|\(c\) ?\d{4}|all rights reserved|cookies|privacy policy
 PRIOR = np.array([-0.5, 3.0, -7.0, -3.0, 1.0, 1.0, 0.7, -0.5, -3.0, -4.0])
 
 
-def _place(tag: str, attrs: list, in_main: bool) -> tuple[bool, bool]:
-    """Whether an element opens a main part, or a side part, by its tag, classes, id and role."""
-    main, side = tag in MAIN, tag in SIDE or tag == "header" and not in_main
+def _place(tag: str, attrs: list, in_main: bool) -> tuple[bool, int]:
+    """Whether an element opens a main part, or a side part (2; a wrapper: 1), by its tag, classes, id and role."""
+    main, side = tag in MAIN, 2 * (tag in SIDE or tag == "header" and not in_main)
     if tag not in ("html", "body"):
         for name in " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).split():
             if name.startswith(("has-", "with-", "no-")):
                 continue
             if SIDE_WORDS.search(name) and not (in_main and HEADER_WORDS.search(name)):
-                side = True
+                side = max(side, 1 if WRAP_WORDS.search(name) else 2)
             elif MAIN_WORDS.search(name):
                 main = True
-    return main, side and not (main and tag not in SIDE)
+    return main, 0 if main and tag not in SIDE else side
 
 
 class _Blocks(HTMLParser):
@@ -81,7 +83,7 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         # Open elements: tag, silent, main, side, link, and the nearest element
         # that is not inline: its tag, its number and its parent's number; last, the form's number.
-        self.open = [("", False, False, False, False, "", 0, 0, 0)]
+        self.open = [("", False, False, 0, False, "", 0, 0, 0)]
         self.tags: dict[str, int] = {}
         self.count, self.blocks, self.parts, self.linked = 0, [], [], 0
 
@@ -89,7 +91,7 @@ class _Blocks(HTMLParser):
         text = " ".join("".join(self.parts).split())
         if text:
             _, _, main, side, _, tag, _, parent, form = self.open[-1]
-            self.blocks.append((text, self.linked, tag, parent, main, side, form))
+            self.blocks.append((text, self.linked, tag, parent, main, side > 0, form))
         self.parts, self.linked = [], 0
 
     def leave(self, depth: int):
@@ -119,7 +121,8 @@ class _Blocks(HTMLParser):
             self.count += 1
             holder, number, parent = tag, self.count, number
             form = number if tag == "form" else form
-        self.open.append((tag, silent, main or opens_main, side or opens_side, link or tag == "a", holder, number, parent, form))
+        side = 0 if side == 1 and tag in MAIN else side
+        self.open.append((tag, silent, main or opens_main, max(side, opens_side), link or tag == "a", holder, number, parent, form))
         self.tags[tag] = self.tags.get(tag, 0) + 1
 
     def handle_endtag(self, tag):
