@@ -30,27 +30,44 @@ BANDS = 16
 PERCENT = 80
 _TURNS = np.random.default_rng(13).integers(1, 1 << 63, BANDS, dtype=np.uint64) | np.uint64(1)
 
-# Licence and the notice that announces it.  Several notices may name one licence.
+_GNU = ("This {what} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published by "
+        "the Free Software Foundation, either version {version} of the License, or (at your option) any later version.")
+_GPL, _LGPL, _AGPL = "General Public License", "Lesser General Public License", "Affero General Public License"
+
+# Licence, the notice that announces it, and phrases that tell it from its
+# siblings: they must stand in a matched passage word for word.  Several notices
+# may name one licence.
 TEMPLATES = (
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
+    ("MIT", "Released under the MIT License.", "MIT"),
+    ("MIT", "Licensed under the MIT License.", "MIT"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
             "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
             "permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0.", "Apache", "2.0"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
-                   "compliance with the License. You may obtain a copy of the License at"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                         "General Public License as published by the Free Software Foundation, either version 3 of the License, "
-                         "or (at your option) any later version."),
+                   "compliance with the License. You may obtain a copy of the License at", "Apache License, Version 2.0"),
+    ("GPL-3.0", f"This work is licensed under the GNU {_GPL}, version 3.", f"GNU {_GPL}", "version 3"),
+    ("GPL-3.0-or-later", _GNU.format(what="program", name=_GPL, version=3), f"GNU {_GPL}", "version 3"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
             "following conditions are met:"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Mozilla", "2.0"),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License.", "Attribution 4.0"),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0.", "BY-NC 4.0"),
     ("All rights reserved", "All rights reserved."),
+    ("GPL-2.0", f"This work is licensed under the GNU {_GPL}, version 2.", f"GNU {_GPL}", "version 2"),
+    ("GPL-2.0-or-later", _GNU.format(what="program", name=_GPL, version=2), f"GNU {_GPL}", "version 2"),
+    ("LGPL-3.0-or-later", _GNU.format(what="library", name=_LGPL, version=3), _LGPL, "version 3"),
+    ("LGPL-2.1-or-later", _GNU.format(what="library", name=_LGPL, version="2.1"), _LGPL, "version 2.1"),
+    ("AGPL-3.0-or-later", _GNU.format(what="program", name=_AGPL, version=3), _AGPL, "version 3"),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not use "
+                "this file except in compliance with the License.", "Mozilla", "1.1"),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+     "Attribution-ShareAlike 4.0"),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+     "Attribution-NonCommercial 4.0"),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0.", "BY 4.0"),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0.", "BY-SA 4.0"),
 )
 
 
@@ -65,6 +82,14 @@ def _places(text: str) -> np.ndarray:
     return np.flatnonzero(pc.not_equal(_plain(words), "").to_numpy(zero_copy_only=False))
 
 
+def _holds(words: np.ndarray, phrase: np.ndarray) -> bool:
+    """Whether the words of a phrase follow each other among ``words``."""
+    fits = np.ones(max(0, len(words) - len(phrase) + 1), bool)
+    for k, word in enumerate(phrase):
+        fits &= words[k : k + len(fits)] == word
+    return bool(fits.any())
+
+
 def _apart(found: list[tuple], known: list[np.ndarray]) -> list[tuple]:
     """Of a template's overlapping windows, only the one that holds most of it."""
     kept: list[tuple] = []
@@ -78,7 +103,8 @@ def _apart(found: list[tuple], known: list[np.ndarray]) -> list[tuple]:
 
 
 def _find(templates, percent: int):
-    words, first = word_hashes(*text_buffers(_plain(pa.array([t for _, t in templates], pa.string()))))
+    words, first = word_hashes(*text_buffers(_plain(pa.array([t[1] for t in templates], pa.string()))))
+    phrases = [[word_hashes(*text_buffers(_plain(pa.array([p]))))[0] for p in t[2:]] for t in templates]
     shingle = np.minimum(np.diff(first), SHINGLE).tolist()  # words in a template's shingles
     known = [np.unique(shingle_hashes(words[a:b], np.array([0, b - a]))[0]) for a, b in zip(first[:-1], first[1:])]
     minima = [(k * _TURNS[:, None]).min(axis=1) for k in known]
@@ -119,7 +145,9 @@ def _find(templates, percent: int):
                         stop = min(end, int(offsets[text + 1]))
                         inside = np.flatnonzero(np.isin(grams[start:stop], known[i]))
                         share = len(np.unique(grams[start:stop][inside])) / len(known[i])
-                        if 100 * share >= percent:
+                        at = int(first[text]) + start - int(offsets[text])
+                        passage = slice(at + inside[0], at + inside[-1] + length) if len(inside) else slice(0)
+                        if 100 * share >= percent and all(_holds(words[passage], p) for p in phrases[i]):
                             hits[text].append((i, start + int(inside[0]) - int(offsets[text]), float(share)))
                         start = stop
             hits = [_apart(h, known) for h in hits]
@@ -142,7 +170,7 @@ def license_scan(docs: DataFrame, templates=TEMPLATES, percent: int = PERCENT) -
     """Licences announced in each text, one row per input row: doc_id, licenses
     (sorted, distinct) and matches (license, number of the template, first word
     of the passage, share of the template's shingles found).  A null or empty
-    text has none."""
+    text has none; repeated rows are scanned each on its own."""
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
         _find(tuple(templates), percent),
         "doc_id long, licenses array<string>, matches array<struct<license: string, template: int, first_word: long, containment: double>>")
