@@ -108,24 +108,24 @@ def build_index(groups: DataFrame, buckets: int) -> DataFrame:
 
 def _probe_bucket(asked: pa.Table, index: pa.Table) -> pa.Table:
     known = np.zeros(len(asked), bool)
-    winners = np.column_stack([asked[c].to_numpy() for c in ("id", "row")]).astype(np.int64).reshape(-1, 2)
+    winners = np.column_stack([asked["id"].to_numpy(), asked["row"].to_numpy(), np.zeros(len(asked))]).astype(np.int64).reshape(-1, 3)
     if len(asked) and len(index):
         part = {c: np.frombuffer(index[c][0].as_py(), t) for c, t in
                 {"sizes": np.int64, "bits": np.uint8, "digests": np.uint64, "winners": np.int64}.items()}
         words, held = _words(asked["digest"]), part["digests"].reshape(-1, 4)
         slots = find_slots(part["sizes"], part["bits"], words)
         known = (slots >= 0) & (held[slots] == words).all(axis=1)
-        winners[known] = part["winners"].reshape(-1, 3)[slots[known], :2]
+        winners[known] = part["winners"].reshape(-1, 3)[slots[known]]
     return pa.table({"digest": asked["digest"].cast(pa.binary()), "id": winners[:, 0], "row": winners[:, 1],
-                     "copies": asked["copies"], "known": known})
+                     "copies": asked["copies"], "earlier": winners[:, 2], "known": known})
 
 
 def probe(index: DataFrame, groups: DataFrame, buckets: int) -> DataFrame:
-    """``groups`` with the place of the indexed row where the digest is known
-    (``known``), and unchanged where it is new."""
+    """``groups`` with the place of the indexed row and its number of copies
+    (``earlier``) where the digest is known, and unchanged where it is new."""
     asked = groups.select(F.pmod(F.hash("digest"), F.lit(buckets)).alias("bucket"), "digest", "id", "row", "copies")
     return asked.groupBy("bucket").cogroup(index.groupBy("bucket")).applyInArrow(
-        _probe_bucket, "digest binary, id long, row long, copies long, known boolean")
+        _probe_bucket, "digest binary, id long, row long, copies long, earlier long, known boolean")
 
 
 def _per_digest(rows: DataFrame) -> DataFrame:
@@ -151,10 +151,16 @@ def exact_groups(docs: DataFrame) -> DataFrame:
     buckets = max(1, math.ceil(n / BUCKET_DIGESTS))
     old = stored(_per_digest(rows.where(F.col("id") <= F.lit(middle))), "history")
     new = _per_digest(rows.where(F.col("id") > F.lit(middle)))
-    found = probe(build_index(old, buckets), new, buckets)
-    groups = (old.unionByName(found.drop("known")).groupBy("digest")
-              .agg(F.min(F.struct("id", "row")).alias("first"), F.sum("copies").alias("group_size")))
-    return rows.join(groups, "digest").select(
+    found = stored(probe(build_index(old, buckets), new, buckets), "found")
+    # Later documents take their group from what the lookup found.  Earlier ones
+    # only learn how many copies came later.
+    later = found.where("known").select("digest", F.col("copies").alias("later"))
+    groups = old.join(later, "digest", "left").select(
+        "digest", F.lit(False).alias("is_new"), F.struct("id", "row").alias("first"),
+        (F.col("copies") + F.coalesce("later", F.lit(0))).alias("group_size"),
+    ).unionByName(found.select("digest", F.lit(True).alias("is_new"), F.struct("id", "row").alias("first"),
+                               (F.col("copies") + F.col("earlier")).alias("group_size")))
+    return rows.withColumn("is_new", F.col("id") > F.lit(middle)).join(groups, ["digest", "is_new"]).select(
         "doc_id", F.when(F.col("first.id") < last, F.col("first.id")).alias("keep_id"), "group_size",
         (F.col("row") == F.col("first.row")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
 

@@ -15,6 +15,7 @@ import struct
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -70,6 +71,14 @@ def test_exact_groups(docs, texts):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(map(min, groups.values()))
 
 
+def test_later_copies_are_found_through_the_index(docs, texts, monkeypatch):
+    whole = by_id(exact_dedup.exact_groups(docs), "keep_id", "group_size")
+    monkeypatch.setattr(exact_dedup, "probe", lambda index, groups, buckets: groups.withColumns(
+        {"earlier": F.lit(0).cast("long"), "known": F.lit(False)}))
+    blind = by_id(exact_dedup.exact_groups(docs), "keep_id", "group_size")
+    assert {i for i in whole if whole[i] != blind[i]} >= {93}  # a copy of text 0
+
+
 def test_exact_dedup_keeps_one_of_repeated_rows(spark):
     rows = frame(spark, [(1, "a b"), (1, "a b"), (None, "a  b"), (None, "c"), (None, "c"), (2, "d"), (2, "e")])
     assert sorted(r.text for r in exact_dedup.drop_repeats(rows).collect()) == ["a b", "c", "d", "e"]
@@ -315,6 +324,13 @@ def test_minimum_cut():
         assert cost(html_text.content_side(gain, edges)) == pytest.approx(min(map(cost, itertools.product([False, True], repeat=n))))
 
 
+@pytest.mark.parametrize("wrap", ["content-sidebar-wrap", "sidebar-layout", "site-header-main"])
+def test_articles_in_wrappers_named_after_the_layout(wrap):
+    side = "<div class='sidebar'><p>Another page that you may want to read as well.</p></div>"
+    page = f"<body><div class='{wrap}'><main><article><p>The river was cold and wide that year.</p></article></main>{side}</div></body>"
+    assert html_text.main_text(page) == "The river was cold and wide that year."
+
+
 def test_licenses(spark):
     notice = licenses.TEMPLATES[2][1]
     changed = notice.replace("charge,", "cost,")
@@ -325,6 +341,16 @@ def test_licenses(spark):
     assert [(m.first_word, m.containment) for m in got[1][1]] == [(2, 1.0)]
 
 
+def test_sibling_licences_are_told_apart(spark):
+    named = [(name, notice) for name, notice, *_ in licenses.TEMPLATES]
+    header = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as " \
+             "published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."
+    named += [("GPL-2.0-or-later", header), (None, header.replace("version 2", "version 9")), (None, "Licensed under the Foo License, Version 2.0.")]
+    rows = spark.createDataFrame([(i, f"some words {notice} and more") for i, (_, notice) in enumerate(named)], "doc_id long, text string")
+    got = by_id(licenses.license_scan(rows), "licenses")
+    assert {i: v[0] for i, v in got.items()} == {i: [name] if name else [] for i, (name, _) in enumerate(named)}
+
+
 def test_notices_shorter_than_a_shingle(spark):
     rows = spark.createDataFrame([(1, "one two three four five six. All rights reserved. seven"), (2, "All rights reserved."), (3, "all rights are reserved."),
                                   (4, "rights reserved.")], "doc_id long, text string")
