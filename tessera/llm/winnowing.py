@@ -83,17 +83,22 @@ def joined_entries(head, marks, rest, next_marks, gap) -> F.Column:
     chosen by windows that start up to WINDOW - 1 before it; so an entry stays if
     SPAN characters from it on are left, and SEAM characters give all others.
     """
-    a, b, start = F.char_length(head), F.char_length(rest), F.char_length(head) + F.char_length(gap)
     place = lambda e: F.lit(_PLACES - 1) - e.bitwiseAND(F.lit(_PLACES - 1))
     moved = lambda marks, by: F.transform(marks, lambda e: e - by)
-    own = F.filter(marks, lambda e: place(e) <= a - SPAN)
-    taken = moved(F.filter(next_marks, lambda e: place(e) <= b - SPAN), start)
-    seam = moved(entries(F.concat(F.right(head, F.lit(SEAM)), gap, F.left(rest, F.lit(SEAM)))), F.greatest(a - SEAM, F.lit(0)))
-    end = F.when(b >= SEAM, moved(entries(F.right(rest, F.lit(SEAM))), start + b - SEAM)).otherwise(F.array().cast("array<bigint>"))
-    # Sorted by place: the same number with its two halves exchanged, and back.
-    by_place = F.array_sort(F.transform(F.array_distinct(F.concat(own, seam, taken, end)),
+
+    def merged(n):
+        own = F.filter(marks, lambda e: place(e) <= n["head"] - SPAN)
+        taken = moved(F.filter(next_marks, lambda e: place(e) <= n["rest"] - SPAN), n["start"])
+        seam = moved(entries(F.concat(F.right(head, F.lit(SEAM)), gap, F.left(rest, F.lit(SEAM)))), F.greatest(n["head"] - SEAM, F.lit(0)))
+        end = F.when(n["rest"] >= SEAM, moved(entries(F.right(rest, F.lit(SEAM))), n["start"] + n["rest"] - SEAM))
+        # Sorted by place: the same number with its two halves exchanged, and back.
+        return F.array_sort(F.transform(F.array_distinct(F.concat(own, seam, taken, F.coalesce(end, F.array().cast("array<bigint>")))),
                                         lambda e: F.shiftleft(place(e), 32) + F.shiftright(e, 31)))
-    return F.transform(by_place, lambda e: F.shiftleft(e.bitwiseAND(F.lit((1 << 32) - 1)), 31) + F.lit(_PLACES - 1) - F.shiftright(e, 32))
+
+    # The lengths are bound once; inside a function over an array they would be counted anew for each entry.
+    a, b = F.char_length(head), F.char_length(rest)
+    lengths = F.struct(a.alias("head"), b.alias("rest"), (a + F.char_length(gap)).alias("start"))
+    return F.transform(_with(lengths, merged), lambda e: F.shiftleft(e.bitwiseAND(F.lit((1 << 32) - 1)), 31) + F.lit(_PLACES - 1) - F.shiftright(e, 32))
 
 
 def likeness(left, right) -> F.Column:
