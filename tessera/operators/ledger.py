@@ -21,6 +21,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import broadcast_if_small, stored
 from tessera.sources.store import is_committed, next_version, publish, read_all_committed
 
 # Each level: name, balance table key, balance column.
@@ -51,13 +52,20 @@ def append_history(txns: DataFrame, root: str) -> DataFrame:
     return spark.read.schema(new.schema).parquet(publish(spark, root, next_version(spark, root), {"history": new})["history"])
 
 
-def with_known_keys(txns: DataFrame, accounts: DataFrame, tellers: DataFrame, branches: DataFrame) -> DataFrame:
-    """Adds ``known_account``, ``known_teller``, ``known_branch`` flags."""
-    out = txns
+def with_known_keys(postings: DataFrame, txns: DataFrame, accounts: DataFrame, tellers: DataFrame, branches: DataFrame) -> DataFrame:
+    """Adds ``known_account``, ``known_teller``, ``known_branch`` flags to
+    ``postings``, whose keys are those of ``txns``.
+
+    The distinct keys of ``txns`` meet the balance tables first.  Only keys
+    unknown there, as a rule few, are then joined to the postings, so these
+    need not be shuffled by a key that a third of them may share.
+    """
+    out = postings
     for (level, key, _), table in zip(LEVELS, (accounts, tellers, branches)):
-        keys = table.select(key).distinct().withColumn(f"known_{level}", F.lit(True))
-        out = out.join(keys, key, "left").withColumn(
-            f"known_{level}", F.coalesce(F.col(f"known_{level}"), F.lit(False))
+        flag = f"known_{level}"
+        unknown = stored(txns.select(key).distinct().join(table, key, "left_anti"), "unknown-keys").withColumn(flag, F.lit(False))
+        out = out.join(broadcast_if_small(unknown), key, "left").withColumn(
+            flag, F.col(key).isNotNull() & F.coalesce(F.col(flag), F.lit(True))
         )
     return out
 
@@ -188,7 +196,7 @@ def txn_validation(txns: DataFrame, accounts: DataFrame, tellers: DataFrame, bra
         F.first("bid").alias("bid"),
         F.first("delta").alias("delta"),
     )
-    flagged = with_known_keys(per_txn, accounts, tellers, branches)
+    flagged = with_known_keys(per_txn, txns, accounts, tellers, branches)
     return flagged.select(
         "txn_id",
         "n_copies",
@@ -203,7 +211,7 @@ def txn_validation(txns: DataFrame, accounts: DataFrame, tellers: DataFrame, bra
 def ledger_throughput(txns: DataFrame, accounts: DataFrame, tellers: DataFrame, branches: DataFrame) -> DataFrame:
     """Postings per UTC minute of their own timestamps and the successful
     rate per second, failures being postings that name an unknown key."""
-    flagged = with_known_keys(distinct_transactions(txns), accounts, tellers, branches)
+    flagged = with_known_keys(distinct_transactions(txns), txns, accounts, tellers, branches)
     failed = ~(F.col("known_account") & F.col("known_teller") & F.col("known_branch"))
     return (
         flagged.groupBy(F.date_trunc("minute", F.col("tstime").cast("timestamp")).alias("minute"))

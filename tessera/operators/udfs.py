@@ -3,20 +3,24 @@
 Scalar functions are registered as Arrow-batched pandas UDFs, so they are
 called once per batch, not once per row.  User aggregates have a per-row
 step, an optional merge and a final step that sees the row count; besides
-SQL registration they run as a two-phase job (partial states per salted
-sub-group, then merged per group) so a hot group is split across tasks.
+SQL registration they run as a two-phase job (one state per group and task,
+then merged per group) so a hot group is split across tasks.
 """
 
 from __future__ import annotations
 
 import pickle
 from dataclasses import dataclass
+from functools import reduce
+from itertools import repeat
 from typing import Any, Callable
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 
 def register_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
@@ -73,33 +77,44 @@ class UserAggregate:
         spark.udf.register(name, udf)
         return udf
 
-    def aggregate(self, df: DataFrame, keys: list[str], col: str, salt_buckets: int = 64) -> DataFrame:
-        """``keys`` plus ``result`` and ``n_rows``, computed in two phases:
-        partial states per (group, salt) and then a merge per group, so no
-        task has to hold a whole hot group."""
+    def aggregate(self, df: DataFrame, keys: list[str], col: str, max_open_groups: int = 100_000) -> DataFrame:
+        """``keys`` plus ``result`` and ``n_rows``, computed in two phases.
+
+        Each task folds the rows it reads into one state per group and passes
+        on the states only, which are then merged per group.  So a hot group
+        stays split over all tasks, and no task holds a group's rows.  A task that
+        meets more than ``max_open_groups`` groups passes on what it has and
+        starts anew; the merge makes up for it.
+        """
         if self.merge is None:
             raise ValueError("a two-phase aggregate needs a merge step")
-        salted = df.select(*keys, F.col(col).alias("_v"), (F.abs(F.xxhash64(F.monotonically_increasing_id())) % salt_buckets).alias("_s"))
-        key_schema = [df.schema[k] for k in keys]
-
-        def partial(pdf: pd.DataFrame) -> pd.DataFrame:
-            state, n = self._fold(pdf["_v"].tolist())
-            row = {k: pdf[k].iloc[0] for k in keys}
-            row.update({"_state": pickle.dumps(state), "_n": n})
-            return pd.DataFrame([row])
-
-        part_schema = T.StructType(key_schema + [T.StructField("_state", T.BinaryType()), T.StructField("_n", T.LongType())])
-        parts = salted.groupBy(*keys, "_s").applyInPandas(partial, part_schema)
-
-        def combine(pdf: pd.DataFrame) -> pd.DataFrame:
-            states = [pickle.loads(b) for b in pdf["_state"]]
-            state = states[0]
-            for s in states[1:]:
-                state = self.merge(state, s)
-            n = int(pdf["_n"].sum())
-            row = {k: pdf[k].iloc[0] for k in keys}
-            row.update({"result": self.final(state, n), "n_rows": n})
-            return pd.DataFrame([row])
-
-        out_schema = T.StructType(key_schema + [T.StructField("result", self.return_type), T.StructField("n_rows", T.LongType())])
-        return parts.groupBy(*keys).applyInPandas(combine, out_schema)
+        key_fields = [df.schema[k] for k in keys]
+        parts_schema = T.StructType(key_fields + [T.StructField("_state", T.BinaryType()), T.StructField("_n", T.LongType())])
+        out_schema = T.StructType(key_fields + [T.StructField("result", self.return_type), T.StructField("n_rows", T.LongType())])
+        parts_arrow, out_arrow = to_arrow_schema(parts_schema), to_arrow_schema(out_schema)
+
+        def states(groups: dict) -> pa.RecordBatch:
+            rows = [(*key, pickle.dumps(state), n) for key, (state, n) in groups.items()]
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), parts_arrow)], schema=parts_arrow)
+
+        def partial(batches):
+            groups: dict = {}
+            for batch in batches:
+                *names, values = (c.to_pylist() for c in batch.columns)
+                for key, value in zip(zip(*names) if names else repeat(()), values):
+                    state, n = groups.get(key) or (self.init(), 0)
+                    groups[key] = self.step(state, value), n + 1
+                if len(groups) > max_open_groups:
+                    yield states(groups)
+                    groups = {}
+            if groups:
+                yield states(groups)
+
+        def combine(group: pa.Table) -> pa.Table:
+            state = reduce(self.merge, (pickle.loads(b) for b in group["_state"].to_pylist()))
+            n = sum(group["_n"].to_pylist())
+            found = [pa.array([self.final(state, n)], out_arrow.field("result").type), pa.array([n], pa.int64())]
+            return pa.Table.from_arrays([group[k].slice(0, 1) for k in keys] + found, schema=out_arrow)
+
+        parts = df.select(*keys, F.col(col).alias("_v")).mapInArrow(partial, parts_schema)
+        return parts.groupBy(*keys).applyInArrow(combine, out_schema)

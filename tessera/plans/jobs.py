@@ -30,7 +30,7 @@ from tessera.plans import tile_query as TQ
 from tessera.plans import tile_steps as TS
 from tessera.session import read_table, scratch_path, stored
 from tessera.sources.store import next_version, publish
-from tessera.sources.layers import feature_layer, layer_scan as _layer_scan, parse_layer, point_lonlat, readable
+from tessera.sources.layers import feature_keys, feature_layer, layer_scan as _layer_scan, parse_layer, point_lonlat, readable
 
 # Query box used by the box-filter reports, in EPSG:3857 metres (x1, y1, x2, y2).
 REPORT_BOX = (3040000.0, 5330000.0, 3070000.0, 5360000.0)
@@ -51,6 +51,11 @@ def _roads(spark, base) -> DataFrame:
     return feature_layer(_t(spark, base, "road_lines"), "road_lines", "wkb", 3857, "name")
 
 
+def _road_envelopes(spark, base) -> DataFrame:
+    """``fid`` and envelope of the same roads, without their geometry."""
+    return feature_keys(_t(spark, base, "road_lines"), "road_lines")
+
+
 def _land(spark, base) -> DataFrame:
     return feature_layer(_t(spark, base, "land_polygons"), "land_polygons", "wkb", 3857, None)
 
@@ -96,9 +101,7 @@ def tile_pyramid(spark: SparkSession, base: str, out_root: str | None = None) ->
     zooms that did not finish."""
     from tessera.sources.export import write_pyramid
 
-    feats = TQ.load_features(spark, base)
-    root = _out(spark, out_root, "pyramid")
-    return write_pyramid(feats, 0, 6, root)
+    return write_pyramid(TQ.map_layers(spark, base), 0, 6, _out(spark, out_root, "pyramid"))
 
 
 def tile_export(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
@@ -106,8 +109,7 @@ def tile_export(spark: SparkSession, base: str, out_root: str | None = None) ->
     returns what was written, read back."""
     from tessera.sources.export import write_pyramid
 
-    feats = TQ.load_features(spark, base)
-    return write_pyramid(feats, 4, 4, _out(spark, out_root, "tiles"))
+    return write_pyramid(TQ.map_layers(spark, base), 4, 4, _out(spark, out_root, "tiles"))
 
 
 def tile_render_stats(spark: SparkSession, base: str) -> DataFrame:
@@ -149,12 +151,12 @@ def tile_cap(spark: SparkSession, base: str) -> DataFrame:
 
 def to_tile_pixels(spark: SparkSession, base: str) -> DataFrame:
     """Capped zoom-12 road candidates in their tile's pixels (first and last vertex)."""
-    return TS.pixel_summary(TS.road_candidates(_roads(spark, base), 12))
+    return TS.pixel_summary(TS.road_candidates(_roads(spark, base), 12, envelopes=_road_envelopes(spark, base)))
 
 
 def clip_to_box(spark: SparkSession, base: str) -> DataFrame:
     """Capped zoom-12 road candidates clipped to the tile plus margin."""
-    return TS.clip_pieces(TS.road_candidates(_roads(spark, base), 12))
+    return TS.clip_pieces(TS.road_candidates(_roads(spark, base), 12, envelopes=_road_envelopes(spark, base)))
 
 
 def simplify(spark: SparkSession, base: str) -> DataFrame:
@@ -164,7 +166,7 @@ def simplify(spark: SparkSession, base: str) -> DataFrame:
 
 def tile_feature_counts(spark: SparkSession, base: str) -> DataFrame:
     """Candidates per layer and zoom-10 tile, and how many the cap drops."""
-    return A.tile_feature_counts(TQ.load_features(spark, base), 10)
+    return A.tile_feature_counts(TQ.map_layers(spark, base).keys(), 10)
 
 
 def tile_land_coverage(spark: SparkSession, base: str) -> DataFrame:
@@ -174,12 +176,12 @@ def tile_land_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 def adaptive_quadtree(spark: SparkSession, base: str) -> DataFrame:
     """Tiles split from zoom 0 until each holds at most 500 roads (or zoom 16)."""
-    return TS.adaptive_quadtree(_roads(spark, base))
+    return TS.adaptive_quadtree(_road_envelopes(spark, base))
 
 
 def pyramid_size_estimate(spark: SparkSession, base: str) -> DataFrame:
     """Tiles and candidate pairs per zoom 0-14, counted before any build."""
-    return TS.cover_counts(TQ.load_features(spark, base), list(range(0, 15)))
+    return TS.cover_counts(TQ.map_layers(spark, base).keys(), list(range(0, 15)))
 
 
 def tile_request_validation(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:

@@ -14,11 +14,14 @@ from tessera.operators import tiles as O
 from tessera.session import broadcast_if_small, cut_lineage
 
 
-def road_candidates(roads: DataFrame, z: int, limit: int | None = T.TILE_FEATURE_LIMIT) -> DataFrame:
+def road_candidates(
+    roads: DataFrame, z: int, limit: int | None = T.TILE_FEATURE_LIMIT, envelopes: DataFrame | None = None
+) -> DataFrame:
     """``(z, x, y, fid, rank, geom)`` road/tile pairs at zoom ``z``; with a
     ``limit`` only the lowest ids per tile are kept.  Only ids and envelopes
-    go through the cover and the cap; geometry is joined back after."""
-    pairs = O.tile_cover(roads.select("fid", "xmin", "ymin", "xmax", "ymax"), [z])
+    go through the cover and the cap; geometry is joined back after.  With
+    ``envelopes`` given, ``roads`` are decoded for their geometry only."""
+    pairs = O.tile_cover((roads if envelopes is None else envelopes).select("fid", "xmin", "ymin", "xmax", "ymax"), [z])
     if limit is not None:
         pairs = O.tile_cap(pairs, limit, by=())
     return pairs.join(roads.select("fid", "geom"), "fid")
@@ -81,12 +84,12 @@ def land_coverage(features: DataFrame, z: int) -> DataFrame:
     pairs = O.tile_cover(features.select("fid", "geom", "xmin", "ymin", "xmax", "ymax"), [z])
     pairs = O.with_tile_box(pairs)
     pairs = pairs.withColumn("_a", G.clipped_area("geom", "t_xmin", "t_ymin", "t_xmax", "t_ymax"))
-    pairs = pairs.filter(F.col("_a") > 0)
+    # Polygons without area in the tile go after the sum: a filter on the area would clip twice.
     return pairs.groupBy("z", "x", "y").agg(
-        F.count("*").alias("n_polygons"),
+        F.count_if(F.col("_a") > 0).alias("n_polygons"),
         F.sum("_a").alias("clipped_area"),
         F.first("t_w").alias("_w"),
-    ).withColumn("coverage", F.col("clipped_area") / (F.col("_w") * F.col("_w"))).drop("_w")
+    ).filter("n_polygons > 0").withColumn("coverage", F.col("clipped_area") / (F.col("_w") * F.col("_w"))).drop("_w")
 
 
 def _children():

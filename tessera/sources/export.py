@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import cut_lineage
-from tessera.sources.store import publish
+from tessera.functions.tiles import TILE_FEATURE_LIMIT
+from tessera.operators.tiles import tile_cap, tile_cover
+from tessera.plans.tile_query import ELEMENT_COLUMNS, MapLayers, render_elements, with_features
+from tessera.session import stored
+from tessera.sources.store import committed_attempts, output_path, publish
 
 
 def write_tiles(elements: DataFrame, path: str) -> None:
@@ -24,24 +27,29 @@ def write_tiles(elements: DataFrame, path: str) -> None:
     )
 
 
-def write_pyramid(features: DataFrame, min_z: int, max_z: int, root: str) -> DataFrame:
-    """Builds and writes zooms ``min_z..max_z``, each zoom its own folder
-    and its own commit (version ``z=<z>`` under ``root``).
+def write_pyramid(layers: MapLayers, min_z: int, max_z: int, root: str) -> DataFrame:
+    """Builds and writes every non-empty tile of zooms ``min_z..max_z``, each zoom
+    its own folder and its own commit (version ``z=<z>`` under ``root``).
 
-    A rerun after a stop skips committed zooms and writes an unfinished one
-    into a fresh attempt folder, so no element is duplicated and nothing is
-    deleted.  Returns the committed elements of the range, read back.
+    Envelopes alone decide which features the tiles keep; the geometry of those
+    is decoded once for all zooms.  A rerun after a stop skips committed zooms and
+    writes an unfinished one into a fresh attempt folder, so no element is
+    duplicated and nothing is deleted.  Returns the committed elements of the
+    range, read back.
     """
-    from tessera.plans.tile_query import ELEMENT_COLUMNS, tile_pyramid
-
-    if max_z > min_z:
-        features = cut_lineage(features)
-    paths = []
-    for z in range(min_z, max_z + 1):
-        elements = tile_pyramid(features, z, z)
-        out = publish(features.sparkSession, root, f"z={z:02d}", {"tiles": lambda p, e=elements: write_tiles(e, p)})
-        paths.append(out["tiles"])
-    return features.sparkSession.read.parquet(*paths).select(*ELEMENT_COLUMNS)
+    spark = layers.spark
+    version = "z={:02d}".format
+    done = committed_attempts(spark, root)
+    paths = {z: output_path(root, version(z), done[version(z)], "tiles") for z in range(min_z, max_z + 1) if version(z) in done}
+    missing = [z for z in range(min_z, max_z + 1) if z not in paths]
+    if missing:
+        capped, features = with_features(tile_cap(tile_cover(layers.keys(), missing), TILE_FEATURE_LIMIT), layers)
+        if len(missing) > 1:
+            features = stored(features, "pyramid-features")
+        for z in missing:
+            elements = render_elements(capped.filter(F.col("z") == z), features)
+            paths[z] = publish(spark, root, version(z), {"tiles": lambda p: write_tiles(elements, p)})["tiles"]
+    return spark.read.parquet(*paths.values()).select(*ELEMENT_COLUMNS)
 
 
 def morton_key(xmin, ymin, xmax, ymax, bits: int = 16):
