@@ -65,6 +65,6 @@ def edit_stream_apply(spark: SparkSession, base: str, root: str | None = None) -
     root = root or scratch_path(spark, "edit-stream")
     roads = read_table(spark, base, "road_lines")
     edits = read_table(spark, base, "feature_edits")
-    feed = stream_table(spark, base, edits.schema, pattern="feature_edits.parquet")
+    feed = stream_table(spark, base, "feature_edits", edits.schema)
     run_to_end(start_applying(spark, feed, roads, root))
     return read_committed(spark, root, "road_lines")

@@ -46,7 +46,7 @@ def ledger_post_stream(spark: SparkSession, base: str, root: str | None = None)
     """Streams ``ledger_txns`` into postings and returns the balances report."""
     root = root or scratch_path(spark, "ledger-stream")
     txns = read_table(spark, base, "ledger_txns")
-    feed = stream_table(spark, base, txns.schema, pattern="ledger_txns.parquet")
+    feed = stream_table(spark, base, "ledger_txns", txns.schema)
     run_to_end(start_posting(spark, feed, root))
     return posted_balances(
         spark, root, read_table(spark, base, "accounts"), read_table(spark, base, "tellers"),

@@ -79,3 +79,26 @@ def test_edit_stream_matches_batch_apply(spark, sf001, tmp_path):
     streamed = reduce(DataFrame.union, (read_committed(spark, root, "dirty_tiles", v).select(*tile) for v in batches)).distinct()
     whole = EJ.dirty_tiles(edits, {"road_lines": roads}).select(*tile)
     assert streamed.exceptAll(whole).count() == whole.exceptAll(streamed).count() == 0
+
+
+def test_streamed_tables_may_be_folders_of_files(spark, sf001, tmp_path):
+    folder = str(tmp_path)
+    for name, files in (("ledger_txns", 3), ("accounts", 2), ("tellers", 1), ("branches", 1)):
+        spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).repartition(files).write.parquet(f"{folder}/{name}.parquet")
+    got, want = LS.ledger_post_stream(spark, folder), LS.ledger_post_stream(spark, sf001)
+    assert got.where("n_posted > 0").count() > 0
+    assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+
+
+def test_tiles_are_rendered_from_a_folder_of_requests(spark, sf001, tmp_path):
+    from tessera.plans import jobs
+    from tessera.streaming.tiles import tile_render_stream
+
+    folder = str(tmp_path)
+    for name in ("tile_requests", "road_lines", "land_polygons", "populated_places"):
+        rows = spark.read.parquet(os.path.join(os.path.dirname(sf001), "sf0.001", f"{name}.parquet"))
+        rows.repartition(2).write.parquet(f"{folder}/{name}.parquet")
+    key = ["z", "x", "y", "layer", "fid", "part", "kind"]
+    got, want = tile_render_stream(spark, folder).select(key), jobs.tile_query(spark, folder).select(key)
+    assert got.count() > 0
+    assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
