@@ -1,8 +1,8 @@
 """Posting a transaction feed continuously, exactly once across restarts.
 
-The feed is deduplicated by Structured Streaming itself (``dropDuplicates``
-on ``txn_id`` keeps every seen id in the checkpointed state store), so a
-resubmitted copy posts once even when it arrives in a later micro-batch.
+The postings committed so far are the state: a micro-batch posts only ids that
+they don't hold, so a resubmitted copy posts once even when it arrives in a
+later micro-batch.  Nothing is kept in executors between batches.
 Each micro-batch publishes its postings as version ``b<n>`` under
 ``postings`` (a fresh attempt folder and then a commit marker): a batch
 replayed after a restart finds its commit and writes nothing, an
@@ -18,18 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.operators import ledger as L
 from tessera.session import read_table, scratch_path
 from tessera.sources.store import publish, read_all_committed
-from tessera.streaming.common import run_to_end, stream_table
+from tessera.streaming.common import run_to_end, stream_table, unseen
 
 
 def start_posting(spark: SparkSession, feed: DataFrame, root: str):
     """Starts the posting stream over ``feed`` (a streaming DataFrame)."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        publish(spark, f"{root}/postings", f"b{batch_id:012d}", {"rows": batch.select(*L.HISTORY_COLUMNS)})
+        new = unseen(batch, read_all_committed(spark, f"{root}/postings", "rows"), ["txn_id"])
+        publish(spark, f"{root}/postings", f"b{batch_id:012d}", {"rows": new.select(*L.HISTORY_COLUMNS)})
 
     return (
-        feed.dropDuplicates(["txn_id"])
-        .writeStream.foreachBatch(write_batch)
+        feed.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -102,3 +102,8 @@ def test_tiles_are_rendered_from_a_folder_of_requests(spark, sf001, tmp_path):
     got, want = tile_render_stream(spark, folder).select(key), jobs.tile_query(spark, folder).select(key)
     assert got.count() > 0
     assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+
+
+def test_posted_ids_are_known_from_committed_batches(spark, sf001, tmp_path):
+    LS.ledger_post_stream(spark, os.path.join(os.path.dirname(sf001), "sf0.001"), str(tmp_path))
+    assert os.listdir(tmp_path / "postings/_commits") and not os.path.exists(tmp_path / "_checkpoint/state")
