@@ -107,3 +107,21 @@ def test_tiles_are_rendered_from_a_folder_of_requests(spark, sf001, tmp_path):
 def test_posted_ids_are_known_from_committed_batches(spark, sf001, tmp_path):
     LS.ledger_post_stream(spark, os.path.join(os.path.dirname(sf001), "sf0.001"), str(tmp_path))
     assert os.listdir(tmp_path / "postings/_commits") and not os.path.exists(tmp_path / "_checkpoint/state")
+
+
+def test_rendered_tiles_are_known_from_committed_batches(spark, sf001, tmp_path):
+    from tessera.plans import tile_query as TQ
+    from tessera.sources.store import read_all_committed
+    from tessera.streaming import tiles as TS
+
+    small = os.path.join(os.path.dirname(sf001), "sf0.001")
+    requests = spark.read.parquet(f"{small}/tile_requests.parquet").where("z < 3 or z is null").coalesce(1)
+    feed_dir, root = str(tmp_path / "requests"), str(tmp_path / "tiles")
+    for part in ("part1", "part2"):  # the second delivery repeats the first
+        requests.write.parquet(f"{feed_dir}/{part}.parquet")
+    feed = spark.readStream.schema(requests.schema).option("maxFilesPerTrigger", 1).parquet(f"{feed_dir}/*.parquet")
+    run_to_end(TS.start_rendering(spark, feed, TQ.map_layers(spark, small), root))
+    elements = read_all_committed(spark, f"{root}/batches", "elements")
+    assert elements.count() == elements.select("z", "x", "y", "layer", "fid", "part").distinct().count() > 0
+    assert len(os.listdir(f"{root}/batches/_commits")) == 2
+    assert not os.path.exists(f"{root}/_checkpoint/state")
