@@ -68,6 +68,25 @@ def test_tile_cover_for_listed_tiles_matches_brute_force(spark):
     assert got == exp
 
 
+def test_full_tiles_meet_no_further_features(spark, monkeypatch):
+    one, _ = make_envelopes(spark, n=60)
+    features = one.withColumn("layer", F.lit("a")).unionByName(one.withColumns({"layer": F.lit("b"), "fid": F.col("fid") * 7}))
+    tiles = spark.createDataFrame([(0, 0, 0), (1, 0, 0), (1, 1, 1), (2, 1, 1), (3, 4, 4), (9, 1, 500)], "z int, x int, y int")
+    key = ["layer", "fid", "z", "x", "y", "rank"]
+    cover, met = O.tile_cover_for, []
+
+    def counted(*args):
+        pairs = cover(*args)
+        met.append(pairs.count())
+        return pairs
+
+    every = cover(features, tiles)
+    monkeypatch.setattr(O, "tile_cover_for", counted)
+    got, want = O.capped_cover(features, tiles, 4, first=12).select(key), O.tile_cap(every, 4).select(key)
+    assert want.count() > 12 and got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+    assert len(met) == 3 and sum(met) < every.count() / 2
+
+
 def test_tile_cap_keeps_lowest_ids(spark):
     rows = [("l", fid, 2, 1, 1) for fid in range(1, 502)] + [("m", 7, 2, 1, 1)]
     df = spark.createDataFrame(rows, "layer string, fid bigint, z int, x int, y int")
