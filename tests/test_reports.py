@@ -59,3 +59,19 @@ def test_catalog_accepts_text_type_layout(spark):
     assert a == b and len(a) == 1
     assert a[0][:7] == ("t.geom", "t", "geom", "MULTIPOLYGON", "XY", 3857, False)
     assert "+nadgrids=@null" in a[0][7]
+
+
+def test_runs_count_the_ranges_over_each_tile_once_per_edit(spark):
+    df, _ = make_envelopes(spark, n=90, seed=5)
+    df = df.filter("xmin is not null").withColumn("edit", F.col("fid") % 30)  # three boxes, which may overlap, for each edit
+    runs = O.tile_runs(O.tile_runs(O.tile_ranges(df, [0, 3, 6]), ["edit"]), [])
+    got = {(r.z, x, r.y0): r.n for r in runs.collect() for x in range(r.x0, r.x1 + 1)}
+    assert sum(r.x1 - r.x0 + 1 for r in runs.collect()) == len(got)
+    pairs = O.tile_cover(df, [0, 3, 6]).groupBy("z", "x", "y").agg(F.countDistinct("edit").alias("n"))
+    assert got == {(r.z, r.x, r.y): r.n for r in pairs.collect()}
+
+
+def test_runs_of_wide_ranges_are_not_written_tile_by_tile(spark):
+    world = spark.range(200).selectExpr("-2.1e7 xmin", "-2.1e7 ymin", "2.1e7 xmax", "2.1e7 ymax")
+    runs = O.tile_runs(O.tile_ranges(world, [12]), [])
+    assert [tuple(r) for r in runs.groupBy("n").agg(F.count("*"), F.sum(F.col("x1") - F.col("x0") + 1)).collect()] == [(200, 4096, 4**12)]
