@@ -186,3 +186,22 @@ def test_collections_nest_to_any_depth():
     for bad in (text[:-1], text + ")", "GEOMETRYCOLLECTION()", "GEOMETRYCOLLECTION(POINT(1 2),)"):
         with pytest.raises(K.GeometryError):
             K.parse_wkt(bad)
+
+
+def test_a_line_is_clipped_only_where_it_comes_near_a_tile(monkeypatch):
+    from tessera.functions import geometry as G
+
+    width, size, z = 1000.0, 400, 40
+    rng = np.random.default_rng(3)
+    tiles = np.array([(x, y) for x in range(z) for y in range(z)])
+    corner = lambda x, y: np.array([-G.MERCATOR_EXTENT + x * width, G.MERCATOR_EXTENT - (y + 1) * width])
+    for compared in (1_000_000, 5_000):  # all tiles at once, and in several steps
+        monkeypatch.setattr(G, "COMPARED", compared)
+        for n in (2, 5, 40):
+            line = corner(0, z - 1) + np.cumsum(rng.uniform(-1, 3, (n, 2)) * z * width / n / 2, axis=0)
+            near = G._line_by_tile(line, tiles, width, 20.0)
+            assert 0 < len(near) < len(tiles) / 4
+            for t in map(tuple, tiles.tolist()):
+                whole = K.clip_line((line - corner(*t)) * size / width, -4.0, 404.0)
+                part = [p for r in near.get(t, []) for p in K.clip_line((r - corner(*t)) * size / width, -4.0, 404.0)]
+                assert len(whole) == len(part) and all(np.array_equal(a, b) for a, b in zip(whole, part))
