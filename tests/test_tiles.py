@@ -197,3 +197,10 @@ def test_blocks_cover_a_tile_range_once_and_are_as_large_as_possible():
         cells = [c for b in blocks for c in inside(*b)]
         assert len(cells) == len(want) and set(cells) == want
         assert not any(l and want.issuperset(inside(l - 1, bx >> 1, by >> 1)) for l, bx, by in blocks)
+
+
+def test_the_tiles_of_a_deep_pyramid_are_not_broadcast(spark):
+    from tessera.session import broadcast_if_small
+
+    is_hinted = lambda rows: "ResolvedHint" in broadcast_if_small(spark.range(rows))._jdf.queryExecution().analyzed().toString()
+    assert is_hinted(1000) and not is_hinted(sum(4**z for z in range(11)))
