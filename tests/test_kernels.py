@@ -205,3 +205,30 @@ def test_a_line_is_clipped_only_where_it_comes_near_a_tile(monkeypatch):
                 whole = K.clip_line((line - corner(*t)) * size / width, -4.0, 404.0)
                 part = [p for r in near.get(t, []) for p in K.clip_line((r - corner(*t)) * size / width, -4.0, 404.0)]
                 assert len(whole) == len(part) and all(np.array_equal(a, b) for a, b in zip(whole, part))
+
+
+def test_many_tiles_are_drawn_in_several_batches():
+    import pyarrow as pa
+    from pyspark.sql import types as T
+    from tessera.functions import geometry as G
+
+    class Frame:
+        schema = T.StructType([T.StructField("fid", T.LongType())])
+
+        def mapInArrow(self, run, schema):
+            return run
+
+    n, side = 400, 32
+    builder = K.GeomBuilder()
+    width = 2 * G.MERCATOR_EXTENT / 2**10
+    corner = np.array([-G.MERCATOR_EXTENT, G.MERCATOR_EXTENT])
+    for _ in range(n):  # a line across all tiles of the block
+        builder.append([(2, [corner + np.array([[0.1, -0.1], [side - 0.1, 0.1 - side]]) * width])])
+    tiles = [{"x": x, "y": y} for x in range(side) for y in range(side)]
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array(range(n)), pa.array([10] * n), builder.finish(), pa.array([tiles] * n, pa.list_(pa.struct([("x", pa.int32()), ("y", pa.int32())])))],
+        names=["fid", "z", "geom", "tiles"])
+    drawn = list(G.render_tiles(Frame(), -4.0, 404.0, 2.0, 400, ["fid"])([batch]))
+    assert len(drawn) > 1
+    found = {(r["fid"], r["x"], r["y"]) for b in drawn for r in b.to_pylist()}
+    assert {(f, i, i) for f in range(n) for i in range(side)} <= found
