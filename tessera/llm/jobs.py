@@ -48,9 +48,8 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How often, and at which positions, a training mix takes each document."""
-    return mixing.mix_plan(read_table(spark, folder, "documents").select("doc_id", "text", "source")).select(
-        "doc.doc_id", "size", "source_size", "target", "taken", "positions")
+    """Mixes the documents for training: the words taken of each, and where in the run."""
+    return mixing.mixed_words(read_table(spark, folder, "documents").select("doc_id", "text", "source"))
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,13 +60,17 @@ def due_time(share, tilt) -> F.Column:
     return F.when(F.abs(tilt) < 1e-9, share).otherwise(2 * share / (slope + root))
 
 
+def n_words(text) -> F.Column:
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"[^ \t-\r]+")).cast("long")
+
+
 def mix_plan(docs: DataFrame, weights=WEIGHTS, tilts=TILTS) -> DataFrame:
     """How often and when the mix takes each document.
 
-    ``docs`` needs doc_id, text and source.  Returns one row per input row: doc
-    (its columns), size (words; null text: 0), source_size, target (words the
-    source should give), copies, taken (copies times size) and positions (one
-    per copy, 0 to 1).  Sources may be null; they come last.  Every document is
+    ``docs`` needs doc_id, text and source.  Returns one row per input row: row (a
+    key of its own), doc (its columns), size (words; null text: 0), source_size,
+    target (words the source should give), copies, taken (copies times size) and
+    positions (one per copy, 0 to 1).  Sources may be null; they come last.  Every document is
     taken the whole number of times its source's target allows; a part of them
     is taken once more.  Documents above their source's mean size are taken in the
     order of a hash, slice by slice, as long as this comes nearer to their share;
@@ -78,7 +82,7 @@ def mix_plan(docs: DataFrame, weights=WEIGHTS, tilts=TILTS) -> DataFrame:
     named = F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1"))
     rows = docs.select(
         F.struct("*").alias("doc"), named.alias("source"), F.xxhash64("doc_id", "text").alias("lot"),
-        F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^ \t-\r]+")).cast("long").alias("size"),
+        n_words("text").alias("size"),
     ).withColumn("draw", F.shiftrightunsigned("lot", 11) / float(1 << 53)).withColumn(
         "slice", F.floor(F.col("draw") * SLICES).cast("int"))
 
@@ -101,9 +105,11 @@ def mix_plan(docs: DataFrame, weights=WEIGHTS, tilts=TILTS) -> DataFrame:
         .withColumns({"words_before": before("words"), "small_before": before(F.col("words") - F.col("large"))})
         .withColumn("missing", F.col("part") * F.col("source_size") - F.sum(F.when(F.col("again_if_large"), F.col("large")).otherwise(0)).over(source)))
 
-    inside = Window.partitionBy("source", "slice").orderBy("lot").rowsBetween(Window.unboundedPreceding, -1)
+    by_lot = Window.partitionBy("source", "slice").orderBy("lot")
+    inside = by_lot.rowsBetween(Window.unboundedPreceding, -1)
     placed = (
         rows.join(offsets.drop("words", "large"), ["source", "slice"])
+        .withColumn("row", F.struct("source", "slice", F.row_number().over(by_lot).alias("nth")))
         .withColumn("start", F.col("words_before") + F.coalesce(F.sum("size").over(inside), F.lit(0)))
         .withColumn("small_start", F.col("small_before") + F.coalesce(
             F.sum(F.when(~large, F.col("size")).otherwise(0)).over(inside), F.lit(0)))
@@ -116,7 +122,7 @@ def mix_plan(docs: DataFrame, weights=WEIGHTS, tilts=TILTS) -> DataFrame:
     times = F.transform(F.sequence(F.lit(1), "copies"), lambda k: due_time(
         F.least(F.try_divide(k - 1 + place, F.col("rate")), F.lit(1.0)), F.col("tilt")))
     return placed.withColumn("copies", copies).select(
-        "doc", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"),
+        "row", "doc", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"),
         F.when(F.col("copies") > 0, times).otherwise(F.array().cast("array<double>")).alias("positions"))
 
 
@@ -125,3 +131,20 @@ def mix(docs: DataFrame, weights=WEIGHTS, tilts=TILTS) -> DataFrame:
     plan says and range-sorted by position.  Columns are those of ``docs``."""
     plan = mix_plan(docs, weights, tilts)
     return plan.select("doc", F.explode("positions").alias("position")).orderBy("position").select("doc.*")
+
+
+def mixed_words(docs: DataFrame, weights=WEIGHTS, tilts=TILTS) -> DataFrame:
+    """Mixes the documents and counts what the mix holds of each.
+
+    The mix is put together as in ``mix``; the documents that it leaves out come
+    before it, without a position.  Returns one row per input row: doc_id, size,
+    source_size, target, taken (words found in the mix, repeats counted) and
+    positions (where in the run, rising).
+    """
+    kept = ["row", "doc_id", "size", "source_size", "target"]
+    copies = mix_plan(docs, weights, tilts).select("*", "doc.doc_id", F.explode_outer("positions").alias("position"))
+    # Left-out documents are spread below 0 without their texts, so that no task gets them all.
+    mixed = copies.select(*kept, "position", F.when(F.col("position").isNotNull(), F.col("doc.text")).alias("text")).orderBy(
+        F.coalesce("position", F.hash("row") / float(1 << 32) - 1))
+    return mixed.groupBy(*kept).agg(
+        F.sum(n_words("text")).alias("taken"), F.sort_array(F.collect_list("position")).alias("positions")).drop("row")

@@ -265,6 +265,22 @@ def test_mix_meets_its_targets(spark):
         assert abs(taken[s] - target[s]) <= 60
 
 
+def test_words_taken_are_those_of_the_finished_mix(spark):
+    rng = random.Random(7)
+    rows = [(i, " ".join(["w"] * rng.choice([0, 3, 9])), s) for i, s in enumerate(rng.choices(["a", "b", None], [80, 15, 5], k=300))]
+    rows += [rows[0], rows[1], (None, "a row without an id", "b"), (None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mixing.mixed_words(docs).collect()
+    assert collections.Counter(r.doc_id for r in got) == collections.Counter(r[0] for r in rows)
+    taken, mixed = collections.Counter(), collections.Counter()
+    for r in got:
+        taken[r.doc_id] += r.taken
+        assert r.taken == r.size * len(r.positions) and r.positions == sorted(r.positions)
+    for r in mixing.mix(docs).collect():
+        mixed[r.doc_id] += len((r.text or "").split())
+    assert +taken == +mixed and 0 < len(+taken) < len(taken)
+
+
 def test_quality_model_learns_and_scores_every_row(spark, docs):
     rng = random.Random(8)
     prose = lambda: " ".join(rng.choices(["the", "river", "was", "cold", "and", "wide"], k=60)).capitalize() + "."
