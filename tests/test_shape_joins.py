@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.functions import _kernels as K
 from tessera.operators import shape_joins as SJ
@@ -133,3 +134,17 @@ def test_jobs_match_a_full_comparison(spark, sf001):
         away = np.hypot(x1 + t * dx - x, y1 + t * dy - y)
         assert r.distance == pytest.approx(away.min(), abs=1e-6)
         assert r.road_fid == fid[away <= away.min() + 1e-6].min()
+
+
+def test_search_keeps_what_is_within_the_bound_of_the_closest_row(spark):
+    rows = spark.createDataFrame([(0.0, 0.0, 1.0, 4.0), (0.0, 0.0, 3.0, 9.0), (5.0, 0.0, 2.0, 4.0)], "x double, y double, near double, far double")
+    seen = []
+
+    def step(left):  # each row becomes ten, farther and farther
+        seen.append(left)
+        return left.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(9)))).select(
+            "x", "y", (F.col("near") + F.col("k")).alias("near"), (F.col("near") + F.col("k") + 1).alias("far"), "bound").where("near <= bound")
+
+    left = SJ._closest(rows.withColumn("bound", F.lit(4.0)), step, "test")
+    assert sorted((r.x, r.near) for r in left.collect()) == [(0.0, 1.0), (0.0, 2.0), (5.0, 2.0), (5.0, 3.0)]
+    assert seen[0].count() == 2  # only the closest rows look for the bound
