@@ -148,3 +148,9 @@ def test_search_keeps_what_is_within_the_bound_of_the_closest_row(spark):
     left = SJ._closest(rows.withColumn("bound", F.lit(4.0)), step, "test")
     assert sorted((r.x, r.near) for r in left.collect()) == [(0.0, 1.0), (0.0, 2.0), (5.0, 2.0), (5.0, 3.0)]
     assert seen[0].count() == 2  # only the closest rows look for the bound
+
+
+def test_few_bytes_of_polygons_are_cut_in_many_tasks(spark):
+    square = "POLYGON((0 0, 9 0, 9 9, 0 9, 0 0))"
+    land = parse_layer(spark.createDataFrame([(1, square)], "fid long, geom string"), "wkt")
+    assert SJ.cut_polygons(land, ["fid"]).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
